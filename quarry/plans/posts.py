@@ -14,7 +14,7 @@ from ..functions import clean_label, count_unreadable, parse_count, parse_time
 from ..operators import aggregates as agg
 from ..operators import joins
 from ..operators.relational import bin_records, distinct_periods, sorted_values_by
-from ..session import input_tag, work_path
+from ..session import job_path
 from ..sources import COUNT_COLUMNS, read_csv_back, read_table, write_csv, write_lines
 from ..sources.files import write_partitioned
 
@@ -82,7 +82,8 @@ def clean_post_export(spark: SparkSession, data_dir: str) -> DataFrame:
     the same tables); the typed table is returned as read back.
     """
     cleaned = posts_cleaned(spark, data_dir)
-    good_dir, bad_dir = work_path(spark, "posts_clean"), work_path(spark, "posts_quarantine")
+    good_dir = job_path(spark, data_dir, "posts_clean")
+    bad_dir = job_path(spark, data_dir, "posts_quarantine")
     cleaned.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).distinct() \
         .write.mode("overwrite").parquet(good_dir)
     raw = raw_posts(spark, data_dir)
@@ -95,7 +96,7 @@ def clean_post_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good posts exported as CSV with a header, returned as read back from the files."""
     good = posts_good(spark, data_dir)
-    path = write_csv(good, work_path(spark, "posts_csv"))
+    path = write_csv(good, job_path(spark, data_dir, "posts_csv"))
     return read_csv_back(spark, path, good.schema)
 
 
@@ -103,7 +104,7 @@ def post_snapshot_merge(spark: SparkSession, data_dir: str, batches: int = 4) ->
     """Current row per status, applied as loaded_at-ordered upserts in several batches."""
     from ..operators.snapshots import SnapshotTable
     good = posts_good(spark, data_dir)
-    table = SnapshotTable(spark, work_path(spark, "posts_snapshot", input_tag(data_dir)), key=["status_id"],
+    table = SnapshotTable(spark, job_path(spark, data_dir, "posts_snapshot"), key=["status_id"],
                           order=["loaded_at", "feed"], watermark="loaded_at")
     return table.apply_in_batches(good, batches)
 
@@ -220,7 +221,7 @@ def commonest_post_type_per_year(spark: SparkSession, data_dir: str) -> DataFram
 def post_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per cleaned post type (NULL type included), saved as tab-separated lines."""
     counts = agg.count_by(posts_cleaned(spark, data_dir).select("status_type"), "status_type")
-    path = write_lines(counts, work_path(spark, "post_type_counts"), sep="\t")
+    path = write_lines(counts, job_path(spark, data_dir, "post_type_counts"), sep="\t")
     parts = F.split(F.col("value"), "\t")
     key = F.get(parts, 0)
     return spark.read.text(path).select(
@@ -238,7 +239,7 @@ def bin_posts_2018(spark: SparkSession, data_dir: str, year: int = 2018) -> Data
     raw = raw_posts(spark, data_dir)
     binned = bin_records(raw, clean_label("status_type"),
                          where=F.year(parse_time("status_published")) == year)
-    path = write_partitioned(binned, work_path(spark, f"posts_bins_{year}"), "bin")
+    path = write_partitioned(binned, job_path(spark, data_dir, f"posts_bins_{year}"), "bin")
     return spark.read.parquet(path).select(*raw.columns, "bin")
 
 

@@ -87,3 +87,8 @@ def default_parallelism(spark: SparkSession) -> int:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def job_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job writes its output for one input folder, in this run."""
+    return work_path(spark, name, input_tag(data_dir))
