@@ -82,16 +82,20 @@ def fold_column(key: str, folds: int = 5) -> Column:
     return F.pmod(F.xxhash64(F.col(key), F.lit("fold")), F.lit(folds)).cast("int")
 
 
+def labeled_text_reason(text: str, label: str) -> Column:
+    """NULL when the trimmed text is non-empty and the label reads as a whole number, else why not."""
+    trimmed = F.trim(F.col(text))
+    return (F.when(trimmed.isNull() | (trimmed == ""), F.lit("text missing"))
+             .when(parse_whole_number(label).isNull(), F.lit("rating unreadable")))
+
+
 def clean_labeled_text(df: DataFrame, text: str, label: str) -> DataFrame:
     """Trim the text (spaces only), read the label as a whole number, and add ``reason``.
 
     ``reason`` is NULL for a usable row, else why it is set aside.
     """
-    trimmed = F.trim(F.col(text))
-    rating = parse_whole_number(label)
-    reason = (F.when(trimmed.isNull() | (trimmed == ""), F.lit("text missing"))
-               .when(rating.isNull(), F.lit("rating unreadable")))
-    return df.withColumns({text: trimmed, label: rating, "reason": reason})
+    return df.withColumns({"reason": labeled_text_reason(text, label),
+                           text: F.trim(F.col(text)), label: parse_whole_number(label)})
 
 
 def tokenizer(col: str, out: str = "tokens") -> Tokenizer:
@@ -135,3 +139,34 @@ def feature_pipeline(train: DataFrame, categorical: Sequence[str], numeric: Sequ
         encoded.append(f"{c}__vec")
     stages.append(assemble([*encoded, *numeric], out))
     return Pipeline(stages=stages).fit(train)
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Repartition a training table so each task holds about ``rows_per_partition`` rows.
+
+    Gradient-based fits return one dense gradient per partition per
+    iteration; with wide hashed features, many near-empty partitions would
+    multiply that traffic without adding parallel work.
+    """
+    n = df.count()
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4,
+                       -(-n // rows_per_partition)))
+    return df.repartition(parts)
+
+
+def compact_hashed_tf(col: str, out: str = "tf", num_features: int = 2 ** 18) -> list:
+    """Hashed term counts re-indexed onto the buckets that occur in the fitting rows.
+
+    Produces the same bucket counts as HashingTF(num_features), but numbers
+    only the buckets seen when fitting, so a linear model trains on a few
+    thousand columns instead of 2^18. Buckets never seen in training carry no
+    weight in a model fitted on hashed counts either (their training variance
+    is zero), so predictions are unchanged while each optimiser pass moves far
+    smaller gradients.
+    """
+    from pyspark.ml.feature import CountVectorizer, SQLTransformer
+    to_buckets = SQLTransformer(statement=(
+        f"SELECT *, transform({col}, w -> CAST(pmod(hash(w), {num_features}) AS STRING)) "
+        f"AS __{col}_buckets FROM __THIS__"))
+    return [to_buckets, CountVectorizer(inputCol=f"__{col}_buckets", outputCol=out,
+                                        vocabSize=num_features, minDF=1.0)]

@@ -13,7 +13,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app="quarry-tests", shuffle_partitions=8,
-                            conf={"spark.driver.memory": "4g"})
+                            conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
