@@ -33,10 +33,12 @@ def member_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.build_baskets(groceries_table(spark, data_dir), "member_number", "item_description")
 
 
-def basket_model(spark: SparkSession, data_dir: str) -> FPGrowthModel:
+def basket_model(spark: SparkSession, data_dir: str, refit: bool = False) -> FPGrowthModel:
     """FP-Growth over member baskets, fitted once per input and kept on storage."""
     path = job_path(spark, data_dir, "basket_fpgrowth")
     try:
+        if refit:
+            raise FileNotFoundError(path)
         return FPGrowthModel.load(path)
     except Exception:
         model = bk.fit_fpgrowth(member_baskets(spark, data_dir), min_support=MIN_SUPPORT,
@@ -45,9 +47,9 @@ def basket_model(spark: SparkSession, data_dir: str) -> FPGrowthModel:
         return FPGrowthModel.load(path)
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, data_dir: str, refit: bool = False) -> DataFrame:
     """Item sets held by at least a tenth of member baskets, with their counts."""
-    return bk.frequent_itemsets(basket_model(spark, data_dir))
+    return bk.frequent_itemsets(basket_model(spark, data_dir, refit))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

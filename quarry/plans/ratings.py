@@ -96,10 +96,12 @@ def als_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return train, test
 
 
-def als_model(spark: SparkSession, data_dir: str) -> ALSModel:
+def als_model(spark: SparkSession, data_dir: str, refit: bool = False) -> ALSModel:
     """The fitted factorisation for this input, fitted once and kept on storage."""
     path = job_path(spark, data_dir, "book_als_model")
     try:
+        if refit:
+            raise FileNotFoundError(path)
         return ALSModel.load(path)
     except Exception:
         train, _ = als_split(spark, data_dir)
@@ -108,10 +110,10 @@ def als_model(spark: SparkSession, data_dir: str) -> ALSModel:
         return ALSModel.load(path)
 
 
-def book_als_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_als_rmse(spark: SparkSession, data_dir: str, refit: bool = False) -> DataFrame:
     """Rank-10 ALS fitted on 80% of valid ratings; RMSE over scorable held-out rows."""
     train, test = als_split(spark, data_dir)
-    model = als_model(spark, data_dir)
+    model = als_model(spark, data_dir, refit)
     err = F.col("rating") - F.col("prediction")
     sides = (train.select(F.lit(True).alias("is_train"), F.lit(None).cast("double").alias("sq"))
                   .unionByName(model.transform(test)
