@@ -119,7 +119,12 @@ def hashed_tf(col: str, out: str = "tf", num_features: int = 2 ** 18) -> Hashing
 
 
 def hashed_bucket(col: Column | str, num_features: int = 2 ** 18) -> Column:
-    """The HashingTF bucket of a term: Murmur3 (seed 42) of its UTF-8 bytes, modulo the width."""
+    """The feature-hashing bucket of a term: Spark SQL's Murmur3 hash (seed 42), modulo the width.
+
+    Computed natively in the JVM. MLlib's HashingTF uses a Murmur3 variant
+    with different tail handling, so bucket numbers differ from its vectors;
+    the hashing scheme (one bucket per term, collisions summed) is the same.
+    """
     c = F.col(col) if isinstance(col, str) else col
     return F.pmod(F.hash(c), F.lit(num_features))
 
@@ -155,14 +160,14 @@ def right_sized(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
 
 
 def compact_hashed_tf(col: str, out: str = "tf", num_features: int = 2 ** 18) -> list:
-    """Hashed term counts re-indexed onto the buckets that occur in the fitting rows.
-
-    Produces the same bucket counts as HashingTF(num_features), but numbers
-    only the buckets seen when fitting, so a linear model trains on a few
-    thousand columns instead of 2^18. Buckets never seen in training carry no
-    weight in a model fitted on hashed counts either (their training variance
-    is zero), so predictions are unchanged while each optimiser pass moves far
-    smaller gradients.
+    """Hashed term counts (``num_features`` buckets) re-indexed onto the buckets seen in fitting.
+
+    Terms are hashed with :func:`hashed_bucket`; only buckets that occur in
+    the fitting rows get a column, so a linear model trains on a few thousand
+    columns instead of 2^18. A bucket never seen in training carries no
+    weight in a model fitted on the full-width counts either (its training
+    variance is zero), so predictions equal those of the full-width model
+    while each optimiser pass moves far smaller gradients.
     """
     from pyspark.ml.feature import CountVectorizer, SQLTransformer
     to_buckets = SQLTransformer(statement=(
@@ -170,3 +175,20 @@ def compact_hashed_tf(col: str, out: str = "tf", num_features: int = 2 ** 18) ->
         f"AS __{col}_buckets FROM __THIS__"))
     return [to_buckets, CountVectorizer(inputCol=f"__{col}_buckets", outputCol=out,
                                         vocabSize=num_features, minDF=1.0)]
+
+
+def seeded_split(df: DataFrame, train: float = 0.8, seed: int = 42,
+                 key: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """A seeded random split in which every row lands on exactly one side.
+
+    The side comes from a seeded 64-bit hash of ``key`` (default: the whole
+    row), not from a per-partition random stream, so the two sides stay
+    complementary even when the input is recomputed with a different
+    partitioning or order, and the split repeats exactly across runs.
+    """
+    cols = list(key) if key else df.columns
+    u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit((1 << 53) - 1))
+         / F.lit(float(1 << 53)))
+    tagged = df.withColumn("__u", u)
+    return (tagged.where(F.col("__u") < train).drop("__u"),
+            tagged.where(F.col("__u") >= train).drop("__u"))

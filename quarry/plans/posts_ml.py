@@ -141,14 +141,13 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- supervised models
 
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    train, test = df.randomSplit([0.8, 0.2], seed=SPLIT_SEED)
-    return train, test
+    return fe.seeded_split(df, 0.8, SPLIT_SEED)
 
 
 def loves_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net regression of loves on reactions; held-out RMSE and R²."""
     rows = _loves_rows(spark, data_dir).select(
-        F.col("num_loves").cast("double").alias("label"), "num_reactions")
+        "status_id", "feed", F.col("num_loves").cast("double").alias("label"), "num_reactions")
     train, test = _split(fe.assemble(["num_reactions"]).transform(rows))
     train = train.cache()
     model = models.linear_regression(train, max_iter=10, reg=0.3, l1_ratio=0.8)
@@ -164,7 +163,8 @@ def loves_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loves_rows(spark, data_dir).select(
-        F.col("num_loves").cast("double").alias("label"), "status_type", "num_reactions")
+        "status_id", "feed", F.col("num_loves").cast("double").alias("label"), "status_type",
+        "num_reactions")
 
 
 def loves_tree_regression(spark: SparkSession, data_dir: str, max_depth: int = 5,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
+from ..operators import features as fe
 from ..operators import recommend
 from ..operators.relational import head
 from ..session import job_path
@@ -92,8 +93,7 @@ def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    train, test = valid_ratings(spark, data_dir).randomSplit([0.8, 0.2], seed=SPLIT_SEED)
-    return train, test
+    return fe.seeded_split(valid_ratings(spark, data_dir), 0.8, SPLIT_SEED)
 
 
 def als_model(spark: SparkSession, data_dir: str, refit: bool = False) -> ALSModel:

@@ -67,9 +67,9 @@ def review_hashed_tf(spark: SparkSession, data_dir: str,
                      num_features: int = HASH_WIDTH) -> DataFrame:
     """Hashed term counts per review in long form: one row per non-empty bucket.
 
-    The bucket is the one MLlib's HashingTF uses (Murmur3, seed 42, of the
-    word's UTF-8 bytes, modulo 2^18), so the rows are the non-zero entries of
-    its sparse vectors.
+    A word's bucket is its Murmur3 hash (seed 42) modulo 2^18, so the rows are
+    the non-zero entries of each review's hashed count vector; counts of
+    words sharing a bucket add up.
     """
     tf = _term_counts(spark, data_dir)
     return (tf.groupBy("review_id", fe.hashed_bucket("word", num_features).cast("int").alias("bucket"))
@@ -90,7 +90,7 @@ def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = labeled_reviews(spark, data_dir).withColumn("label", F.col("rating").cast("double"))
-    return rows.randomSplit([0.8, 0.2], seed=SPLIT_SEED)
+    return fe.seeded_split(rows, 0.8, SPLIT_SEED, key=["review_id"])
 
 
 def _text_stages(weighted: bool, num_features: int = HASH_WIDTH) -> list:
