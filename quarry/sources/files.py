@@ -11,6 +11,16 @@ from pyspark.sql import types as T
 from ..functions.text import split_field
 
 
+# CSV options that keep text exactly: quotes escaped by doubling, white space
+# at either end kept, timestamps to the microsecond with their offset.
+CSV_TEXT_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              header: bool = True) -> DataFrame:
     """CSV scan. Without a schema every column is a string (no inference pass)."""
@@ -58,16 +68,14 @@ def from_rows(spark: SparkSession, rows: Iterable, schema: T.StructType | str,
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> str:
     """Export as CSV for BI tools. Text with commas, quotes or line breaks is quoted."""
-    (df.write.mode(mode).option("header", header).option("escape", '"')
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+    (df.write.mode(mode).options(**CSV_TEXT_OPTIONS).option("header", header).csv(path))
     return path
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` with the schema it was written from."""
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .csv(path))
+    return (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).option("header", True)
+            .option("multiLine", True).csv(path))
 
 
 def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> str:

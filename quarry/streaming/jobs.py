@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources import SCHEMAS
+from ..sources.files import CSV_TEXT_OPTIONS
 from . import runners
 from . import transforms as tr
 
@@ -45,10 +46,9 @@ def final_counts_csv(spark: SparkSession, source_dir: str, work_dir: str,
                          "status_type", "loaded_at")
     counts = tr.final_counts(keyed, ["time_of_day", "status_type"], "loaded_at", "10 seconds")
     runners.run_to_files(counts, f"{work_dir}/csv", f"{work_dir}/checkpoint", fmt="csv",
-                         trigger=trigger, header=True,
-                         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    return (spark.read.schema(FINAL_COUNTS_SCHEMA).option("header", True)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(f"{work_dir}/csv"))
+                         trigger=trigger, header=True, **CSV_TEXT_OPTIONS)
+    return (spark.read.schema(FINAL_COUNTS_SCHEMA).options(**CSV_TEXT_OPTIONS)
+            .option("header", True).csv(f"{work_dir}/csv"))
 
 
 def word_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
