@@ -113,3 +113,9 @@ def station_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable chart colour per station, from the MD5 of its name."""
     return station_graph(spark, data_dir).vertices.select(
         F.col("id").alias("station"), node_color("id").alias("color"))
+
+
+def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weakly connected components of the station graph, labelled by their smallest station."""
+    return gr.connected_components(station_graph(spark, data_dir)) \
+             .select(F.col("id").alias("station"), "component")
