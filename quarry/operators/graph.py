@@ -4,9 +4,10 @@ A graph is two DataFrames: ``vertices(id, ...)`` and ``edges(src, dst, ...)``,
 a directed multigraph (parallel edges and self-loops allowed). One-pass
 operators are single aggregations or joins. Iterative algorithms first
 collapse parallel edges into weights, then run one join-and-aggregate per
-round; each round's state is checkpointed to the session's checkpoint folder
-so lineage (and recovery after a lost executor) stays one round deep.
-Convergence checks collect a single count per round, nothing larger.
+round; the state is checkpointed to the session's checkpoint folder every
+few rounds (every round for runs to convergence), so lineage and the work
+redone after a lost executor stay a few rounds deep. Convergence checks
+collect a single count per round, nothing larger.
 """
 
 from __future__ import annotations
@@ -44,6 +45,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def every(round_no: int, interval: int, df: DataFrame) -> DataFrame:
+    """Checkpoint every ``interval`` rounds and cache in between.
+
+    A lost executor then recomputes at most ``interval`` rounds from the last
+    checkpoint, while short runs do not pay a write per round.
+    """
+    if interval <= 1 or (round_no + 1) % interval == 0:
+        return checkpointed(df)
+    return df.persist()
+
+
 def build_graph(df: DataFrame, src: str | Column, dst: str | Column,
                 keep: Sequence[str] = (), vertices: DataFrame | None = None) -> Graph:
     """Edges from rows with both ends present (parallel edges kept).
@@ -144,7 +156,8 @@ def _weighted(g: Graph) -> DataFrame:
     return g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank(g: Graph, reset: float = 0.15, max_iter: int = 10) -> DataFrame:
+def pagerank(g: Graph, reset: float = 0.15, max_iter: int = 10,
+             checkpoint_interval: int = 5) -> DataFrame:
     """Fixed-round PageRank on the weighted multigraph, scaled to sum to the vertex count.
 
     r(v) = reset + (1 - reset) * sum_u r(u) w(u,v) / out(u), starting from 1.
@@ -155,11 +168,11 @@ def pagerank(g: Graph, reset: float = 0.15, max_iter: int = 10) -> DataFrame:
     share = checkpointed(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     vertices = checkpointed(g.vertices.select("id"))
     ranks = vertices.withColumn("pagerank", F.lit(1.0))
-    for _ in range(max_iter):
+    for i in range(max_iter):
         contrib = (share.join(ranks.withColumnRenamed("id", "src"), "src")
                         .groupBy(F.col("dst").alias("id"))
                         .agg(F.sum(F.col("pagerank") * F.col("p")).alias("c")))
-        ranks = checkpointed(vertices.join(contrib, "id", "left").select(
+        ranks = every(i, checkpoint_interval, vertices.join(contrib, "id", "left").select(
             "id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("c", F.lit(0.0))).alias("pagerank")))
     totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("pagerank").alias("s")).first()
     if not totals["n"]:
@@ -265,7 +278,7 @@ def strong_components(g: Graph, max_rounds: int = 100_000) -> DataFrame:
     return done if done is not None else g.vertices.select("id", F.col("id").alias("component"))
 
 
-def label_propagation(g: Graph, max_iter: int = 5) -> DataFrame:
+def label_propagation(g: Graph, max_iter: int = 5, checkpoint_interval: int = 5) -> DataFrame:
     """Synchronous label propagation: each vertex takes its neighbours' commonest label.
 
     Every edge sends its source's label to its target and its target's label
@@ -275,7 +288,7 @@ def label_propagation(g: Graph, max_iter: int = 5) -> DataFrame:
     """
     w = checkpointed(_weighted(g).select("src", "dst", F.col("w").cast("bigint").alias("w")))
     labels = checkpointed(g.vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_iter):
+    for i in range(max_iter):
         to_dst = w.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label", "w")
         to_src = w.join(labels.withColumnRenamed("id", "dst"), "dst").select(
@@ -283,7 +296,7 @@ def label_propagation(g: Graph, max_iter: int = 5) -> DataFrame:
         votes = to_dst.unionByName(to_src).groupBy("id", "label").agg(F.sum("w").alias("votes"))
         best = votes.groupBy("id").agg(
             F.min(F.struct((-F.col("votes")).alias("nv"), F.col("label"))).alias("b"))
-        labels = checkpointed(labels.join(best, "id", "left").select(
+        labels = every(i, checkpoint_interval, labels.join(best, "id", "left").select(
             "id", F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
     return labels
 
