@@ -192,3 +192,27 @@ def seeded_split(df: DataFrame, train: float = 0.8, seed: int = 42,
     tagged = df.withColumn("__u", u)
     return (tagged.where(F.col("__u") < train).drop("__u"),
             tagged.where(F.col("__u") >= train).drop("__u"))
+
+
+def tokenize(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:
+    """Add lower-cased white-space tokens of ``col``."""
+    return tokenizer(col, out).transform(df)
+
+
+def remove_stop_words(df: DataFrame, col: str, out: str = "words",
+                      words: Sequence[str] | None = None) -> DataFrame:
+    """Add ``col`` without the English stop words (or ``words``), order and repeats kept."""
+    return stop_words(col, out, words).transform(df)
+
+
+def tf_idf(df: DataFrame, col: str, out: str = "tfidf") -> DataFrame:
+    """Add exact term counts weighted by ln((N + 1) / (df + 1)), fitted on ``df`` itself."""
+    from pyspark.ml.feature import CountVectorizer
+    counts = CountVectorizer(inputCol=col, outputCol=f"__{col}_tf").fit(df).transform(df)
+    return idf(f"__{col}_tf", out).fit(counts).transform(counts).drop(f"__{col}_tf")
+
+
+def train_test_split(df: DataFrame, train: float = 0.8, seed: int = 42,
+                     key: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Seeded split; with ``key``, rows sharing a key land on the same side."""
+    return seeded_split(df, train, seed, key)

@@ -92,3 +92,18 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> Da
     cols = [c for c in rows.columns if c != "batch"]
     best = F.max_by(F.struct(*cols), F.col("batch")).alias("__row")
     return rows.groupBy(*keys).agg(best).select(*[F.col(f"__row.{c}").alias(c) for c in cols])
+
+
+def stream_run(df: DataFrame, mode: str, name: str, checkpoint: str, sink: str = "memory",
+               timeout: float | None = None) -> StreamingQuery:
+    """Start a stream to the console or an in-memory table (for inspection, not production).
+
+    With ``timeout`` the query is stopped after that many seconds; otherwise the
+    caller owns the returned query.
+    """
+    query = (df.writeStream.outputMode(mode).format(sink).queryName(name)
+               .option("checkpointLocation", checkpoint).start())
+    if timeout is not None:
+        query.awaitTermination(timeout)
+        query.stop()
+    return query
