@@ -34,10 +34,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Mark ``df`` for broadcast only after counting it under ``max_rows``.
 
     Beyond the limit the join is left to a shuffle join (with AQE's skew
-    handling), so the broadcast never grows with the data unchecked.
+    handling), so the broadcast never grows with the data unchecked. The side
+    is persisted for the count, so the join does not compute it a second time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist()
+    n = kept.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -165,6 +170,9 @@ def pagerank(g: Graph, reset: float = 0.15, max_iter: int = 10,
     """
     w = _weighted(g)
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
+    # Per round the per-vertex ranks meet the edge shares; with AQE the rank
+    # table (one row per vertex) is broadcast at run time when it is small, so
+    # the edge shares are not shuffled again.
     share = checkpointed(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     vertices = checkpointed(g.vertices.select("id"))
     ranks = vertices.withColumn("pagerank", F.lit(1.0))
