@@ -111,7 +111,6 @@ def post_snapshot_merge(spark: SparkSession, data_dir: str, batches: int = 4) ->
 
 # ---------------------------------------------------------------- feeds
 
-FEED_SIDE = ["status_id", "status_type", "status_published", "num_reactions"]
 FEED_COLUMNS = ["status_id", "left_type", "left_published", "left_reactions",
                 "right_type", "right_published", "right_reactions", "right_shares"]
 

@@ -7,8 +7,6 @@ step partitions by review or by word and never gathers a corpus in one place.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -153,8 +151,3 @@ def review_classifier_tuning(spark: SparkSession, data_dir: str, folds: int = 5)
             for i, (it, reg, mix) in enumerate(TUNING_GRID)]
     return spark.createDataFrame(rows, "max_iter int, reg_param double, elastic_net double, "
                                        "mean_accuracy double, best boolean, test_accuracy double")
-
-
-def idf_weight(n_docs: int, df: int) -> float:
-    """ln((N + 1) / (df + 1)), the smoothed inverse document frequency."""
-    return math.log((n_docs + 1) / (df + 1))
