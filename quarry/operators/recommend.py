@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -59,8 +59,12 @@ def recommend_users(model: ALSModel, n: int = 5) -> DataFrame:
 
 
 def als_user_scores(model: ALSModel, user_rows: DataFrame) -> DataFrame:
-    """One user's rows scored, best prediction first (ties by item id), ranked."""
+    """One user's rows scored, best prediction first (ties by item id), ranked.
+
+    Ranking is a distributed sort, so even a user holding a large share of all
+    rows is not numbered in a single task.
+    """
+    from .relational import rank_rows
     item = model.getItemCol()
     scored = model.transform(user_rows)
-    w = Window.orderBy(F.col("prediction").desc(), F.col(item).asc())
-    return scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    return rank_rows(scored, [F.col("prediction").desc(), F.col(item).asc()])

@@ -124,6 +124,25 @@ def head(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
               .withColumn("rank", F.row_number().over(w).cast("int")))
 
 
+def rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number every row 1..n in a total order without gathering the rows in one task.
+
+    A range-partitioned sort puts consecutive ranges in consecutive
+    partitions; rows are numbered inside each partition, and each partition's
+    offset comes from a per-partition count (one row per partition), so the
+    work stays spread however many rows there are.
+    """
+    ordered = df.orderBy(*order_by).withColumn("__pid", F.spark_partition_id())
+    local = ordered.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order_by)))
+    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
+    offsets = counts.select("__pid", (F.sum("__cnt").over(Window.orderBy("__pid"))
+                                      - F.col("__cnt")).alias("__off"))
+    return (local.join(F.broadcast(offsets), "__pid")
+                 .withColumn(name, (F.col("__off") + F.col("__local")).cast("int"))
+                 .drop("__pid", "__local", "__off"))
+
+
 def top_k(df: DataFrame, by: str, k: int = 10, largest: bool = True,
           tiebreak: Sequence[str] = ()) -> DataFrame:
     """Largest (or smallest) ``k`` rows of ``by``, NULLs skipped, ranked."""

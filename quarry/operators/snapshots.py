@@ -65,14 +65,25 @@ class SnapshotTable:
         micros = F.unix_micros(F.col(self.watermark))
         fresh = batch if mark is None else batch.where(micros > mark)
         state = self.current()
-        merged_input = fresh if state is None else state.unionByName(fresh)
-        merged = latest_per_key(merged_input, self.key, self.order)
+        if state is None:
+            merged = latest_per_key(fresh, self.key, self.order)
+        else:
+            # Only keys present in the batch are re-decided: the batch's key set
+            # (size-checked before any broadcast) splits the current table into
+            # untouched rows, copied as they are, and touched rows, merged with
+            # the batch. The whole table is never shuffled for a small batch.
+            from .graph import broadcast_if_small
+            keys = broadcast_if_small(fresh.select(*self.key).distinct())
+            untouched = state.join(keys, self.key, "left_anti")
+            touched = state.join(keys, self.key, "left_semi")
+            merged = untouched.unionByName(
+                latest_per_key(touched.unionByName(fresh), self.key, self.order))
         new_version = version + 1
         out = f"{self.path}/v={new_version:06d}"
         merged.write.mode("overwrite").parquet(out)
-        new_mark = self.spark.read.parquet(out).agg(F.max(micros).alias("m")).first()["m"]
-        if mark is not None and (new_mark is None or new_mark < mark):
-            new_mark = mark
+        batch_mark = fresh.agg(F.max(micros).alias("m")).first()["m"]
+        new_mark = max(m for m in (mark, batch_mark) if m is not None) \
+            if (mark is not None or batch_mark is not None) else None
         (self.spark.createDataFrame([(new_version, new_mark)], _COMMIT_SCHEMA).coalesce(1)
              .write.mode("append").json(f"{self.path}/_commits"))
         return new_version

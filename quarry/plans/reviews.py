@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as fe
+from ..operators.graph import broadcast_if_small
 from ..session import job_path
 from ..sources import read_table
 
@@ -78,7 +79,9 @@ def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf x ln((N + 1) / (df + 1)) for every (review, distinct word)."""
     tf = _term_counts(spark, data_dir)
     n_docs = labeled_reviews(spark, data_dir).count()
-    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # One row per distinct word: broadcast when its counted size allows, else a
+    # shuffle join whose hot words AQE splits.
+    df = broadcast_if_small(tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
     return tf.join(df, "word").select(
         "review_id", "word", "tf",
         (F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))).alias("tfidf"))
