@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as gr
+from ..operators.relational import top_k
 from ..session import job_path
 from ..sources import read_csv_back, read_table, write_csv
 
@@ -130,3 +131,10 @@ def route_edge_weights(spark: SparkSession, data_dir: str,
     sub = gr.subgraph(g, predicate)
     sub.vertices.write.mode("overwrite").parquet(job_path(spark, data_dir, "route_subgraph_vertices"))
     return gr.edge_weights(sub)
+
+
+def airport_pagerank_top(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` airports with the highest PageRank, ties by code, ranked for a dashboard tile."""
+    ranks = gr.pagerank(route_graph(spark, data_dir))
+    return top_k(ranks, "pagerank", n, largest=True, tiebreak=["id"]) \
+        .select("rank", "id", "pagerank")

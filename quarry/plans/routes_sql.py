@@ -84,3 +84,8 @@ l{i} AS (SELECT l.id, coalesce(b.label, l.label) AS label FROM l{i - 1} l LEFT J
 
 AIRPORT_PAGERANK_SQL = _pagerank_sql()
 AIRPORT_COMMUNITIES_SQL = _label_propagation_sql()
+
+AIRPORT_PAGERANK_TOP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY pagerank DESC, id) AS INT) AS rank, id, pagerank
+FROM ({AIRPORT_PAGERANK_SQL}) ORDER BY pagerank DESC, id LIMIT 10
+"""

@@ -119,3 +119,10 @@ def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected components of the station graph, labelled by their smallest station."""
     return gr.connected_components(station_graph(spark, data_dir)) \
              .select(F.col("id").alias("station"), "component")
+
+
+def station_pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
+                     reset: float = 0.15) -> DataFrame:
+    """PageRank of every station in the trip graph (ranks sum to the station count)."""
+    return gr.pagerank(station_graph(spark, data_dir), reset=reset, max_iter=rounds) \
+             .select(F.col("id").alias("station"), "pagerank")

@@ -77,3 +77,24 @@ FROM edges GROUP BY src, dst HAVING count(*) > 5
 STATION_COLORS_SQL = _EDGES + """
 SELECT id AS station, '#' || substr(md5(id), 1, 6) AS color FROM vertices
 """
+
+
+def _station_pagerank_sql(rounds: int = 10, reset: float = 0.15) -> str:
+    steps = [_EDGES + """,
+w AS (SELECT src, dst, count(*)::DOUBLE AS w FROM edges GROUP BY 1, 2),
+o AS (SELECT src, sum(w) AS out FROM w GROUP BY 1),
+p AS (SELECT w.src, w.dst, w.w / o.out AS p FROM w JOIN o USING (src)),
+r0 AS (SELECT id, 1.0::DOUBLE AS pr FROM vertices)"""]
+    for i in range(1, rounds + 1):
+        steps.append(f""",
+r{i} AS (SELECT v.id, {reset} + {1 - reset} * coalesce(c.s, 0) AS pr FROM vertices v
+        LEFT JOIN (SELECT p.dst AS id, sum(r.pr * p.p) AS s FROM p JOIN r{i - 1} r ON r.id = p.src
+                   GROUP BY 1) c ON c.id = v.id)""")
+    steps.append(f"""
+SELECT id AS station, pr * (SELECT count(*) FROM r{rounds}) / (SELECT sum(pr) FROM r{rounds}) AS pagerank
+FROM r{rounds}
+""")
+    return "".join(steps)
+
+
+STATION_PAGERANK_SQL = _station_pagerank_sql()

@@ -193,3 +193,19 @@ def test_busy_edges_plan_has_no_cartesian_product(spark):
     g = _graph(spark, PEOPLE_EDGES)
     plan = gr.busy_edges(g, above=1)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_station_components_match_union_find(spark, sf0001):
+    from quarry.plans import trips
+    edges = [(r["src"], r["dst"]) for r in trips.station_graph(spark, sf0001).edges.collect()]
+    got = {r["station"]: r["component"] for r in trips.station_components(spark, sf0001).collect()}
+    assert got == brute_wcc(edges)
+
+
+def test_airport_components_match_union_find(spark, sf0001):
+    from quarry.plans import routes
+    edges = [(r["src"], r["dst"]) for r in routes.route_graph(spark, sf0001).edges.collect()]
+    got = {r["id"]: r["component"] for r in routes.airport_components(spark, sf0001).collect()}
+    assert got == brute_wcc(edges)
+    got = {r["id"]: r["component"] for r in routes.airport_strong_components(spark, sf0001).collect()}
+    assert got == brute_scc(edges)
