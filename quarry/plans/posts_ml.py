@@ -95,23 +95,37 @@ def _cluster_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.assemble(["sads_scaled", "reactions_scaled"]).transform(scaled)
 
 
+def _cluster_choice(spark: SparkSession, data_dir: str):
+    """The silhouette table for k = 2..4 and the chosen model, fitted once per input.
+
+    Both are kept on storage, so the cluster report and the choice report
+    always describe the same fit.
+    """
+    from pyspark.ml.clustering import KMeansModel
+    base = job_path(spark, data_dir, "reaction_kmeans")
+    try:
+        return spark.read.parquet(f"{base}/choices"), KMeansModel.load(f"{base}/model")
+    except Exception:
+        choices = models.choose_k(_cluster_input(spark, data_dir),
+                                  ["sads_scaled", "reactions_scaled"], seed=MODEL_SEED)
+        best = models.best_k(choices)
+        best.model.write().overwrite().save(f"{base}/model")
+        table = spark.createDataFrame([(c.k, float(c.silhouette), c.k == best.k) for c in choices],
+                                      "k int, silhouette double, chosen boolean")
+        table.coalesce(1).write.mode("overwrite").parquet(f"{base}/choices")
+        return spark.read.parquet(f"{base}/choices"), KMeansModel.load(f"{base}/model")
+
+
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of seeded k-means for k = 2, 3, 4 and the chosen k."""
-    choices = models.choose_k(_cluster_input(spark, data_dir), ["sads_scaled", "reactions_scaled"],
-                              seed=MODEL_SEED)
-    best = models.best_k(choices).k
-    return spark.createDataFrame([(c.k, float(c.silhouette), c.k == best) for c in choices],
-                                 "k int, silhouette double, chosen boolean")
+    return _cluster_choice(spark, data_dir)[0]
 
 
 def reaction_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's k-means cluster, with k chosen by silhouette from 2 to 4."""
-    data = _cluster_input(spark, data_dir)
-    choices = models.choose_k(data, ["sads_scaled", "reactions_scaled"], seed=MODEL_SEED)
-    model = models.best_k(choices).model
-    model.write().overwrite().save(job_path(spark, data_dir, "reaction_kmeans"))
-    return model.transform(data).select("status_id", "feed",
-                                        F.col("prediction").cast("int").alias("cluster"))
+    model = _cluster_choice(spark, data_dir)[1]
+    return model.transform(_cluster_input(spark, data_dir)).select(
+        "status_id", "feed", F.col("prediction").cast("int").alias("cluster"))
 
 
 # ---------------------------------------------------------------- encodings and splits
