@@ -254,3 +254,15 @@ def test_label_cleaning_rules(spark):
 def test_duck_rows_helper_reads_tables(sf001):
     cols, rows = duck_rows("SELECT count(*) AS n FROM reviews", sf001)
     assert cols == ["n"] and rows[0][0] > 0
+
+
+def test_latest_book_rating_follows_stored_order(spark, odd_dir):
+    import os
+
+    import pyarrow.parquet as pq
+    table = pq.read_table(os.path.join(odd_dir, "ratings.parquet")).to_pylist()
+    want = {}
+    for row in table:
+        want[(row["user_id"], row["book_id"])] = row["rating"]
+    got = {(r["user_id"], r["book_id"]): r["rating"] for r in ratings.latest_book_rating(spark, odd_dir).collect()}
+    assert got == want
