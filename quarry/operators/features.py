@@ -216,3 +216,13 @@ def train_test_split(df: DataFrame, train: float = 0.8, seed: int = 42,
                      key: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Seeded split; with ``key``, rows sharing a key land on the same side."""
     return seeded_split(df, train, seed, key)
+
+
+def text_features(text: str, out: str = "features", weighted: bool = False,
+                  num_features: int = 2 ** 18) -> list:
+    """Stages from raw text to hashed word counts (IDF-weighted when ``weighted``)."""
+    stages = [tokenizer(text, "__tokens"), stop_words("__tokens", "__words"),
+              *compact_hashed_tf("__words", "__tf" if weighted else out, num_features)]
+    if weighted:
+        stages.append(idf("__tf", out))
+    return stages

@@ -115,7 +115,7 @@ def triplets(g: Graph, src_key: str = "src", dst_key: str = "dst",
                    .join(d, g.edges[dst_key] == d[f"dst_{vertex_key}"], "inner"))
 
 
-def degrees(g: Graph, zero_fill: bool = True) -> DataFrame:
+def degree_centrality(g: Graph, zero_fill: bool = True) -> DataFrame:
     """In, out and total degree per vertex in one aggregation; a self-loop adds one to each."""
     ends = g.edges.select(F.explode(F.array(
         F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
@@ -140,7 +140,7 @@ def out_degrees(g: Graph) -> DataFrame:
 
 def busy_vertices(g: Graph, above: int = 100) -> DataFrame:
     """Vertices whose total degree is strictly above ``above``."""
-    return degrees(g, zero_fill=False).where(F.col("degree") > above).select("id", "degree")
+    return degree_centrality(g, zero_fill=False).where(F.col("degree") > above).select("id", "degree")
 
 
 def busy_edges(g: Graph, above: int = 100, keep: Sequence[str] = ()) -> DataFrame:
@@ -309,7 +309,7 @@ def label_propagation(g: Graph, max_iter: int = 5, checkpoint_interval: int = 5)
     return labels
 
 
-def bfs_paths(g: Graph, source: str, target: str, max_length: int = 2) -> DataFrame:
+def bfs(g: Graph, source: str, target: str, max_length: int = 2) -> DataFrame:
     """All shortest directed paths from ``source`` to ``target`` of at most ``max_length`` legs.
 
     Expands layer by layer from the source, only into vertices not reached

@@ -79,3 +79,37 @@ def choose_k(df: DataFrame, feature_cols: Sequence[str], features: str = "featur
 def best_k(choices: Sequence[KChoice]) -> KChoice:
     """Greatest silhouette; ties go to the smaller k."""
     return sorted(choices, key=lambda c: (-(c.silhouette if c.silhouette is not None else -2), c.k))[0]
+
+
+def text_classifier(train: DataFrame, text: str, label: str = "label",
+                    num_features: int = 2 ** 18):
+    """Tokens, stop words removed, hashed counts, then default logistic regression."""
+    from pyspark.ml import Pipeline
+    from .features import right_sized, text_features
+    stages = [*text_features(text, "features", False, num_features),
+              LogisticRegression(labelCol=label)]
+    return Pipeline(stages=stages).fit(right_sized(train).cache())
+
+
+def tfidf_classifier(train: DataFrame, text: str, label: str = "label", max_iter: int = 200,
+                     reg: float = 0.09, num_features: int = 2 ** 18):
+    """As :func:`text_classifier` with IDF weights fitted on ``train`` and an L2 penalty."""
+    from pyspark.ml import Pipeline
+    from .features import right_sized, text_features
+    stages = [*text_features(text, "features", True, num_features),
+              LogisticRegression(labelCol=label, maxIter=max_iter, regParam=reg,
+                                 elasticNetParam=0.0)]
+    return Pipeline(stages=stages).fit(right_sized(train).cache())
+
+
+def tune_classifier(train: DataFrame, estimator, grid: list[dict], evaluator,
+                    folds: int = 5, fold_col: str = "fold", parallelism: int = 2, seed: int = 42):
+    """Cross-validate ``estimator`` over ``grid`` on fixed folds; returns the fitted search.
+
+    ``train`` must already hold the features and a ``fold_col`` in 0..folds-1,
+    so every grid point sees the same folds whatever the partitioning.
+    """
+    from pyspark.ml.tuning import CrossValidator
+    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
+                        numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
+    return cv.fit(train)

@@ -10,4 +10,4 @@ from ..streaming import transforms as tr
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each space-separated word over all chat lines (case kept, '' included)."""
-    return tr.word_count(read_table(spark, data_dir, "chat_lines"))
+    return tr.stream_word_count(read_table(spark, data_dir, "chat_lines"))

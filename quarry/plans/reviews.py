@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as fe
+from ..operators import models
 from ..operators.graph import broadcast_if_small
 from ..session import job_path
 from ..sources import read_table
@@ -94,15 +94,6 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return fe.seeded_split(rows, 0.8, SPLIT_SEED, key=["review_id"])
 
 
-def _text_stages(weighted: bool, num_features: int = HASH_WIDTH) -> list:
-    """Tokens, stop words removed, hashed counts (optionally IDF-weighted) as ``features``."""
-    stages = [fe.tokenizer("review_text", "tokens"), fe.stop_words("tokens", "words"),
-              *fe.compact_hashed_tf("words", "tf" if weighted else "features", num_features)]
-    if weighted:
-        stages.append(fe.idf("tf", "features"))
-    return stages
-
-
 def _predictions(scored: DataFrame) -> DataFrame:
     return scored.select("review_id", "rating", F.col("prediction").cast("int").alias("prediction"))
 
@@ -110,8 +101,7 @@ def _predictions(scored: DataFrame) -> DataFrame:
 def review_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reviews with the rating predicted from hashed word counts (default LR)."""
     train, test = _split(spark, data_dir)
-    model = Pipeline(stages=[*_text_stages(False), LogisticRegression()]).fit(
-        fe.right_sized(train).cache())
+    model = models.text_classifier(train, "review_text", num_features=HASH_WIDTH)
     model.write().overwrite().save(job_path(spark, data_dir, "review_text_model"))
     return _predictions(model.transform(test))
 
@@ -119,8 +109,8 @@ def review_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_tfidf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reviews rated from TF-IDF words with L2-regularised LR (200 iterations, 0.09)."""
     train, test = _split(spark, data_dir)
-    lr = LogisticRegression(maxIter=200, regParam=0.09, elasticNetParam=0.0)
-    model = Pipeline(stages=[*_text_stages(True), lr]).fit(fe.right_sized(train).cache())
+    model = models.tfidf_classifier(train, "review_text", max_iter=200, reg=0.09,
+                                    num_features=HASH_WIDTH)
     model.write().overwrite().save(job_path(spark, data_dir, "review_tfidf_model"))
     return _predictions(model.transform(test))
 
@@ -136,16 +126,16 @@ def review_classifier_tuning(spark: SparkSession, data_dir: str, folds: int = 5)
     review id, so they are fixed whatever the partitioning.
     """
     train, test = _split(spark, data_dir)
-    featurize = Pipeline(stages=_text_stages(False)).fit(train)
+    featurize = Pipeline(stages=fe.text_features("review_text", "features", False,
+                                                 HASH_WIDTH)).fit(train)
     train_f = fe.right_sized(
         featurize.transform(train).withColumn("fold", fe.fold_column("review_id", folds))
                  .select("label", "features", "fold")).cache()
     lr = LogisticRegression()
     grid = [{lr.maxIter: it, lr.regParam: reg, lr.elasticNetParam: mix} for it, reg, mix in TUNING_GRID]
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=2, seed=SPLIT_SEED)
-    fitted = cv.fit(train_f)
+    fitted = models.tune_classifier(train_f, lr, grid, evaluator, folds=folds, fold_col="fold",
+                                    seed=SPLIT_SEED)
     means = list(fitted.avgMetrics)
     best = max(range(len(means)), key=lambda i: (means[i], -i))
     test_acc = evaluator.evaluate(fitted.bestModel.transform(featurize.transform(test)))

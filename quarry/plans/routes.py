@@ -44,7 +44,7 @@ def frequent_routes_export(spark: SparkSession, data_dir: str, threshold: int =
 
 def airport_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """In, out and total degree of every airport, exported as CSV."""
-    deg = gr.degrees(route_graph(spark, data_dir)).select("id", "in_degree", "out_degree", "degree")
+    deg = gr.degree_centrality(route_graph(spark, data_dir)).select("id", "in_degree", "out_degree", "degree")
     return _export(spark, data_dir, deg, "airport_degrees_csv")
 
 
@@ -82,7 +82,7 @@ def airport_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_two_by_degree(g: gr.Graph) -> tuple[str, str] | None:
-    top = gr.degrees(g, zero_fill=False).orderBy(F.col("degree").desc(), F.col("id").asc()) \
+    top = gr.degree_centrality(g, zero_fill=False).orderBy(F.col("degree").desc(), F.col("id").asc()) \
             .limit(2).collect()
     if not top:
         return None
@@ -102,7 +102,7 @@ def route_bfs(spark: SparkSession, data_dir: str, source: str | None = None,
             return spark.createDataFrame([], "path array<string>, length int")
         source = source or pair[0]
         target = target or pair[1]
-    return gr.bfs_paths(g, source, target, max_length)
+    return gr.bfs(g, source, target, max_length)
 
 
 def route_triplets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def station_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """In, out and total degree of every station, zero-filled, exported as CSV."""
-    deg = gr.degrees(station_graph(spark, data_dir)).select(
+    deg = gr.degree_centrality(station_graph(spark, data_dir)).select(
         F.col("id").alias("station"), "in_degree", "out_degree", "degree")
     return _export(spark, data_dir, deg, "station_degrees_csv")
 

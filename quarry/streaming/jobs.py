@@ -22,7 +22,7 @@ from . import transforms as tr
 def daily_type_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Running count per (publication date, post type), complete mode, no watermark."""
     posts = runners.stream_files(spark, source_dir, SCHEMAS["posts"])
-    runners.run_per_batch(tr.daily_type_counts(posts), "complete", f"{work_dir}/out",
+    runners.run_per_batch(tr.stream_daily_counts(posts), "complete", f"{work_dir}/out",
                           f"{work_dir}/checkpoint")
     return runners.latest_complete(spark, f"{work_dir}/out")
 
@@ -44,8 +44,8 @@ def final_counts_csv(spark: SparkSession, source_dir: str, work_dir: str,
     posts = runners.stream_files(spark, source_dir, SCHEMAS["posts"])
     keyed = posts.select(tr.time_of_day("status_published").alias("time_of_day"),
                          "status_type", "loaded_at")
-    counts = tr.final_counts(keyed, ["time_of_day", "status_type"], "loaded_at", "10 seconds")
-    runners.run_to_files(counts, f"{work_dir}/csv", f"{work_dir}/checkpoint", fmt="csv",
+    counts = tr.stream_final_counts(keyed, ["time_of_day", "status_type"], "loaded_at", "10 seconds")
+    runners.stream_to_files(counts, f"{work_dir}/csv", f"{work_dir}/checkpoint", fmt="csv",
                          trigger=trigger, header=True, **CSV_TEXT_OPTIONS)
     return (spark.read.schema(FINAL_COUNTS_SCHEMA).options(**CSV_TEXT_OPTIONS)
             .option("header", True).csv(f"{work_dir}/csv"))
@@ -54,7 +54,7 @@ def final_counts_csv(spark: SparkSession, source_dir: str, work_dir: str,
 def word_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Running count of each space-separated word over chat lines, complete mode."""
     lines = runners.stream_files(spark, source_dir, SCHEMAS["chat_lines"])
-    runners.run_per_batch(tr.word_count(lines), "complete", f"{work_dir}/out",
+    runners.run_per_batch(tr.stream_word_count(lines), "complete", f"{work_dir}/out",
                           f"{work_dir}/checkpoint")
     return runners.latest_complete(spark, f"{work_dir}/out")
 
@@ -66,7 +66,7 @@ def window_word_counts(spark: SparkSession, source_dir: str, work_dir: str) -> D
     """
     lines = runners.stream_files(spark, source_dir, SCHEMAS["chat_lines"])
     exploded = lines.select("sent_at", F.explode(F.split("value", " ", -1)).alias("word"))
-    counts = tr.window_counts(exploded, "sent_at", ["word"], "10 seconds", "5 seconds",
+    counts = tr.stream_window_counts(exploded, "sent_at", ["word"], "10 seconds", "5 seconds",
                               delay="10 seconds")
     runners.run_per_batch(counts, "update", f"{work_dir}/out", f"{work_dir}/checkpoint")
     return runners.latest_updates(spark, f"{work_dir}/out", ["window_start", "word"]) \
@@ -76,7 +76,7 @@ def window_word_counts(spark: SparkSession, source_dir: str, work_dir: str) -> D
 def arrival_stamp(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Chat lines stamped with the processing time of their micro-batch, to a Parquet sink."""
     lines = runners.stream_files(spark, source_dir, SCHEMAS["chat_lines"])
-    runners.run_to_files(tr.ingest_time(lines.select("line_id", "sent_at", "value")),
+    runners.stream_to_files(tr.stream_ingest_time(lines.select("line_id", "sent_at", "value")),
                          f"{work_dir}/out", f"{work_dir}/checkpoint")
     return spark.read.parquet(f"{work_dir}/out")
 
@@ -88,7 +88,7 @@ def hourly_station_starts(spark: SparkSession, source_dir: str, work_dir: str) -
     input ends.
     """
     trips = runners.stream_files(spark, source_dir, SCHEMAS["trips"])
-    counts = tr.window_counts(trips, "start_time", ["from_station_id"], "1 hour",
+    counts = tr.stream_window_counts(trips, "start_time", ["from_station_id"], "1 hour",
                               delay="1 hour")
     runners.run_per_batch(counts.drop("window_end"), "update", f"{work_dir}/out",
                           f"{work_dir}/checkpoint")
@@ -98,4 +98,4 @@ def hourly_station_starts(spark: SparkSession, source_dir: str, work_dir: str) -
 
 def socket_word_count(spark: SparkSession, host: str, port: int = 9999) -> DataFrame:
     """Running word count over lines read from a socket (start it with a complete-mode sink)."""
-    return tr.word_count(runners.stream_socket(spark, host, port))
+    return tr.stream_word_count(runners.stream_socket(spark, host, port))

@@ -66,7 +66,7 @@ def run_per_batch(df: DataFrame, mode: str, out_dir: str, checkpoint: str,
     _finish(_trigger(writer, trigger).start(), trigger, timeout)
 
 
-def run_to_files(df: DataFrame, out_dir: str, checkpoint: str, fmt: str = "parquet",
+def stream_to_files(df: DataFrame, out_dir: str, checkpoint: str, fmt: str = "parquet",
                  trigger: str | None = None, timeout: float | None = None,
                  name: str | None = None, **options) -> None:
     """Run an append-mode stream into Spark's exactly-once file sink."""

@@ -16,12 +16,12 @@ def words(lines: DataFrame, col: str = "value", name: str = "word") -> DataFrame
     return lines.select(F.explode(F.split(F.col(col), " ", -1)).alias(name))
 
 
-def word_count(lines: DataFrame, col: str = "value") -> DataFrame:
+def stream_word_count(lines: DataFrame, col: str = "value") -> DataFrame:
     """Running count per word (state grows with the vocabulary in complete mode)."""
     return words(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def daily_type_counts(posts: DataFrame) -> DataFrame:
+def stream_daily_counts(posts: DataFrame) -> DataFrame:
     """Rows per (publication date, cleaned type); rows without either are skipped."""
     typed = posts.select(F.to_date(parse_time("status_published")).alias("published_date"),
                          clean_label("status_type").alias("status_type"))
@@ -34,26 +34,26 @@ def time_of_day(col: str) -> Column:
     return F.get(F.split(F.col(col), " ", 2), 1)
 
 
-def ingest_time(df: DataFrame, name: str = "arrived_at") -> DataFrame:
+def stream_ingest_time(df: DataFrame, name: str = "arrived_at") -> DataFrame:
     """Stamp each row with its micro-batch's processing time."""
     return df.withColumn(name, F.current_timestamp())
 
 
-def with_watermark(df: DataFrame, ts: str, delay: str = "10 seconds") -> DataFrame:
+def stream_watermark(df: DataFrame, ts: str, delay: str = "10 seconds") -> DataFrame:
     """Bound state by event time: groups older than max(ts) - delay are final and dropped."""
     return df.withWatermark(ts, delay)
 
 
-def final_counts(df: DataFrame, keys: Sequence[Column | str], ts: str,
-                 delay: str = "10 seconds") -> DataFrame:
+def stream_final_counts(df: DataFrame, keys: Sequence[Column | str], ts: str,
+                        delay: str = "10 seconds") -> DataFrame:
     """Count per key and event time, each emitted once its event time passes the watermark."""
-    return with_watermark(df, ts, delay).groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("n"))
+    return stream_watermark(df, ts, delay).groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("n"))
 
 
-def window_counts(df: DataFrame, ts: str, keys: Sequence[Column | str], size: str,
-                  slide: str | None = None, delay: str | None = None) -> DataFrame:
+def stream_window_counts(df: DataFrame, ts: str, keys: Sequence[Column | str], size: str,
+                         slide: str | None = None, delay: str | None = None) -> DataFrame:
     """Counts per event-time window (sliding when ``slide`` < ``size``) and key."""
-    src = with_watermark(df, ts, delay) if delay else df
+    src = stream_watermark(df, ts, delay) if delay else df
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
     return (src.groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias("n"))
                .select(F.col("window.start").alias("window_start"),

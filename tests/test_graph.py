@@ -127,7 +127,7 @@ def test_people_graph_degrees_and_components(spark):
     assert len({r["component"] for r in wcc}) == 1
     scc = gr.strong_components(g).collect()
     assert len({r["component"] for r in scc}) == 6
-    paths = {tuple(r["path"]) for r in gr.bfs_paths(g, "Alice", "Roy", 2).collect()}
+    paths = {tuple(r["path"]) for r in gr.bfs(g, "Alice", "Roy", 2).collect()}
     assert paths == {("Alice", "Roy")}
 
 
@@ -171,13 +171,13 @@ def test_bfs_matches_brute_force(spark, seed):
     rnd = random.Random(seed)
     for _ in range(3):
         s, t = rnd.choice(vs), rnd.choice(vs)
-        got = {tuple(r["path"]) for r in gr.bfs_paths(g, s, t, 2).collect()}
+        got = {tuple(r["path"]) for r in gr.bfs(g, s, t, 2).collect()}
         assert got == brute_bfs(edges, s, t, 2), (s, t)
 
 
 def test_degrees_self_loop_counts_once_each_way(spark):
     g = _graph(spark, [("a", "a"), ("a", "b"), ("a", "b")])
-    rows = {r["id"]: (r["in_degree"], r["out_degree"], r["degree"]) for r in gr.degrees(g).collect()}
+    rows = {r["id"]: (r["in_degree"], r["out_degree"], r["degree"]) for r in gr.degree_centrality(g).collect()}
     assert rows == {"a": (1, 3, 4), "b": (2, 0, 2)}
 
 

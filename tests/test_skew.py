@@ -24,7 +24,7 @@ def _hot_edges(n=6000, seed=5):
 def test_hot_vertex_degrees_and_busy_edges(spark):
     edges = _hot_edges()
     g = gr.build_graph(spark.createDataFrame(edges, "src string, dst string").repartition(8), "src", "dst")
-    deg = {r["id"]: r["degree"] for r in gr.degrees(g).collect()}
+    deg = {r["id"]: r["degree"] for r in gr.degree_centrality(g).collect()}
     assert deg["hub"] == 2000
     busy = gr.busy_edges(g, above=300)
     want = sum(len({a, b} & {v for v, d in deg.items() if d > 300}) for a, b in edges)

@@ -47,7 +47,7 @@ def test_word_counts_stream_equals_batch_and_restarts(spark):
     _drop(spark, CHAT_C, schema, land, 2)
     final = {r["word"]: r["n"] for r in jobs.word_counts(spark, land, work).collect()}
     batch_all = spark.createDataFrame(CHAT_A + CHAT_B + CHAT_C, schema)
-    want = {r["word"]: r["n"] for r in tr.word_count(batch_all).collect()}
+    want = {r["word"]: r["n"] for r in tr.stream_word_count(batch_all).collect()}
     assert final == want
     assert first["hello"] == 3 and want["Hello"] == 1 and want[""] == 4
     assert want["hello"] == 4
@@ -113,7 +113,7 @@ def test_daily_type_counts_stream_equals_batch(spark, sf0001):
         rows = ordered.where(F.col("__part") == i + 1).drop("__part").collect()
         _drop(spark, rows, SCHEMAS["posts"], land, i)
     got = {(r["published_date"], r["status_type"]): r["n"] for r in jobs.daily_type_counts(spark, land, work).collect()}
-    want = {(r["published_date"], r["status_type"]): r["n"] for r in tr.daily_type_counts(posts).collect()}
+    want = {(r["published_date"], r["status_type"]): r["n"] for r in tr.stream_daily_counts(posts).collect()}
     assert got == want
 
 
