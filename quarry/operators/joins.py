@@ -81,15 +81,24 @@ def either_key_join(left: DataFrame, right: DataFrame, left_cols: Sequence[str],
 def reciprocal_join(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Pairs (a, b) travelled both ways, with edge counts and the self-join size.
 
-    Counts each direction first, so the join is between one row per ordered
-    pair rather than between all parallel edges (n_ab x n_ba rows).
+    The self-join of edges with reversed edges is computed without a join:
+    one aggregation keyed on the unordered pair counts each direction, and
+    pairs with both directions are emitted as (a, b) and (b, a). So the work
+    is one shuffle of partial counts, however many parallel edges a pair has.
     """
-    counts = edges.groupBy(F.col(src).alias("a"), F.col(dst).alias("b")).agg(
-        F.count(F.lit(1)).alias("n_ab"))
-    back = counts.select(F.col("b").alias("a"), F.col("a").alias("b"),
-                         F.col("n_ab").alias("n_ba"))
-    return (counts.join(back, ["a", "b"], "inner")
-                  .withColumn("pairs", F.col("n_ab") * F.col("n_ba")))
+    lo, hi = F.least(F.col(src), F.col(dst)), F.greatest(F.col(src), F.col(dst))
+    counts = edges.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
+        F.count(F.when(F.col(src) == lo, 1)).alias("n_fwd"),
+        F.count(F.when(F.col(src) == hi, 1)).alias("n_bwd"))
+    both = counts.where((F.col("n_fwd") > 0) & (F.col("n_bwd") > 0))
+
+    def row(a: str, b: str, n_ab: str, n_ba: str) -> Column:
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"),
+                        F.col(n_ab).alias("n_ab"), F.col(n_ba).alias("n_ba"))
+    rows = F.when(F.col("lo") == F.col("hi"), F.array(row("lo", "hi", "n_fwd", "n_fwd"))) \
+            .otherwise(F.array(row("lo", "hi", "n_fwd", "n_bwd"), row("hi", "lo", "n_bwd", "n_fwd")))
+    return (both.select(F.explode(rows).alias("r")).select("r.*")
+                .withColumn("pairs", F.col("n_ab") * F.col("n_ba")))
 
 
 def semi_filter(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
