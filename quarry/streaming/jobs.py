@@ -44,9 +44,10 @@ def final_counts_csv(spark: SparkSession, source_dir: str, work_dir: str,
     posts = runners.stream_files(spark, source_dir, SCHEMAS["posts"])
     keyed = posts.select(tr.time_of_day("status_published").alias("time_of_day"),
                          "status_type", "loaded_at")
-    counts = tr.stream_final_counts(keyed, ["time_of_day", "status_type"], "loaded_at", "10 seconds")
+    counts = tr.stream_final_counts(keyed, ["time_of_day", "status_type"], "loaded_at",
+                                    "10 seconds")
     runners.stream_to_files(counts, f"{work_dir}/csv", f"{work_dir}/checkpoint", fmt="csv",
-                         trigger=trigger, header=True, **CSV_TEXT_OPTIONS)
+                            trigger=trigger, header=True, **CSV_TEXT_OPTIONS)
     return (spark.read.schema(FINAL_COUNTS_SCHEMA).options(**CSV_TEXT_OPTIONS)
             .option("header", True).csv(f"{work_dir}/csv"))
 
@@ -67,7 +68,7 @@ def window_word_counts(spark: SparkSession, source_dir: str, work_dir: str) -> D
     lines = runners.stream_files(spark, source_dir, SCHEMAS["chat_lines"])
     exploded = lines.select("sent_at", F.explode(F.split("value", " ", -1)).alias("word"))
     counts = tr.stream_window_counts(exploded, "sent_at", ["word"], "10 seconds", "5 seconds",
-                              delay="10 seconds")
+                                     delay="10 seconds")
     runners.run_per_batch(counts, "update", f"{work_dir}/out", f"{work_dir}/checkpoint")
     return runners.latest_updates(spark, f"{work_dir}/out", ["window_start", "word"]) \
                   .select("window_start", "window_end", "word", "n")
@@ -77,7 +78,7 @@ def arrival_stamp(spark: SparkSession, source_dir: str, work_dir: str) -> DataFr
     """Chat lines stamped with the processing time of their micro-batch, to a Parquet sink."""
     lines = runners.stream_files(spark, source_dir, SCHEMAS["chat_lines"])
     runners.stream_to_files(tr.stream_ingest_time(lines.select("line_id", "sent_at", "value")),
-                         f"{work_dir}/out", f"{work_dir}/checkpoint")
+                            f"{work_dir}/out", f"{work_dir}/checkpoint")
     return spark.read.parquet(f"{work_dir}/out")
 
 
@@ -89,7 +90,7 @@ def hourly_station_starts(spark: SparkSession, source_dir: str, work_dir: str) -
     """
     trips = runners.stream_files(spark, source_dir, SCHEMAS["trips"])
     counts = tr.stream_window_counts(trips, "start_time", ["from_station_id"], "1 hour",
-                              delay="1 hour")
+                                     delay="1 hour")
     runners.run_per_batch(counts.drop("window_end"), "update", f"{work_dir}/out",
                           f"{work_dir}/checkpoint")
     return runners.latest_updates(spark, f"{work_dir}/out", ["window_start", "from_station_id"]) \
