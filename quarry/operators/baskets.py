@@ -35,8 +35,14 @@ def fit_fpgrowth(baskets: DataFrame, items: str = "items", min_support: float =
                     minConfidence=min_confidence).fit(baskets)
 
 
-def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
-    """Item sets with their basket counts; items sorted."""
+def frequent_itemsets(model: FPGrowthModel | DataFrame, min_support: float = 0.1,
+                      items: str = "items") -> DataFrame:
+    """Item sets with their basket counts; items sorted.
+
+    Takes a fitted model, or a baskets table to fit at ``min_support``.
+    """
+    if isinstance(model, DataFrame):
+        model = fit_fpgrowth(model, items, min_support=min_support)
     return model.freqItemsets.select(F.array_sort("items").alias("items"),
                                      F.col("freq").cast("bigint").alias("freq"))
 

@@ -266,3 +266,10 @@ def test_latest_book_rating_follows_stored_order(spark, odd_dir):
         want[(row["user_id"], row["book_id"])] = row["rating"]
     got = {(r["user_id"], r["book_id"]): r["rating"] for r in ratings.latest_book_rating(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_frequent_itemsets_from_baskets_table(spark):
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a"]), (3, ["b", "c"])],
+                                    "member int, items array<string>")
+    got = {tuple(r["items"]): r["freq"] for r in bk.frequent_itemsets(baskets, 0.5).collect()}
+    assert got == {("a",): 2, ("b",): 2}
