@@ -165,12 +165,20 @@ def lookup(df: DataFrame, key_col: str, key, cols: Sequence[str]) -> DataFrame:
     return df.where(F.col(key_col) == key).select(*cols)
 
 
+def _utc_wall_clock(df: DataFrame, ts: str) -> Column:
+    """``ts`` shifted so calendar functions read its UTC wall clock, whatever the session zone."""
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    return F.to_utc_timestamp(F.col(ts), zone)
+
+
 def usage_by_hour(df: DataFrame, ts: str) -> DataFrame:
-    return count_by(df.select(F.hour(ts).alias("hour")), "hour")
+    """Rows per hour of day (0-23, UTC)."""
+    return count_by(df.select(F.hour(_utc_wall_clock(df, ts)).alias("hour")), "hour")
 
 
 def usage_by_weekday(df: DataFrame, ts: str) -> DataFrame:
-    return count_by(df.select(F.dayofweek(ts).alias("weekday")), "weekday")
+    """Rows per day of week in UTC, 1 = Sunday to 7 = Saturday."""
+    return count_by(df.select(F.dayofweek(_utc_wall_clock(df, ts)).alias("weekday")), "weekday")
 
 
 def describe_column(df: DataFrame, col: str) -> list[Column]:

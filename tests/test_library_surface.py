@@ -122,3 +122,17 @@ def test_feature_helpers(spark):
     pipe = fe.feature_pipeline(df, ["cat"], ["id"])
     # Two categories plus the slot for unseen ones, one-hot with the last dropped, plus id.
     assert pipe.transform(df).select("features").first()[0].size == 4
+
+
+def test_usage_by_hour_is_utc_in_any_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2019, 1, 6, 23, 30),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = spark.createDataFrame([(1,)], "x int").select(
+            F.lit("2019-01-06 23:30:00+00:00").cast("timestamp").alias("t"))
+        assert agg.usage_by_hour(shifted, "t").first()["hour"] == 23
+        assert agg.usage_by_weekday(shifted, "t").first()["weekday"] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert agg.usage_by_hour(df, "t").first()["hour"] == 23
