@@ -53,18 +53,19 @@ class SnapshotTable:
                           F.max("version").alias("version")).first()
         return (row["version"] or 0), row["mark"]
 
+    def _version(self, version: int) -> DataFrame | None:
+        return None if version == 0 else self.spark.read.parquet(f"{self.path}/v={version:06d}")
+
     def current(self) -> DataFrame | None:
-        version, _ = self.last_commit()
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={version:06d}")
+        """The last committed version of the table, or None before the first merge."""
+        return self._version(self.last_commit()[0])
 
     def merge(self, batch: DataFrame) -> int:
         """Apply one batch; rows at or below the committed mark are skipped."""
         version, mark = self.last_commit()
         micros = F.unix_micros(F.col(self.watermark))
         fresh = batch if mark is None else batch.where(micros > mark)
-        state = self.current()
+        state = self._version(version)
         if state is None:
             merged = latest_per_key(fresh, self.key, self.order)
         else:
