@@ -264,15 +264,16 @@ def strong_components(g: Graph, max_rounds: int = 100_000) -> DataFrame:
                  .join(colors.select(F.col("id").alias("dst"), F.col("label").alias("cd")), "dst")
                  .where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("color")))
         marked = checkpointed(colors.where(F.col("id") == F.col("label")).select("id", "label"))
+        size = marked.count()
         for _ in range(max_rounds):
             reach = (colored_edges.join(marked.select(F.col("id").alias("dst"), "label"), "dst")
                                   .where(F.col("color") == F.col("label"))
                                   .select(F.col("src").alias("id"), "label"))
-            new = checkpointed(marked.unionByName(reach).distinct())
-            grew = new.count() - marked.count()
-            marked = new
-            if grew == 0:
+            marked = checkpointed(marked.unionByName(reach).distinct())
+            grown = marked.count()
+            if grown == size:
                 break
+            size = grown
         assigned = trimmed.unionByName(marked.select("id", F.col("label").alias("component")))
         assigned = checkpointed(assigned)
         done = assigned if done is None else checkpointed(done.unionByName(assigned))
