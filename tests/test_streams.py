@@ -137,3 +137,17 @@ def test_hourly_station_starts_windows(spark):
 def test_socket_plan_builds_without_opening_a_port(spark):
     df = jobs.socket_word_count(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["word", "n"]
+
+
+def test_arrival_stamps_restart_without_duplicates(spark):
+    land, work = _landing(), _landing()
+    schema = SCHEMAS["chat_lines"]
+    _drop(spark, CHAT_A, schema, land, 0)
+    first = jobs.arrival_stamp(spark, land, work).collect()
+    _drop(spark, CHAT_C, schema, land, 1)
+    rows = jobs.arrival_stamp(spark, land, work).collect()
+    assert len(first) == len(CHAT_A) and len(rows) == len(CHAT_A) + len(CHAT_C)
+    assert sorted(r["line_id"] for r in rows) == sorted(r[0] for r in CHAT_A + CHAT_C)
+    assert all(r["arrived_at"] is not None for r in rows)
+    # Rows of one micro-batch share its processing time; the two runs differ.
+    assert len({r["arrived_at"] for r in rows}) == 2
