@@ -1,4 +1,4 @@
-"""Equi-joins, the tagged-input join, the either-end join and the return-trip join.
+"""Equi-joins, the tagged-input join, the either-end join and return-trip pairs.
 
 Joins are left to Catalyst: a side is broadcast only when Spark's own size
 estimate or AQE's runtime statistics put it under the broadcast threshold;

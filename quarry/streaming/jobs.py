@@ -63,7 +63,9 @@ def word_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFram
 def window_word_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Word counts in 10-second windows sliding every 5 seconds by sent time, update mode.
 
-    A 10-second watermark bounds the window state; lines later than that are dropped.
+    A 10-second watermark bounds the window state: windows close once the
+    watermark passes their end, and lines arriving behind the watermark in
+    force for their micro-batch are dropped.
     """
     lines = runners.stream_files(spark, source_dir, SCHEMAS["chat_lines"])
     exploded = lines.select("sent_at", F.explode(F.split("value", " ", -1)).alias("word"))
