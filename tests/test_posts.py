@@ -25,3 +25,23 @@ def test_post_job_matches_sql(spark, sf001, name):
 def test_post_job_on_odd_rows(spark, odd_dir, name):
     df = getattr(posts, name)(spark, odd_dir)
     assert_same(df, getattr(posts_sql, f"{name.upper()}_SQL"), odd_dir)
+
+
+def test_bins_are_written_one_folder_per_type(spark, sf0001):
+    import os
+
+    from quarry.session import job_path
+    rows = posts.bin_posts_2018(spark, sf0001).select("bin").distinct().collect()
+    folder = job_path(spark, sf0001, "posts_bins_2018").removeprefix("file:")
+    written = sorted(n for n in os.listdir(folder) if n.startswith("bin="))
+    assert written == sorted(f"bin={r['bin']}" for r in rows) and written
+
+
+def test_quarantine_holds_every_bad_row_with_a_reason(spark, sf001):
+    from quarry.session import job_path
+    good = posts.clean_post_export(spark, sf001).count()
+    bad = spark.read.parquet(job_path(spark, sf001, "posts_quarantine"))
+    assert bad.where("reason IS NULL").count() == 0
+    raw = posts.raw_posts(spark, sf001)
+    flagged = raw.withColumn("reason", posts.bad_row_reason(raw)).where("reason IS NOT NULL").count()
+    assert bad.count() == flagged and good > 0
