@@ -151,3 +151,17 @@ def test_arrival_stamps_restart_without_duplicates(spark):
     assert all(r["arrived_at"] is not None for r in rows)
     # Rows of one micro-batch share its processing time; the two runs differ.
     assert len({r["arrived_at"] for r in rows}) == 2
+
+
+def test_stream_run_to_memory_for_inspection(spark):
+    from quarry.streaming import runners
+    land = _landing()
+    _drop(spark, CHAT_A + CHAT_B, SCHEMAS["chat_lines"], land, 0)
+    lines = runners.stream_files(spark, land, SCHEMAS["chat_lines"])
+    query = runners.stream_run(tr.stream_word_count(lines), "complete", "chat_words_inspect",
+                               _landing(), timeout=8)
+    assert not query.isActive
+    got = {r["word"]: r["n"] for r in spark.table("chat_words_inspect").collect()}
+    want = {r["word"]: r["n"] for r in tr.stream_word_count(
+        spark.createDataFrame(CHAT_A + CHAT_B, SCHEMAS["chat_lines"])).collect()}
+    assert got == want
