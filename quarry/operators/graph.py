@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.colors import DESTINATION_COLOR, SOURCE_COLOR
+from ..session import stored
 
 # Rows under which a side table may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -188,36 +189,47 @@ def pagerank(g: Graph, reset: float = 0.15, max_iter: int = 10,
     return ranks.select("id", (F.col("pagerank") * F.lit(totals["n"] / totals["s"])).alias("pagerank"))
 
 
-def _min_label_fixpoint(links: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
-    """Propagate the smallest label along ``links(a, b)`` (a's label flows to b) to a fixpoint.
+def component_labels(links: DataFrame) -> DataFrame:
+    """The component of every vertex of the undirected ``links(a, b)``: (id, component).
 
-    Each round also jumps through the label's own label (pointer jumping),
-    which shortens long chains to about log-many rounds.
+    Each round maps every vertex to its first neighbour (or itself) in hashed
+    order and redraws the links between those, which keeps the components and
+    about halves the vertices even along a chain; links inside one vertex go.
+    A giant component shrinks like any other, so no row set is ever gathered
+    under its label. The maps are then followed back from the last round.
+    ``component`` is the smallest id. Vertices without a link are absent.
     """
-    for _ in range(max_rounds):
-        incoming = (links.join(labels.withColumnRenamed("id", "a"), "a")
-                         .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("m")))
-        stepped = labels.join(incoming, "id", "left").select(
-            "id", F.least("label", F.coalesce("m", "label")).alias("label"))
-        jump = stepped.select(F.col("id").alias("label"), F.col("label").alias("j"))
-        new = checkpointed(stepped.join(jump, "label", "left").select(
-            "id", F.least("label", F.coalesce("j", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
-                     .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not converge within {max_rounds} rounds")
-
-
-def connected_components(g: Graph, max_rounds: int = 1000) -> DataFrame:
+    links = stored(links.where("a != b").select(F.least("a", "b").alias("a"),
+                                                F.greatest("a", "b").alias("b")).distinct(), "links")
+    maps = []
+    while not links.isEmpty():
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = F.min(F.struct(F.xxhash64("b").alias("h"), F.col("b").alias("id")))
+        own = F.struct(F.xxhash64("a").alias("h"), F.col("a").alias("id"))
+        up = stored(ends.groupBy("a").agg(first.alias("f"))
+                        .select(F.col("a").alias("id"), F.least("f", own)["id"].alias("up")), "map")
+        maps.append(up)
+        links = stored(links.join(up.select(F.col("id").alias("a"), F.col("up").alias("x")), "a")
+                            .join(up.select(F.col("id").alias("b"), F.col("up").alias("y")), "b")
+                            .where("x != y")
+                            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+                            .distinct(), "links")
+    if not maps:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    roots = maps.pop()
+    while maps:
+        top = roots.select(F.col("id").alias("up"), F.col("up").alias("root"))
+        roots = maps.pop().join(top, "up", "left").select("id", F.coalesce("root", "up").alias("up"))
+    roots = stored(roots, "roots")
+    smallest = roots.groupBy("up").agg(F.min("id").alias("component"))
+    return roots.join(smallest, "up").select("id", "component")
+
+
+def connected_components(g: Graph) -> DataFrame:
     """Weakly connected components, labelled by their smallest vertex id."""
-    e = g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    links = checkpointed(e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                          .unionByName(e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                          .distinct())
-    labels = checkpointed(g.vertices.select("id", F.col("id").alias("label")))
-    return _min_label_fixpoint(links, labels, max_rounds).withColumnRenamed("label", "component")
+    found = component_labels(g.edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return g.vertices.select("id").join(found, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
 
 
 def _forward_colors(edges: DataFrame, vertices: DataFrame, max_rounds: int) -> DataFrame:

@@ -67,4 +67,5 @@ def als_user_scores(model: ALSModel, user_rows: DataFrame) -> DataFrame:
     from .relational import rank_rows
     item = model.getItemCol()
     scored = model.transform(user_rows)
-    return rank_rows(scored, [F.col("prediction").desc(), F.col(item).asc()])
+    return (rank_rows(scored, [F.col("prediction").desc(), F.col(item).asc()])
+            .withColumn("rank", F.col("rank").cast("int")))

@@ -6,12 +6,13 @@ their filters and column pruning into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import split_words
+from ..session import stored
 
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
@@ -127,20 +128,18 @@ def head(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
 def rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number every row 1..n in a total order without gathering the rows in one task.
 
-    A range-partitioned sort puts consecutive ranges in consecutive
-    partitions; rows are numbered inside each partition, and each partition's
-    offset comes from a per-partition count (one row per partition), so the
-    work stays spread however many rows there are.
+    The rows are sorted into consecutive ranges and stored once with the number
+    of their range. Ranks inside a range and the offsets of the ranges (one row
+    each) both come from that stored table, so they always fit together.
     """
-    ordered = df.orderBy(*order_by).withColumn("__pid", F.spark_partition_id())
-    local = ordered.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order_by)))
-    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
-    offsets = counts.select("__pid", (F.sum("__cnt").over(Window.orderBy("__pid"))
-                                      - F.col("__cnt")).alias("__off"))
-    return (local.join(F.broadcast(offsets), "__pid")
-                 .withColumn(name, (F.col("__off") + F.col("__local")).cast("int"))
-                 .drop("__pid", "__local", "__off"))
+    ranges = stored(df.orderBy(*order_by).withColumn("__range", F.spark_partition_id()), "ranked")
+    counts = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = counts.select("__range", (F.sum("__n").over(Window.orderBy("__range"))
+                                       - F.col("__n")).alias("__before"))
+    inside = F.row_number().over(Window.partitionBy("__range").orderBy(*order_by))
+    return (ranges.withColumn("__inside", inside).join(before, "__range")
+                  .withColumn(name, F.col("__before") + F.col("__inside"))
+                  .drop("__range", "__inside", "__before"))
 
 
 def top_k(df: DataFrame, by: str, k: int = 10, largest: bool = True,
@@ -158,7 +157,3 @@ def sorted_values_by(df: DataFrame, keys: Sequence[str], col: str, above: float
     return (kept.groupBy(*keys)
                 .agg(F.sort_array(F.collect_list(value)).alias(name))
                 .withColumn("n", F.size(name).cast("bigint")))
-
-
-def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    return df.select(*[n for n in names if n in df.columns])

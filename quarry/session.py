@@ -3,20 +3,27 @@
 Every job that persists a table, a CSV export or a stream checkpoint writes
 below the cluster's checkpoint folder (``spark.checkpoint.dir``), which on a
 cluster is a shared file system visible to all executors. The folder is read
-from the session; it is set only where it is unset (tests, a laptop).
+from the session; a temporary one is set only where it is unset and driver and
+executors are one local process (tests, a laptop).
+
+Outputs lie in a folder per run. A run is named by a random id of the Python
+process, or by the session setting ``spark.quarry.run``: a process that is
+given the name of an earlier run goes on with its tables, models and streams.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# One id per Python process: every path this run writes lives below it, so a
-# job only ever overwrites or removes what the same run created.
+# The run's name where the session gives none: every path this run writes lives
+# below it, so a job only ever overwrites what the same run created.
 RUN_ID = uuid.uuid4().hex[:12]
+RUN_SETTING = "spark.quarry.run"
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -70,10 +77,24 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A folder for this run's written tables, below the checkpoint folder."""
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
-            "(or call ensure_checkpoint_dir) before running jobs that write")
-    return "/".join([root.rstrip("/"), "quarry", RUN_ID, *parts])
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder "
+                               "that the driver and all executors share")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="quarry-"))
+    run = spark.conf.get(RUN_SETTING, RUN_ID)
+    return "/".join([root.rstrip("/"), "quarry", run, *parts])
+
+
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Later steps then see one fixed result, however often tasks are repeated,
+    and a lost executor costs nothing that came before the write.
+    """
+    path = work_path(df.sparkSession, "steps", f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def input_tag(location: str) -> str:
@@ -81,10 +102,6 @@ def input_tag(location: str) -> str:
     return hashlib.md5(location.rstrip("/").encode("utf-8")).hexdigest()[:10]
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

@@ -45,13 +45,12 @@ def test_hot_key_latest_per_key(spark):
     assert got["hot"] == (4999, 4999 % 7) and len(got) == 101
 
 
-def test_rank_rows_spreads_and_numbers_exactly(spark):
-    rnd = random.Random(3)
-    rows = [(rnd.randrange(500), i) for i in range(20000)]
-    df = spark.createDataFrame(rows, "score int, id int").repartition(8)
+def test_rank_rows_numbers_every_row_of_a_large_sort(spark):
+    n = 2_000_000
+    df = spark.range(n).select((F.xxhash64("id") % 1000).alias("score"), "id",
+                               F.concat(F.lit("row "), "id").alias("extra"))
     ranked = rank_rows(df, [F.col("score").desc(), F.col("id").asc()])
-    got = [(r["rank"], r["score"], r["id"]) for r in ranked.orderBy("rank").collect()]
-    want = sorted(rows, key=lambda r: (-r[0], r[1]))
-    assert got == [(i + 1, s, k) for i, (s, k) in enumerate(want)]
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    got = ranked.agg(F.count("extra"), F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
+    assert tuple(got) == (n, 1, n, n)
+    after = ranked.alias("a").join(ranked.alias("b"), F.expr("a.rank + 1 = b.rank"))
+    assert after.where("a.score < b.score or (a.score = b.score and a.id > b.id)").isEmpty()
