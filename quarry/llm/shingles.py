@@ -16,7 +16,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 # Bytes hashed at once; the powers below are held for so many positions.
-SPAN = 1 << 19
+SPAN = 1 << 17
 
 
 def _powers(base: int, n: int) -> np.ndarray:
