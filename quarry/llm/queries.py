@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import work_path
 from ..sources import read_table
 from . import exact_copies as copies
-from . import mixing, near_duplicates, packing, quality, token_files
+from . import (close_vectors, mixing, near_duplicates, packing, page_text, passages, personal_data, quality,
+               token_files)
 
 
 def vocabulary() -> str:
@@ -22,6 +23,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
 
 
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least 50 words that an earlier document has too."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def main_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.page_texts(read_table(spark, data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return personal_data.personal_data(docs, personal_data.train_field(docs))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with a cosine of at least 0.95, whatever their labels."""
+    return close_vectors.close_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids, and report each one's place and digest from the files."""
     path = work_path(spark, "tokens", os.urandom(6).hex())
