@@ -8,8 +8,8 @@ correspondingly more shingles before it is compared. The length is chosen per
 document by the estimated cost of its candidates.
 
 Large groups of near copies are not paired out. Each document is first
-compared with the most typical member of every list that it is in; what that
-links is one group, and later only documents of different groups are paired.
+compared with the most typical member of every list that it is in, the one whose
+shingles are the commonest; what that links is one group, and later only documents of different groups are paired.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ def matches_needed(others: np.ndarray, shortest: int, most: int) -> int:
 
 
 def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per document: set size, set fingerprint, matches to ask for and its first shingles."""
+    """Per document: set size, set fingerprint, how common its shingles are, matches to ask for, first shingles."""
     sketch = _sketch(docs, text, words)
     usual = int(np.median(sketch))
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
@@ -86,7 +86,7 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in batches:
-            sizes, keys, asked, firsts = [], [], [], []
+            sizes, keys, usuals, asked, firsts = [], [], [], [], []
             for found in shingle_sets(batch.column(1), words):
                 n = len(found)
                 common = counts[(found % np.uint64(SKETCH)).astype(np.int64)]
@@ -96,6 +96,7 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
                                       min(DEPTH, least)) if n else 1
                 keep = max(n - least + need, n - overlap(n, n, percent) + DEPTH)
                 sizes.append(n)
+                usuals.append(float(np.log1p(common).mean()) if n else 0.0)
                 keys.append(mix(found).sum(dtype=np.uint64).tobytes()
                             + mix(found ^ np.uint64(words)).sum(dtype=np.uint64).tobytes())
                 asked.append(need)
@@ -103,14 +104,14 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
             lengths = np.cumsum([0, *map(len, firsts)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()),
-                 pa.array(asked, pa.int32()),
+                 pa.array(usuals, pa.float64()), pa.array(asked, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()),
                                           pa.array(np.concatenate([np.zeros(0, np.int64), *firsts])))],
-                ["id", "size", "key", "asked", "first"])
+                ["id", "size", "key", "common", "asked", "first"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return stored(docs.select(F.col(doc_id).alias("id"), text).mapInArrow(
-        profile, f"id {kind}, size int, key binary, asked int, first array<bigint>"), "prefixes")
+        profile, f"id {kind}, size int, key binary, common double, asked int, first array<bigint>"), "prefixes")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -150,8 +151,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # Lists of at least two different sets that have a shingle early on.
     entries = (prefixes.join(classes, ["key", "id"], "left_semi")
-                       .select("id", "size", "asked", F.posexplode("first").alias("at", "token")))
-    lists = entries.groupBy("token").agg(F.min(F.struct("at", "size", "id")).alias("typical"),
+                       .select("id", "size", "common", "asked", F.posexplode("first").alias("at", "token")))
+    lists = entries.groupBy("token").agg(F.max(F.struct("common", "id", "size", "at")).alias("typical"),
                                          F.min("id").alias("low"), F.max("id").alias("high"))
     met = stored(entries.join(lists.where("low < high").select("token", "typical"), "token"), "lists")
     members = met.select("id").distinct()
