@@ -32,15 +32,29 @@ SKIP = 6
 AGAIN = 3
 
 
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest value of every ``width`` neighbours (a power of two), by doubling."""
+    step = 1
+    while step < width:
+        values = np.minimum(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
 def seeds(words: np.ndarray) -> np.ndarray:
-    """Where the text's seeds start: the smallest run of each window."""
+    """Where the text's seeds start: the smallest run of each window.
+
+    Of a run that follows itself directly (one word again and again) only the first counts.
+    """
     runs = _fold(words, SEED) if len(words) >= SEED else words[:0]
     if len(runs) <= WINDOW:
         return np.array([runs.argmin()]) if len(runs) else np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
-    least = np.concatenate([windows[i:i + 4096].argmin(axis=1) + np.arange(i, min(i + 4096, len(windows)))
-                            for i in range(0, len(windows), 4096)])
-    return np.unique(least)
+    # A run is taken if it is the smallest of some window: the largest of the minima around it.
+    edge = np.zeros(WINDOW - 1, np.uint64)
+    minima = np.concatenate([edge, _least(runs, WINDOW), edge])
+    taken = ~_least(~minima, WINDOW) == runs
+    taken[1:] &= runs[1:] != runs[:-1]
+    return np.flatnonzero(taken)
 
 
 def chains(here: list[int], there: list[int]) -> list[list[int]]:
