@@ -179,10 +179,3 @@ def usage_by_hour(df: DataFrame, ts: str) -> DataFrame:
 def usage_by_weekday(df: DataFrame, ts: str) -> DataFrame:
     """Rows per day of week in UTC, 1 = Sunday to 7 = Saturday."""
     return count_by(df.select(F.dayofweek(_utc_wall_clock(df, ts)).alias("weekday")), "weekday")
-
-
-def describe_column(df: DataFrame, col: str) -> list[Column]:
-    """The usual one-column summary aggregates, for use inside one ``agg``."""
-    c = F.col(col)
-    return [F.count_distinct(c).alias("distinct"), F.min(c).alias("min"), F.max(c).alias("max"),
-            F.sum(c).alias("sum"), F.sum_distinct(c).alias("sum_distinct"), F.avg(c).alias("mean")]

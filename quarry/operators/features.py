@@ -153,10 +153,7 @@ def right_sized(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
     iteration; with wide hashed features, many near-empty partitions would
     multiply that traffic without adding parallel work.
     """
-    n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4,
-                       -(-n // rows_per_partition)))
-    return df.repartition(parts)
+    return df.repartition(max(1, -(-df.count() // rows_per_partition)))
 
 
 def compact_hashed_tf(col: str, out: str = "tf", num_features: int = 2 ** 18) -> list:
@@ -206,9 +203,12 @@ def remove_stop_words(df: DataFrame, col: str, out: str = "words",
 
 
 def tf_idf(df: DataFrame, col: str, out: str = "tfidf") -> DataFrame:
-    """Add exact term counts weighted by ln((N + 1) / (df + 1)), fitted on ``df`` itself."""
+    """Add exact term counts weighted by ln((N + 1) / (df + 1)), fitted on ``df`` itself.
+
+    Every distinct term has a column, and the model holds their list.
+    """
     from pyspark.ml.feature import CountVectorizer
-    counts = CountVectorizer(inputCol=col, outputCol=f"__{col}_tf").fit(df).transform(df)
+    counts = CountVectorizer(inputCol=col, outputCol=f"__{col}_tf", vocabSize=2 ** 31 - 1).fit(df).transform(df)
     return idf(f"__{col}_tf", out).fit(counts).transform(counts).drop(f"__{col}_tf")
 
 

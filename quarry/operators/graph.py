@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from ..functions.colors import DESTINATION_COLOR, SOURCE_COLOR
 from ..session import stored
 
-# Rows under which a side table may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 @dataclass
 class Graph:
@@ -31,21 +28,6 @@ class Graph:
     edges: DataFrame
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
-
-    Beyond the limit the join is left to a shuffle join (with AQE's skew
-    handling), so the broadcast never grows with the data unchecked. The side
-    is persisted for the count, so the join does not compute it a second time.
-    """
-    kept = df.persist()
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and cut its lineage."""
     return df.checkpoint(eager=True)
@@ -109,7 +91,7 @@ def subgraph(g: Graph, edge_predicate: str | Column) -> Graph:
 def triplets(g: Graph, src_key: str = "src", dst_key: str = "dst",
              vertex_key: str = "id", attrs: Sequence[str] = ()) -> DataFrame:
     """Each edge with both ends' vertex attributes; edges with an unknown end are dropped."""
-    v = broadcast_if_small(g.vertices.select(vertex_key, *attrs))
+    v = g.vertices.select(vertex_key, *attrs)
     s = v.select(*[F.col(c).alias(f"src_{c}") for c in [vertex_key, *attrs]])
     d = v.select(*[F.col(c).alias(f"dst_{c}") for c in [vertex_key, *attrs]])
     return (g.edges.join(s, g.edges[src_key] == s[f"src_{vertex_key}"], "inner")
@@ -147,10 +129,9 @@ def busy_vertices(g: Graph, above: int = 100) -> DataFrame:
 def busy_edges(g: Graph, above: int = 100, keep: Sequence[str] = ()) -> DataFrame:
     """Edges touching a busy vertex, once per distinct busy end (column ``vertex``).
 
-    An equi-join of each edge's distinct ends with the busy set; the busy set
-    is broadcast only when counted small, else AQE splits the hot partitions.
+    An equi-join of each edge's distinct ends with the busy set.
     """
-    busy = broadcast_if_small(busy_vertices(g, above).select(F.col("id").alias("vertex")))
+    busy = busy_vertices(g, above).select(F.col("id").alias("vertex"))
     ends = g.edges.select("src", "dst", *keep,
                           F.explode(F.array_distinct(F.array("src", "dst"))).alias("vertex"))
     return ends.join(busy, "vertex", "inner").select("vertex", "src", "dst", *keep)
@@ -232,71 +213,57 @@ def connected_components(g: Graph) -> DataFrame:
         "id", F.coalesce("component", "id").alias("component"))
 
 
-def _forward_colors(edges: DataFrame, vertices: DataFrame, max_rounds: int) -> DataFrame:
-    """color(v) = smallest id that reaches v, by min-label propagation along edges."""
-    labels = vertices.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        incoming = (edges.join(labels.withColumnRenamed("id", "src"), "src")
-                         .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("m")))
-        new = checkpointed(labels.join(incoming, "id", "left").select(
-            "id", F.least("label", F.coalesce("m", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
-                     .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"colouring did not converge within {max_rounds} rounds")
+def _spread(marks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Carry the smallest ``mark`` of each vertex along ``edges(src, dst)`` as far as it goes."""
+    while True:
+        coming = edges.join(marks.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "mark")
+        new = stored(marks.unionByName(coming).groupBy("id").agg(F.min("mark").alias("mark")), "marks")
+        if new.exceptAll(marks).isEmpty():
+            return new
+        marks = new
 
 
-def strong_components(g: Graph, max_rounds: int = 100_000) -> DataFrame:
+def strong_components(g: Graph) -> DataFrame:
     """Strongly connected components, each labelled by its smallest vertex id.
 
-    Forward-backward colouring: colour every vertex with the smallest id that
-    reaches it; each colour's root (the vertex whose colour is itself) then
-    marks, backwards within its colour, the vertices that reach it. Those are
-    its component. Assigned vertices leave the graph and the rest repeat.
-    Vertices with no in- or no out-edge are components of their own and are
-    trimmed first in every pass. Runs to the full decomposition.
+    Vertices without an in- or out-edge are components of their own; they are
+    trimmed until none is left. Then every vertex is coloured with the first one,
+    in hashed order, that reaches it. Those that reach their colour's vertex
+    within the colour are its component; they leave the graph, and only edges
+    inside a colour are carried into the next pass.
     """
-    edges = checkpointed(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    remaining = checkpointed(g.vertices.select("id"))
-    done: DataFrame | None = None
-    for _ in range(max_rounds):
-        if remaining.limit(1).count() == 0:
+    edges = stored(g.edges.where("src != dst").select("src", "dst").distinct(), "edges")
+    parts = []
+    while True:
+        size, before = edges.count(), -1
+        while size != before:
+            both = edges.select(F.col("src").alias("id")).intersect(edges.select(F.col("dst").alias("id")))
+            edges = stored(edges.join(both.withColumnRenamed("id", "src"), "src", "left_semi")
+                                .join(both.withColumnRenamed("id", "dst"), "dst", "left_semi")
+                                .select("src", "dst"), "edges")
+            size, before = edges.count(), size
+        if not size:
             break
-        # Trim vertices lacking an in- or out-edge inside the remaining graph.
-        has_out = edges.select(F.col("src").alias("id")).distinct()
-        has_in = edges.select(F.col("dst").alias("id")).distinct()
-        core = remaining.join(has_out, "id", "left_semi").join(has_in, "id", "left_semi")
-        trimmed = remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("component"))
-        colors = _forward_colors(edges, checkpointed(core), max_rounds)
-        # Backward marking from each root within its colour.
-        colored_edges = checkpointed(
-            edges.join(colors.select(F.col("id").alias("src"), F.col("label").alias("cs")), "src")
-                 .join(colors.select(F.col("id").alias("dst"), F.col("label").alias("cd")), "dst")
-                 .where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("color")))
-        marked = checkpointed(colors.where(F.col("id") == F.col("label")).select("id", "label"))
-        size = marked.count()
-        for _ in range(max_rounds):
-            reach = (colored_edges.join(marked.select(F.col("id").alias("dst"), "label"), "dst")
-                                  .where(F.col("color") == F.col("label"))
-                                  .select(F.col("src").alias("id"), "label"))
-            marked = checkpointed(marked.unionByName(reach).distinct())
-            grown = marked.count()
-            if grown == size:
-                break
-            size = grown
-        assigned = trimmed.unionByName(marked.select("id", F.col("label").alias("component")))
-        assigned = checkpointed(assigned)
-        done = assigned if done is None else checkpointed(done.unionByName(assigned))
-        remaining = checkpointed(remaining.join(assigned, "id", "left_anti"))
-        keep = remaining.select(F.col("id").alias("src"))
-        edges = checkpointed(edges.join(keep, "src", "left_semi")
-                                  .join(keep.withColumnRenamed("src", "dst"), "dst", "left_semi")
-                                  .select("src", "dst"))
-    else:
-        raise RuntimeError(f"strong components did not finish within {max_rounds} passes")
-    return done if done is not None else g.vertices.select("id", F.col("id").alias("component"))
+        own = F.struct(F.xxhash64("id").alias("h"), F.col("id").alias("root"))
+        colors = _spread(edges.select(F.col("src").alias("id")).distinct().withColumn("mark", own), edges)
+        inside = stored(edges.join(colors.withColumnsRenamed({"id": "src", "mark": "a"}), "src")
+                             .join(colors.withColumnsRenamed({"id": "dst", "mark": "b"}), "dst")
+                             .where("a = b").select("src", "dst"), "edges")
+        found = _spread(colors.where("mark.root = id"), inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        parts.append(found.select("id", F.col("mark.root").alias("root")))
+        gone = found.select("id")
+        edges = stored(inside.join(gone.withColumnRenamed("id", "src"), "src", "left_anti")
+                             .join(gone.withColumnRenamed("id", "dst"), "dst", "left_anti")
+                             .select("src", "dst"), "edges")
+    if not parts:
+        return g.vertices.select("id", F.col("id").alias("component"))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    found = stored(found, "found")
+    named = found.join(found.groupBy("root").agg(F.min("id").alias("component")), "root").select("id", "component")
+    return g.vertices.select("id").join(named, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
 
 
 def label_propagation(g: Graph, max_iter: int = 5, checkpoint_interval: int = 5) -> DataFrame:

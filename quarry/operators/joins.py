@@ -99,12 +99,3 @@ def reciprocal_join(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
             .otherwise(F.array(row("lo", "hi", "n_fwd", "n_bwd"), row("hi", "lo", "n_bwd", "n_fwd")))
     return (both.select(F.explode(rows).alias("r")).select("r.*")
                 .withColumn("pairs", F.col("n_ab") * F.col("n_ba")))
-
-
-def semi_filter(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (no duplication)."""
-    return df.join(keys.select(*_keys(on)).distinct(), _keys(on), "left_semi")
-
-
-def rename_prefixed(df: DataFrame, prefix: str, cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).alias(f"{prefix}{c}") for c in cols]

@@ -81,6 +81,15 @@ def best_k(choices: Sequence[KChoice]) -> KChoice:
     return sorted(choices, key=lambda c: (-(c.silhouette if c.silhouette is not None else -2), c.k))[0]
 
 
+def _fit_cached(estimator, train: DataFrame):
+    """Fit on a table that is cached for the fit alone."""
+    cached = train.cache()
+    try:
+        return estimator.fit(cached)
+    finally:
+        cached.unpersist()
+
+
 def text_classifier(train: DataFrame, text: str, label: str = "label",
                     num_features: int = 2 ** 18):
     """Tokens, stop words removed, hashed counts, then default logistic regression."""
@@ -88,7 +97,7 @@ def text_classifier(train: DataFrame, text: str, label: str = "label",
     from .features import right_sized, text_features
     stages = [*text_features(text, "features", False, num_features),
               LogisticRegression(labelCol=label)]
-    return Pipeline(stages=stages).fit(right_sized(train).cache())
+    return _fit_cached(Pipeline(stages=stages), right_sized(train))
 
 
 def tfidf_classifier(train: DataFrame, text: str, label: str = "label", max_iter: int = 200,
@@ -99,7 +108,7 @@ def tfidf_classifier(train: DataFrame, text: str, label: str = "label", max_iter
     stages = [*text_features(text, "features", True, num_features),
               LogisticRegression(labelCol=label, maxIter=max_iter, regParam=reg,
                                  elasticNetParam=0.0)]
-    return Pipeline(stages=stages).fit(right_sized(train).cache())
+    return _fit_cached(Pipeline(stages=stages), right_sized(train))
 
 
 def tune_classifier(train: DataFrame, estimator, grid: list[dict], evaluator,

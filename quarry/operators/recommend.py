@@ -15,13 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-@dataclass
-class AlsResult:
-    model: ALSModel
-    train: DataFrame
-    test: DataFrame
-
-
 def als_fit(ratings: DataFrame, user: str = "user_id", item: str = "book_id",
             rating: str = "rating", rank: int = 10, reg: float = 0.1, max_iter: int = 10,
             seed: int = 42, checkpoint_interval: int = 5) -> ALSModel:

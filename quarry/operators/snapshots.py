@@ -2,9 +2,9 @@
 
 Each merge writes a complete new version and then a one-row commit record
 (version, high-water mark of the ordering column). Readers and restarts only
-trust committed versions, so a job stopped half-way re-runs its last batch
-without duplicating or losing rows, and rows at or below the committed mark
-are never applied twice.
+trust committed versions, so a job stopped half-way re-runs its last batch.
+As the greatest row of a key wins whenever it comes, a batch that is applied
+again changes nothing, and rows that come late are not lost.
 """
 
 from __future__ import annotations
@@ -61,28 +61,25 @@ class SnapshotTable:
         return self._version(self.last_commit()[0])
 
     def merge(self, batch: DataFrame) -> int:
-        """Apply one batch; rows at or below the committed mark are skipped."""
+        """Apply one batch; returns the new version."""
         version, mark = self.last_commit()
         micros = F.unix_micros(F.col(self.watermark))
-        fresh = batch if mark is None else batch.where(micros > mark)
         state = self._version(version)
         if state is None:
-            merged = latest_per_key(fresh, self.key, self.order)
+            merged = latest_per_key(batch, self.key, self.order)
         else:
             # Only keys present in the batch are re-decided: the batch's key set
-            # (size-checked before any broadcast) splits the current table into
-            # untouched rows, copied as they are, and touched rows, merged with
-            # the batch. The whole table is never shuffled for a small batch.
-            from .graph import broadcast_if_small
-            keys = broadcast_if_small(fresh.select(*self.key).distinct())
+            # splits the current table into untouched rows, copied as they are,
+            # and touched rows, merged with the batch.
+            keys = batch.select(*self.key).distinct()
             untouched = state.join(keys, self.key, "left_anti")
             touched = state.join(keys, self.key, "left_semi")
             merged = untouched.unionByName(
-                latest_per_key(touched.unionByName(fresh), self.key, self.order))
+                latest_per_key(touched.unionByName(batch), self.key, self.order))
         new_version = version + 1
         out = f"{self.path}/v={new_version:06d}"
         merged.write.mode("overwrite").parquet(out)
-        batch_mark = fresh.agg(F.max(micros).alias("m")).first()["m"]
+        batch_mark = batch.agg(F.max(micros).alias("m")).first()["m"]
         new_mark = max(m for m in (mark, batch_mark) if m is not None) \
             if (mark is not None or batch_mark is not None) else None
         (self.spark.createDataFrame([(new_version, new_mark)], _COMMIT_SCHEMA).coalesce(1)

@@ -190,10 +190,10 @@ def adf(y: np.ndarray) -> dict:
     skipped = {"lags": None, "statistic": None, "pvalue": None, "status": "skipped"}
     if n < 4 or np.ptp(y) == 0:
         return skipped
-    maxlag = min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2)
-    if maxlag < 0:
-        return skipped
+    maxlag = int(math.ceil(12.0 * (n / 100.0) ** 0.25))
     nobs = len(y) - 1 - maxlag
+    if nobs < 1:
+        return skipped
     best = None
     for p in range(maxlag + 1):
         dy, x = _adf_design(y, p, nobs)

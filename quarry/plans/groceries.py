@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import parse_day
 from ..operators import aggregates as agg
 from ..operators import baskets as bk
-from ..session import job_path
+from ..session import exists, job_path
 from ..sources import read_table
 
 MIN_SUPPORT = 0.1
@@ -36,15 +36,11 @@ def member_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_model(spark: SparkSession, data_dir: str, refit: bool = False) -> FPGrowthModel:
     """FP-Growth over member baskets, fitted once per input and kept on storage."""
     path = job_path(spark, data_dir, "basket_fpgrowth")
-    try:
-        if refit:
-            raise FileNotFoundError(path)
-        return FPGrowthModel.load(path)
-    except Exception:
+    if refit or not exists(spark, path):
         model = bk.fit_fpgrowth(member_baskets(spark, data_dir), min_support=MIN_SUPPORT,
                                 min_confidence=MIN_CONFIDENCE)
         model.write().overwrite().save(path)
-        return FPGrowthModel.load(path)
+    return FPGrowthModel.load(path)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, refit: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import clean_label, count_unreadable, parse_count, parse_time
 from ..operators import aggregates as agg
@@ -239,7 +240,7 @@ def bin_posts_2018(spark: SparkSession, data_dir: str, year: int = 2018) -> Data
     binned = bin_records(raw, clean_label("status_type"),
                          where=F.year(parse_time("status_published")) == year)
     path = write_partitioned(binned, job_path(spark, data_dir, f"posts_bins_{year}"), "bin")
-    return spark.read.parquet(path).select(*raw.columns, "bin")
+    return spark.read.schema(T.StructType([*raw.schema, T.StructField("bin", T.StringType())])).parquet(path)
 
 
 def active_months_2018(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:

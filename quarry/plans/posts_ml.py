@@ -16,7 +16,7 @@ from ..functions import clean_label
 from ..operators import features as fe
 from ..operators import metrics
 from ..operators import models
-from ..session import job_path
+from ..session import exists, job_path
 from .posts import posts_good, raw_posts
 
 SPLIT_SEED = 42
@@ -103,9 +103,7 @@ def _cluster_choice(spark: SparkSession, data_dir: str):
     """
     from pyspark.ml.clustering import KMeansModel
     base = job_path(spark, data_dir, "reaction_kmeans")
-    try:
-        return spark.read.parquet(f"{base}/choices"), KMeansModel.load(f"{base}/model")
-    except Exception:
+    if not exists(spark, f"{base}/choices"):
         choices = models.choose_k(_cluster_input(spark, data_dir),
                                   ["sads_scaled", "reactions_scaled"], seed=MODEL_SEED)
         best = models.best_k(choices)
@@ -113,7 +111,7 @@ def _cluster_choice(spark: SparkSession, data_dir: str):
         table = spark.createDataFrame([(c.k, float(c.silhouette), c.k == best.k) for c in choices],
                                       "k int, silhouette double, chosen boolean")
         table.coalesce(1).write.mode("overwrite").parquet(f"{base}/choices")
-        return spark.read.parquet(f"{base}/choices"), KMeansModel.load(f"{base}/model")
+    return spark.read.parquet(f"{base}/choices"), KMeansModel.load(f"{base}/model")
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ..operators import aggregates as agg
 from ..operators import features as fe
 from ..operators import recommend
 from ..operators.relational import head
-from ..session import job_path
+from ..session import exists, job_path
 from ..sources import read_table
 
 ALS_SEED = 42
@@ -99,15 +99,10 @@ def als_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def als_model(spark: SparkSession, data_dir: str, refit: bool = False) -> ALSModel:
     """The fitted factorisation for this input, fitted once and kept on storage."""
     path = job_path(spark, data_dir, "book_als_model")
-    try:
-        if refit:
-            raise FileNotFoundError(path)
-        return ALSModel.load(path)
-    except Exception:
+    if refit or not exists(spark, path):
         train, _ = als_split(spark, data_dir)
-        model = recommend.als_fit(train, seed=ALS_SEED)
-        model.write().overwrite().save(path)
-        return ALSModel.load(path)
+        recommend.als_fit(train, seed=ALS_SEED).write().overwrite().save(path)
+    return ALSModel.load(path)
 
 
 def book_als_rmse(spark: SparkSession, data_dir: str, refit: bool = False) -> DataFrame:

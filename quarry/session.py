@@ -97,6 +97,12 @@ def stored(df: DataFrame, label: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(there)
+
+
 def input_tag(location: str) -> str:
     """A short stable tag for an input folder, to keep tables of different inputs apart."""
     return hashlib.md5(location.rstrip("/").encode("utf-8")).hexdigest()[:10]

@@ -209,3 +209,12 @@ def test_airport_components_match_union_find(spark, sf0001):
     assert got == brute_wcc(edges)
     got = {r["id"]: r["component"] for r in routes.airport_strong_components(spark, sf0001).collect()}
     assert got == brute_scc(edges)
+
+
+def test_strong_components_of_a_chain_with_loops(spark):
+    # Two-vertex loops joined in a row, and a tail that belongs to none.
+    edges = [(2 * i, 2 * i + 1) for i in range(6)] + [(2 * i + 1, 2 * i) for i in range(6)]
+    edges += [(2 * i + 1, 2 * i + 2) for i in range(20)]
+    df = spark.createDataFrame(edges, "src int, dst int")
+    got = {r["id"]: r["component"] for r in gr.strong_components(gr.build_graph(df, "src", "dst")).collect()}
+    assert got == {v: (v // 2 * 2 if v < 12 else v) for v in {v for e in edges for v in e}}

@@ -1,5 +1,8 @@
+import datetime
+
 import pytest
 
+from quarry.operators.snapshots import SnapshotTable
 from quarry.plans import posts, posts_sql
 from tests.oracle import assert_same
 
@@ -45,3 +48,18 @@ def test_quarantine_holds_every_bad_row_with_a_reason(spark, sf001):
     raw = posts.raw_posts(spark, sf001)
     flagged = raw.withColumn("reason", posts.bad_row_reason(raw)).where("reason IS NOT NULL").count()
     assert bad.count() == flagged and good > 0
+
+
+def test_bins_of_a_year_without_posts_are_empty(spark, sf0001):
+    assert posts.bin_posts_2018(spark, sf0001, year=2031).count() == 0
+
+
+def test_late_rows_and_repeated_batches_in_a_snapshot(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(r, "k string, t timestamp, v int")
+    at = lambda hour: datetime.datetime(2020, 1, 1, hour)
+    table = lambda: SnapshotTable(spark, scratch + "/t", ["k"], ["t", "v"], "t")
+    table().merge(rows(("a", at(5), 1), ("b", at(5), 1)))
+    late = rows(("c", at(5), 1), ("a", at(5), 2), ("b", at(1), 9))
+    for _ in range(2):  # a restarted process goes on with the same folder, and may repeat a batch
+        table().merge(late)
+        assert {(r["k"], r["v"]) for r in table().current().collect()} == {("a", 2), ("b", 1), ("c", 1)}
