@@ -44,7 +44,9 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def seeds(words: np.ndarray) -> np.ndarray:
     """Where the text's seeds start: the smallest run of each window.
 
-    Of a run that follows itself directly (one word again and again) only the first counts.
+    Where a text goes round in circles of at most ``WINDOW`` words, only the first
+    round has seeds; the alignment finds the others. A passage that comes twice with
+    more between has seeds at both places.
     """
     runs = _fold(words, SEED) if len(words) >= SEED else words[:0]
     if len(runs) <= WINDOW:
@@ -52,9 +54,11 @@ def seeds(words: np.ndarray) -> np.ndarray:
     # A run is taken if it is the smallest of some window: the largest of the minima around it.
     edge = np.zeros(WINDOW - 1, np.uint64)
     minima = np.concatenate([edge, _least(runs, WINDOW), edge])
-    taken = ~_least(~minima, WINDOW) == runs
-    taken[1:] &= runs[1:] != runs[:-1]
-    return np.flatnonzero(taken)
+    places = np.flatnonzero(~_least(~minima, WINDOW) == runs)
+    order = np.lexsort((places, runs[places]))
+    at, same = places[order], runs[places[order]]
+    again = (same[1:] == same[:-1]) & (at[1:] - at[:-1] <= WINDOW)
+    return np.sort(np.concatenate([at[:1], at[1:][~again]]))
 
 
 def chains(here: list[int], there: list[int]) -> list[list[int]]:

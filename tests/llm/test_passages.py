@@ -25,6 +25,14 @@ def test_chains_ascend_and_cover():
         assert abs(max(map(value, found)) - max(best)) < 1e-9
 
 
+def test_circles_have_seeds_once():
+    rnd = np.random.default_rng(1)
+    text = rnd.integers(1, 2**63, 200).astype(np.uint64)
+    twice = ps.seeds(np.concatenate([text, text]))
+    assert len(twice) > 1.8 * len(ps.seeds(text)) > 10
+    assert len(ps.seeds(np.tile(text[:2], 50_000))) <= 2
+
+
 def test_planted_passages(spark):
     rnd = random.Random(7)
     fresh = lambda n: [f"w{rnd.randrange(10**9)}é" for _ in range(n)]
