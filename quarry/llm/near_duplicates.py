@@ -149,9 +149,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     prefixes = _prefixes(docs, doc_id, text, words, percent)
     classes = stored(prefixes.where("size > 0").groupBy("key").agg(F.min("id").alias("id")), "classes")
 
-    # Lists of at least two different sets that have a shingle early on.
-    entries = (prefixes.join(classes, ["key", "id"], "left_semi")
-                       .select("id", "size", "common", "asked", F.posexplode("first").alias("at", "token")))
+    # Lists of at least two different sets that have a shingle so early that it can be the first they share.
+    distinct = prefixes.join(classes, ["key", "id"], "left_semi")
+    entries = (distinct.select("id", "size", "common", F.posexplode("first").alias("at", "token"))
+                       .where(f"size - at >= ceil({percent} * (size + ceil({percent} * size / 100)) / {100 + percent})"))
     lists = entries.groupBy("token").agg(F.max(F.struct("common", "id", "size", "at")).alias("typical"),
                                          F.min("id").alias("low"), F.max("id").alias("high"))
     met = stored(entries.join(lists.where("low < high").select("token", "typical"), "token"), "lists")
@@ -159,11 +160,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     texts = stored(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
                        .join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
 
-    # Both sizes and both places must leave room for the overlap that a link needs.
+    # From the first shared shingle on, both sets must have room for the overlap that a link needs.
     needed = f"ceil({percent} * (a.size + b.size) / {100 + percent})"
-    room = "a.size - a.at + {m} - 1 >= {o} and b.size - b.at + {m} - 1 >= {o}"
+    room = f"a.size - a.at >= {needed} and b.size - b.at >= {needed}"
     first = (met.select(F.struct("id", "size", "at").alias("a"), F.col("typical").alias("b"))
-                .where("a.id != b.id").where(room.format(m=1, o=needed))
+                .where("a.id != b.id").where(room)
                 .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
     first = stored(first, "typical-pairs")
     links = stored(_similar(first, texts, words, percent), "typical-links")
@@ -174,14 +175,18 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     mixed = (now.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                 .where("low < high").select("token"))
     now = stored(now.join(mixed, "token", "left_semi").drop("typical"), "apart")
-    a, b = now.alias("a"), now.alias("b")
-    rest = (a.join(b, F.expr("a.token = b.token and a.component != b.component"
-                             " and (a.size > b.size or a.size = b.size and a.id > b.id) and "
-                             + room.format(m="a.asked", o=needed)))
-             .groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y"), "a.asked")
-             .agg(F.count(F.lit(1)).alias("shared")).where("shared >= asked")
-             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-             .join(first, ["a", "b"], "left_anti"))
+    longer = "(a.size > b.size or a.size = b.size and a.id > b.id)"
+    pairs = stored(now.alias("a").join(now.alias("b"), F.expr(
+        f"a.token = b.token and a.component != b.component and {longer} and {room}"))
+        .select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), "early-pairs")
+    heads = stored(distinct.join(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "id", "left_semi")
+                           .select("id", "size", "asked", "first").dropDuplicates(["id"]), "heads")
+    shared = (f"size(array_intersect(slice(a.first, 1, int(a.size - {needed} + a.asked)),"
+              f" slice(b.first, 1, int(b.size - {needed} + a.asked))))")
+    rest = (pairs.join(heads.alias("a"), F.expr("x = a.id")).join(heads.alias("b"), F.expr("y = b.id"))
+                 .where(f"{shared} >= a.asked")
+                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+                 .join(first, ["a", "b"], "left_anti"))
     more = stored(_similar(stored(rest, "other-pairs"), texts, words, percent), "other-links")
     if not more.isEmpty():
         groups = component_labels(links.unionByName(more))
