@@ -142,6 +142,22 @@ def rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank") ->
                   .drop("__range", "__inside", "__before"))
 
 
+def number_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
+              name: str = "position") -> DataFrame:
+    """Number the rows of each key 1..n in order, however many rows one key has.
+
+    The whole table is ranked by key and order, and each key's first rank is
+    taken off. NULL is a key of its own; rows equal in ``order_by`` follow one
+    another as stored.
+    """
+    order = [*[F.col(k).asc_nulls_first() for k in keys], *order_by, F.col("__row").asc()]
+    ranked = rank_rows(df.withColumn("__row", F.monotonically_increasing_id()), order, "__rank")
+    firsts = ranked.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.min("__rank").alias("__first"))
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return ranked.join(firsts, same).select(
+        *df.columns, (F.col("__rank") - F.col("__first") + 1).alias(name))
+
+
 def top_k(df: DataFrame, by: str, k: int = 10, largest: bool = True,
           tiebreak: Sequence[str] = ()) -> DataFrame:
     """Largest (or smallest) ``k`` rows of ``by``, NULLs skipped, ranked."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import parse_day
 from ..operators import aggregates as agg
 from ..operators import baskets as bk
+from ..operators.relational import number_by
 from ..session import exists, job_path
 from ..sources import read_table
 
@@ -21,11 +22,21 @@ def groceries_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "groceries")
 
 
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return groceries_table(spark, data_dir).select(
+        "member_number", parse_day("visit_date").alias("visit"), "item_description")
+
+
 def member_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase line per member, ordered by visit date then item, repeats kept."""
-    rows = groceries_table(spark, data_dir).select(
-        "member_number", parse_day("visit_date").alias("visit"), "item_description")
-    return agg.collect_by(rows, "member_number", "item_description", order_by=["visit"])
+    return agg.collect_by(_purchases(spark, data_dir), "member_number", "item_description", order_by=["visit"])
+
+
+def member_item_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members' item lists with one row per item, for members of any size."""
+    rows = _purchases(spark, data_dir).where(F.col("item_description").isNotNull())
+    return number_by(rows, ["member_number"], [F.col("visit").asc(), F.col("item_description").asc()]) \
+        .select("member_number", "position", "item_description")
 
 
 def member_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

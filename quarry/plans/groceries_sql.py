@@ -7,6 +7,14 @@ SELECT member_number,
 FROM groceries WHERE item_description IS NOT NULL GROUP BY 1
 """
 
+MEMBER_ITEM_POSITIONS_SQL = """
+SELECT member_number,
+       row_number() OVER (PARTITION BY member_number
+                          ORDER BY strptime(visit_date, '%d-%m-%Y') NULLS FIRST, item_description) AS position,
+       item_description
+FROM groceries WHERE item_description IS NOT NULL
+"""
+
 _BASKETS_CTE = """
 WITH pieces AS (
   SELECT member_number, lower(trim(unnest(string_split(item_description, '/')))) AS item

@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from ..functions import clean_label, count_unreadable, parse_count, parse_time
 from ..operators import aggregates as agg
 from ..operators import joins
-from ..operators.relational import bin_records, distinct_periods, sorted_values_by
+from ..operators.relational import bin_records, distinct_periods, number_by, sorted_values_by
 from ..session import job_path
-from ..sources import COUNT_COLUMNS, read_csv_back, read_table, write_csv, write_lines
+from ..sources import COUNT_COLUMNS, parse_delimited, read_csv_back, read_table, write_csv, write_lines
 from ..sources.files import write_partitioned
 
 CLEAN_COLUMNS = ["status_id", "feed", "status_type", "published", *COUNT_COLUMNS, "loaded_at"]
@@ -210,6 +210,19 @@ def top_post_types_per_year(spark: SparkSession, data_dir: str, n: int = 2) -> D
     return agg.top_n_by(posts, "year", "status_type", n)
 
 
+def top_types_in_lines(lines: DataFrame, n: int = 2, sep: str = "\t") -> DataFrame:
+    """The ``n`` commonest post types per year, from exports kept as text lines.
+
+    A line holds status id, feed, type and publication date. Exports may have been
+    joined end to end: header lines are skipped wherever they stand.
+    """
+    rows = parse_delimited(lines, ["status_id", "feed", "status_type", "status_published"], sep,
+                           header_token="status_published")
+    posts = rows.select(F.year(parse_time("status_published")).alias("year"),
+                        clean_label("status_type").alias("status_type"))
+    return agg.top_n_by(posts, "year", "status_type", n)
+
+
 def commonest_post_type_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single commonest known post type per year, with capitalised labels."""
     from ..functions import recode
@@ -250,22 +263,45 @@ def active_months_2018(spark: SparkSession, data_dir: str, year: int = 2018) ->
         F.col("month").cast("int"))
 
 
+def _yearly_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts_cleaned(spark, data_dir).where(F.col("published").isNotNull()) \
+        .select(_year(), "num_reactions")
+
+
 def reactions_above_threshold_by_year(spark: SparkSession, data_dir: str,
                                       threshold: int = 3000) -> DataFrame:
     """Per year, the ascending list of reaction counts above ``threshold``."""
-    posts = posts_cleaned(spark, data_dir).where(F.col("published").isNotNull()) \
-        .select(_year(), "num_reactions")
-    return sorted_values_by(posts, ["year"], "num_reactions", above=threshold, name="reactions")
+    return sorted_values_by(_yearly_reactions(spark, data_dir), ["year"], "num_reactions",
+                            above=threshold, name="reactions")
+
+
+def ranked_reactions_by_year(spark: SparkSession, data_dir: str, threshold: int = 3000) -> DataFrame:
+    """Per year, the reaction counts above ``threshold`` in ascending order, one row each.
+
+    The long form of :func:`reactions_above_threshold_by_year`, for years of any size.
+    """
+    rows = _yearly_reactions(spark, data_dir).where(F.col("num_reactions") > threshold)
+    return number_by(rows, ["year"], [F.col("num_reactions").asc()]) \
+        .select("year", "position", "num_reactions")
+
+
+def _reaction_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    posting = F.trim("num_reactions")
+    return raw_posts(spark, data_dir).select(clean_label("status_type").alias("status_type"),
+                                             F.when(posting != "", posting).alias("posting")) \
+        .where(F.col("status_type").isNotNull())
 
 
 def reactions_index_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverted list: post type -> sorted raw reaction texts of its rows."""
-    raw = raw_posts(spark, data_dir)
-    posting = F.trim("num_reactions")
-    rows = raw.select(clean_label("status_type").alias("status_type"),
-                      F.when(posting != "", posting).alias("posting")) \
-              .where(F.col("status_type").isNotNull())
-    return agg.inverted_index(rows, "status_type", "posting")
+    return agg.inverted_index(_reaction_postings(spark, data_dir), "status_type", "posting")
+
+
+def reaction_postings_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inverted list with one row per posting, for types of any size."""
+    rows = _reaction_postings(spark, data_dir).where(F.col("posting").isNotNull())
+    return number_by(rows, ["status_type"], [F.col("posting").asc()]) \
+        .select("status_type", "position", "posting")
 
 
 def popular_posts(spark: SparkSession, data_dir: str, threshold: int = 3000) -> DataFrame:

@@ -135,6 +135,18 @@ FROM (SELECT nullif(lower(trim(status_type)), '') AS status_type, num_reactions
 WHERE status_type IS NOT NULL GROUP BY 1
 """
 
+RANKED_REACTIONS_BY_YEAR_SQL = CLEANED_POSTS_CTE + """
+SELECT CAST(year(published) AS INT) AS year,
+       row_number() OVER (PARTITION BY year(published) ORDER BY num_reactions) AS position, num_reactions
+FROM cleaned WHERE published IS NOT NULL AND num_reactions > 3000
+"""
+
+REACTION_POSTINGS_BY_TYPE_SQL = """
+SELECT status_type, row_number() OVER (PARTITION BY status_type ORDER BY posting) AS position, posting
+FROM (SELECT nullif(lower(trim(status_type)), '') AS status_type, nullif(trim(num_reactions), '') AS posting FROM posts)
+WHERE status_type IS NOT NULL AND posting IS NOT NULL
+"""
+
 POPULAR_POSTS_SQL = """
 SELECT status_id, feed, status_type, status_published,
        try_cast(replace(trim(num_reactions), ',', '') AS BIGINT) AS num_reactions

@@ -51,25 +51,25 @@ def weekday_trip_usage(spark: SparkSession, data_dir: str) -> DataFrame:
               .select(F.col("weekday").cast("int"), "n")
 
 
-def _distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def _extreme_trips(spark: SparkSession, data_dir: str, k: int, largest: bool) -> DataFrame:
     cols = ["trip_id", "from_station_name", "to_station_name", "distance"]
+    trips = trips_table(spark, data_dir).select(*cols).where(F.col("distance").isNotNull())
+    # The k trips are at the k most extreme distances, so only trips at these are shuffled.
+    order = F.col("distance").desc() if largest else F.col("distance").asc()
+    ends = trips.select("distance").distinct().orderBy(order).limit(k)
     # Rows sharing a trip_id are copies, so one row per trip_id is the trip itself.
-    return trips_table(spark, data_dir).select(*cols).where(F.col("distance").isNotNull()) \
-        .dropDuplicates(["trip_id"])
+    rows = trips.join(ends, "distance", "left_semi").dropDuplicates(["trip_id"])
+    return top_k(rows, "distance", k, largest=largest, tiebreak=["trip_id"]).select("rank", *cols)
 
 
 def longest_trips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` trips with the greatest distance, ties by trip id, ranked."""
-    return top_k(_distinct_trips(spark, data_dir), "distance", k, largest=True,
-                 tiebreak=["trip_id"]).select("rank", "trip_id", "from_station_name",
-                                              "to_station_name", "distance")
+    return _extreme_trips(spark, data_dir, k, largest=True)
 
 
 def shortest_trips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` trips with the smallest distance, ties by trip id, ranked."""
-    return top_k(_distinct_trips(spark, data_dir), "distance", k, largest=False,
-                 tiebreak=["trip_id"]).select("rank", "trip_id", "from_station_name",
-                                              "to_station_name", "distance")
+    return _extreme_trips(spark, data_dir, k, largest=False)
 
 
 def station_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,20 @@ def test_top_books_laws(spark, sf001):
         assert len({r["book_id"] for r in rows}) == len(rows)
 
 
+def test_top_users_laws(spark, sf001):
+    train, _ = ratings.als_split(spark, sf001)
+    n_users = train.select("user_id").distinct().count()
+    by_book = {}
+    for r in ratings.top_users_per_book(spark, sf001).collect():
+        by_book.setdefault(r["book_id"], []).append(r)
+    assert set(by_book) == {r["book_id"] for r in train.select("book_id").distinct().collect()}
+    for rows in by_book.values():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, min(5, n_users) + 1))
+        assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
+        assert len({r["user_id"] for r in rows}) == len(rows)
+
+
 def test_user_rated_books_scored_laws(spark, sf001):
     rows = sorted(ratings.user_rated_books_scored(spark, sf001).collect(), key=lambda r: r["rank"])
     assert rows, "the most active user has rated books"

@@ -12,7 +12,7 @@ ORACLE_JOBS = [
     "clean_post_export", "post_snapshot_merge", "top_post_types_per_year",
     "commonest_post_type_per_year", "post_type_counts", "mean_reactions_by_type",
     "bin_posts_2018", "active_months_2018", "reactions_above_threshold_by_year",
-    "reactions_index_by_type", "popular_posts",
+    "reactions_index_by_type", "popular_posts", "ranked_reactions_by_year", "reaction_postings_by_type",
 ]
 
 
@@ -24,7 +24,8 @@ def test_post_job_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["clean_post_export", "top_post_types_per_year",
                                   "feed_full_join", "post_counts_summary",
-                                  "reactions_index_by_type", "post_snapshot_merge"])
+                                  "reactions_index_by_type", "reaction_postings_by_type",
+                                  "post_snapshot_merge"])
 def test_post_job_on_odd_rows(spark, odd_dir, name):
     df = getattr(posts, name)(spark, odd_dir)
     assert_same(df, getattr(posts_sql, f"{name.upper()}_SQL"), odd_dir)
@@ -50,6 +51,14 @@ def test_quarantine_holds_every_bad_row_with_a_reason(spark, sf001):
     assert bad.count() == flagged and good > 0
 
 
+def test_types_in_lines_skip_repeated_headers(spark):
+    head = "status_id\tfeed\tstatus_type\tstatus_published"
+    lines = [head, "1\tFB2\t Photo \t1/2/2018 3:04", "2\tFB2\tphoto\t12/31/2018 23:59", head,
+             "3\tFB3\tvideo\t1/1/2018 0:00", "4\tFB3\t\t1/1/2018 0:00", "5\tFB3\tlink", ""]
+    got = posts.top_types_in_lines(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert sorted(map(tuple, got)) == [(2018, 1, "photo", 2), (2018, 2, "video", 1)]
+
+
 def test_bins_of_a_year_without_posts_are_empty(spark, sf0001):
     assert posts.bin_posts_2018(spark, sf0001, year=2031).count() == 0
 

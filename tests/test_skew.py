@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as gr
 from quarry.operators import joins
-from quarry.operators.relational import rank_rows
+from quarry.operators.relational import number_by, rank_rows
 from quarry.operators.snapshots import latest_per_key
 
 
@@ -45,6 +45,19 @@ def test_hot_key_latest_per_key(spark):
     assert got["hot"] == (4999, 4999 % 7) and len(got) == 101
 
 
+def test_numbers_within_a_hot_key(spark):
+    rows = [(None if i % 5 == 0 else "hot" if i % 3 == 0 else f"k{i % 50}", i % 11, i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, v int, extra int").repartition(8)
+    seen = {}
+    for r in number_by(df, ["k"], [F.col("v").asc()]).collect():
+        seen.setdefault(r["k"], []).append((r["position"], r["v"], r["extra"]))
+    assert sorted(x for rows in seen.values() for _, _, x in rows) == list(range(6000))
+    for rows in seen.values():
+        rows.sort()
+        assert [p for p, _, _ in rows] == list(range(1, len(rows) + 1))
+        assert [v for _, v, _ in rows] == sorted(v for _, v, _ in rows)
+
+
 def test_rank_rows_numbers_every_row_of_a_large_sort(spark):
     n = 2_000_000
     df = spark.range(n).select((F.xxhash64("id") % 1000).alias("score"), "id",
