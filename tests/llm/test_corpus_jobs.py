@@ -68,9 +68,9 @@ def test_mixture_meets_its_targets(spark, empty):
 
 def test_encoder_equals_plain_encoding():
     plain = Tokenizer.from_file(vocabulary())
-    plain.encode_special_tokens = True
     encoder, rnd = Encoder(vocabulary()), random.Random(1)
     texts = ["".join(rnd.choices("ab.,'s \n\t é1#　日\x85\x1c", k=30)) for _ in range(5000)] + [t or "" for t in TEXTS]
+    texts += ["".join(rnd.choices(["<|endoftext|>", " ", "\n", "a", "'s", "ª", "µ"], k=12)) for _ in range(500)]
     want = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
     assert encoder.encode(texts) == want
 
