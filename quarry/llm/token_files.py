@@ -66,12 +66,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path`` with each document's start among the tokens of all documents.
 
     Columns: doc_id, start, n_tokens, ids; columns and rows that a query does not
-    need are not read. The starts come from one sum per written part.
+    need are not read. The starts come from one sum per written part, so few rows that
+    every task gets them and the ids stay where they are read.
     """
     table = spark.read.parquet(path)
     sums = table.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     before = sums.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("before"))
-    return table.join(before, "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"),
+    return table.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"),
                                              F.col("n_tokens").cast("bigint").alias("n_tokens"), "ids")
 
 
