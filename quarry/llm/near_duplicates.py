@@ -115,7 +115,7 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    """The pairs (a, b) whose whole shingle sets are similar enough; only their texts are moved."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = []
@@ -130,6 +130,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
+    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(texts.join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b")
                  .select("a", "b", "x", "y").mapInArrow(compare, f"a {kind}, b {kind}"))
@@ -156,9 +158,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     lists = entries.groupBy("token").agg(F.max(F.struct("common", "id", "size", "at")).alias("typical"),
                                          F.min("id").alias("low"), F.max("id").alias("high"))
     met = stored(entries.join(lists.where("low < high").select("token", "typical"), "token"), "lists")
-    members = met.select("id").distinct()
-    texts = stored(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-                       .join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
 
     # From the first shared shingle on, both sets must have room for the overlap that a link needs.
     needed = f"ceil({percent} * (a.size + b.size) / {100 + percent})"
