@@ -14,8 +14,8 @@ its first common direction is, so no list of pairs is ever exchanged.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil, erfc, exp, pi, sqrt
+from dataclasses import dataclass, replace
+from math import ceil, cos, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,10 @@ CROWD = 200
 BLOCK = 4_000
 # Directions that two vectors just close enough share on average.
 SHARED = 9.0
+# Share of the pairs just close enough that the directions must bring together.
+FOUND = 0.98
+# Shorter vectors are filled up with zeros to this size, as few directions fit between close ones otherwise.
+LEAST_SIZE = 16
 
 
 @dataclass(frozen=True)
@@ -56,22 +60,53 @@ class Filters:
         return out
 
 
-def _both(t: float, cosine: float) -> float:
-    """How likely two normal values with this correlation both exceed ``t``."""
-    x = t + (np.arange(4000) + 0.5) * 0.002
-    above = np.array([0.5 * erfc((t - cosine * v) / sqrt(2 * (1 - cosine * cosine))) for v in x])
-    return float((above * np.exp(-x * x / 2)).sum() * 0.002 / sqrt(2 * pi))
+def _caps(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Angles, and the part of the sphere in ``size`` dimensions within each of them around a point."""
+    step = pi / 20_000
+    angles = (np.arange(20_000) + 0.5) * step
+    part = np.cumsum(np.sin(angles) ** (size - 2))
+    return angles + step / 2, part / part[-1]
+
+
+def close_pairs(count: int, size: int, cosine: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each another one at exactly this cosine."""
+    random = np.random.default_rng(seed)
+    one, other = random.standard_normal((2, count, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return one, cosine * one + sqrt(1 - cosine * cosine) * other
+
+
+def meetings(one: np.ndarray, other: np.ndarray, filters: Filters) -> np.ndarray:
+    """Per table (rows) and pair (columns) whether both vectors reach a common direction."""
+    met = np.zeros((filters.tables, len(one)), bool)
+    for table, code in enumerate(filters.codes()):
+        (row, found), (other_row, other_found) = (list_filters(v, filters, [code]) for v in (one, other))
+        common = np.intersect1d(row * filters.words ** 2 + found, other_row * filters.words ** 2 + other_found)
+        met[table, common // filters.words ** 2] = True
+    return met
 
 
 def plan_filters(count: int, size: int, cosine: float, tables: int = 6) -> Filters:
-    """Directions for ``count`` vectors: narrower and more the more vectors there are."""
-    share = min(0.02, CROWD / max(count, 1))
-    low, high = 0.0, 10.0
-    for _ in range(60):
-        t = (low + high) / 2
-        low, high = (t, high) if 0.5 * erfc(t / sqrt(2)) > share else (low, t)
-    words = ceil(sqrt(SHARED / max(_both(low, min(cosine, 1 - 1e-9)), 1e-300) / tables))
-    return Filters(size, max(2, words), tables, low / sqrt(size))
+    """Directions for ``count`` vectors: narrower and more the more vectors there are.
+
+    The words of a table follow from how much of the sphere is close to two vectors
+    at once. The directions of one table depend on each other, so how often a table
+    brings such vectors together is tried out on random pairs; as tables are
+    independent, that tells how many are needed to find ``FOUND`` of the pairs.
+    """
+    cosine = min(cosine, 1 - 1e-9)
+    angles, part = _caps(size)
+    last = int(np.searchsorted(part, min(0.02, CROWD / max(count, 1))))
+    reach = cos(angles[last])
+    # Of the directions at each angle to one vector, those that the other reaches too.
+    near = angles[:last + 1] - angles[0] / 2
+    rest = (reach - cosine * np.cos(near)) / (sqrt(1 - cosine * cosine) * np.sin(near))
+    both = float((np.diff(part[:last + 1], prepend=0) * np.interp(np.arccos(np.clip(rest, -1, 1)), *_caps(size - 1))).sum())
+    filters = Filters(size, max(2, ceil(sqrt(SHARED / max(both, 1e-300) / tables))), tables, reach)
+    missed = 1 - meetings(*close_pairs(300, size, cosine), filters).mean()
+    return replace(filters, tables=max(tables, ceil(log(1 - FOUND) / log(min(max(missed, 1e-9), 1 - 1e-9)))))
 
 
 def list_filters(vectors: np.ndarray, filters: Filters, codes: list) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +116,9 @@ def list_filters(vectors: np.ndarray, filters: Filters, codes: list) -> tuple[np
         turned = vectors @ turn
         a, b = turned[:, :first.shape[1]] @ first.T, turned[:, first.shape[1]:] @ second.T
         row, i = np.nonzero(a + b.max(axis=1, keepdims=True) >= filters.reach)
-        for at in range(0, len(row), 50_000):
-            r, k = row[at:at + 50_000], i[at:at + 50_000]
+        step = max(1, 4_000_000 // filters.words)
+        for at in range(0, len(row), step):
+            r, k = row[at:at + step], i[at:at + step]
             hit, j = np.nonzero(a[r, k][:, None] + b[r] >= filters.reach)
             rows.append(r[hit])
             found.append((table * filters.words + k[hit]) * filters.words + j)
@@ -157,9 +193,8 @@ def close_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_i
                                          F.transform(embedding, lambda v: v + F.lit(0).cast("float")).alias("vector"))
     distinct = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     facts = distinct.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    count, size = facts[0], facts[1] or 1
-    filters = plan_filters(count, size, cosine)
-    filters = Filters(filters.size, filters.words, filters.tables, filters.reach, seed)
+    count, size = facts[0], max(facts[1] or 0, LEAST_SIZE)
+    filters = replace(plan_filters(count, size, cosine), seed=seed)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = filters.codes()

@@ -1,6 +1,9 @@
 """Close vectors against the cosines of all pairs."""
 
+from dataclasses import replace
+
 import numpy as np
+import pytest
 
 from quarry.llm import close_vectors as cv
 
@@ -41,5 +44,28 @@ def test_links_and_groups(spark, monkeypatch):
         assert sum(got[i] == want[i] for i in want) >= 0.95 * len(want)
 
 
+@pytest.mark.parametrize("count", [50_000, 1_000_000, 10_000_000, 50_000_000])
+@pytest.mark.parametrize("cosine", [0.95, 0.98])
+def test_plan_finds_pairs_in_tables_of_any_size(count, cosine):
+    filters = replace(cv.plan_filters(count, 64, cosine), seed=3)
+    random = np.random.default_rng(4)
+    x, z = random.standard_normal((2, 300, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    z -= (x * z).sum(axis=1, keepdims=True) * x
+    y = cosine * x + np.sqrt(1 - cosine ** 2) * z / np.linalg.norm(z, axis=1, keepdims=True)
+    codes = filters.codes()
+    reached = [set(zip(*map(np.ndarray.tolist, cv.list_filters(v, filters, codes)))) for v in (x, y)]
+    assert len({row for row, _ in reached[0] & reached[1]}) >= 0.95 * len(x)
+
+
+def test_short_vectors(spark):
+    vectors = np.random.default_rng(6).standard_normal((200, 3)).tolist()
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    _, want = _brute(range(200), vectors, 0.95)
+    got = {r["vec_id"]: r["n_links"] for r in cv.close_vectors(df).collect()}
+    # In three dimensions the pairs share their luck with the directions, so one table varies more.
+    assert sum(got.values()) >= 0.9 * sum(n for n, _ in want.values()) > 0
+
+
 def test_empty_table(spark):
     assert cv.close_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
