@@ -1,8 +1,9 @@
 """Passages that repeat across documents, also where some words differ.
 
-Short runs of words are the seeds. Of every window of neighbouring runs the one
-with the smallest hash is taken, so two documents that share a long enough passage
-always take some of the same. Each seed leads from every document that has it to
+Short runs of words are the seeds. Every run with a small hash is taken, whatever
+stands around it, so changed words do not alter the choice among the others; and of
+every window of neighbouring runs the smallest, so two documents that share a long
+enough passage always take some of the same. Each seed leads from every document that has it to
 the first one; a common passage thus costs one match per document, not one per pair.
 The matches of two documents are chained in order, with a cost for gaps, by means of
 a Fenwick tree. Each chain is then aligned word by word and extended both ways.
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from ..session import stored
 from .shingles import _fold, text_bytes, word_hashes, word_spans
 
-# Words of a seed, and runs of which one is taken. A shared passage of at least
-# SEED + WINDOW - 1 words has a seed in common for certain.
-SEED = 8
+# Words of a seed, and runs of which one is taken at least. A shared passage of at least
+# SEED + WINDOW - 1 words has a seed in common for certain. One run in OFTEN is taken
+# anywhere: with every tenth word changed, 99.9% of passages of 60 words share a seed.
+SEED = 6
 WINDOW = 32
+OFTEN = 4
 # What a skipped word costs a chain, and how far an alignment looks past a difference.
 GAP = 0.05
 SKIP = 6
@@ -42,19 +45,24 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def seeds(words: np.ndarray) -> np.ndarray:
-    """Where the text's seeds start: the smallest run of each window.
+    """Where the text's seeds start: all runs with a small hash, and the smallest of each window.
 
     Where a text goes round in circles of at most ``WINDOW`` words, only the first
     round has seeds; the alignment finds the others. A passage that comes twice with
     more between has seeds at both places.
     """
     runs = _fold(words, SEED) if len(words) >= SEED else words[:0]
+    if not len(runs):
+        return np.zeros(0, np.int64)
+    taken = runs < np.uint64(2**64 // OFTEN)
     if len(runs) <= WINDOW:
-        return np.array([runs.argmin()]) if len(runs) else np.zeros(0, np.int64)
-    # A run is taken if it is the smallest of some window: the largest of the minima around it.
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    minima = np.concatenate([edge, _least(runs, WINDOW), edge])
-    places = np.flatnonzero(~_least(~minima, WINDOW) == runs)
+        taken[runs.argmin()] = True
+    else:
+        # A run is the smallest of some window if it is the largest of the minima around it.
+        edge = np.zeros(WINDOW - 1, np.uint64)
+        minima = np.concatenate([edge, _least(runs, WINDOW), edge])
+        taken |= ~_least(~minima, WINDOW) == runs
+    places = np.flatnonzero(taken)
     order = np.lexsort((places, runs[places]))
     at, same = places[order], runs[places[order]]
     again = (same[1:] == same[:-1]) & (at[1:] - at[:-1] <= WINDOW)

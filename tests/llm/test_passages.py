@@ -56,5 +56,18 @@ def test_planted_passages(spark):
         assert r["n_words"] >= 68
 
 
+def test_single_pairs_of_edited_passages(spark):
+    rnd = random.Random(11)
+    fresh = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for k in range(200):
+        passage = fresh(60 if k % 2 else 100)
+        edited = [rnd.choice(["new", "other"]) + str(i) if i % (10 if k % 4 < 2 else 15) == 9 else w for i, w in enumerate(passage)]
+        rows += [(2 * k, " ".join(fresh(90) + passage + fresh(70))), (2 * k + 1, " ".join(fresh(50) + edited + fresh(80)))]
+    got = ps.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["source_id"] == r["doc_id"] - 1 for r in got)
+    assert len({r["doc_id"] for r in got}) >= 198
+
+
 def test_empty_table(spark):
     assert ps.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
