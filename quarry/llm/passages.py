@@ -5,6 +5,9 @@ stands around it, so changed words do not alter the choice among the others; and
 every window of neighbouring runs the smallest, so two documents that share a long
 enough passage always take some of the same. Each seed leads from every document that has it to
 the first one; a common passage thus costs one match per document, not one per pair.
+The first one may only quote a part, though. So seeds that no passage found covers
+then lead to all earlier places. There two seeds some way apart make one key: a long
+passage has many such pairs, and a common phrase or line that is too short has none.
 The matches of two documents are chained in order, with a cost for gaps, by means of
 a Fenwick tree. Each chain is then aligned word by word and extended both ways.
 """
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .shingles import _fold, text_bytes, word_hashes, word_spans
+from .shingles import _fold, mix, text_bytes, word_hashes, word_spans
 
 # Words of a seed, and runs of which one is taken at least. A shared passage of at least
 # SEED + WINDOW - 1 words has a seed in common for certain. One run in OFTEN is taken
@@ -28,6 +31,9 @@ from .shingles import _fold, text_bytes, word_hashes, word_spans
 SEED = 6
 WINDOW = 32
 OFTEN = 4
+# How many words apart the two seeds of a pair are: from NEAR to less than FAR.
+NEAR = 24
+FAR = 48
 # What a skipped word costs a chain, and how far an alignment looks past a difference.
 GAP = 0.05
 SKIP = 6
@@ -69,6 +75,25 @@ def seeds(words: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate([at[:1], at[1:][~again]]))
 
 
+def seed_pairs(rows: np.ndarray, places: np.ndarray, values: np.ndarray, covers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of seeds of one text: the first one's index, the pair's hash, and whether no passage covers one of them.
+
+    Seeds are sorted by text (``rows``) and place; ``covers`` has (text, start, end) of passages.
+    """
+    at = (rows << 32) + places
+    low, high = np.searchsorted(at, at + NEAR), np.searchsorted(at, at + FAR)
+    count = high - low
+    first = np.repeat(np.arange(len(at)), count)
+    second = np.arange(len(first)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+    keys = mix(mix(values[first].view(np.uint64)) + values[second].view(np.uint64)).view(np.int64)
+    covers = covers[np.lexsort((covers[:, 1], covers[:, 0]))]
+    # How far the passages that start up to each place reach.
+    reach = np.concatenate([[-1], np.maximum.accumulate((covers[:, 0] << 32) + covers[:, 2])])
+    start = np.searchsorted((covers[:, 0] << 32) + covers[:, 1], at, "right")
+    new = at >= reach[start]
+    return first, keys, new[first] | new[second]
+
+
 def chains(here: list[int], there: list[int]) -> list[list[int]]:
     """Matches (ascending by ``here``) grouped into chains that ascend on both sides.
 
@@ -171,7 +196,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id",
                 words, bounds = word_hashes(part.column(1))
                 rows, values, places = [], [], []
                 for row, (x, y) in enumerate(zip(bounds, bounds[1:])):
-                    at = seeds(words[x:y])
+                    at = seeds(words[x:y]) if y - x >= least else np.zeros(0, np.int64)
                     rows.append(np.full(len(at), row))
                     places.append(at)
                     values.append(_fold(words[x:y], SEED)[at] if len(at) else words[:0])
@@ -183,12 +208,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id",
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     found = texts.mapInArrow(find, f"id {kind}, seed bigint, place int").where("id is not null")
     firsts = found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-    matches = stored(found.join(firsts.where("first.id < last").select("seed", "first"), "seed").where("id != first.id")
-                          .groupBy("id", F.col("first.id").alias("source"))
-                          .agg(F.sort_array(F.collect_set(F.struct("place", F.col("first.place").alias("other")))).alias("matches")),
-                     "matches")
-    members = matches.select(F.explode(F.array("id", "source")).alias("id")).distinct()
-    texts = stored(texts.join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    repeated = stored(found.join(firsts.where("first.id < last").select("seed", "first"), "seed"), "repeated")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,14 +226,46 @@ def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id",
                 ends = [_characters(part.column(c), row, found[:, k], found[:, k + 1]) for c, k in ((3, 0), (4, 2))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row)), *map(pa.array, ends[0]), part.column(1).take(pa.array(row)),
-                     *map(pa.array, ends[1]), pa.array(found[:, 4])],
-                    ["id", "start", "stop", "source_id", "source_start", "source_stop", "n_words"])
-
-    return (matches.join(texts, "id")
-                   .join(texts.select(F.col("id").alias("source"), F.col("text").alias("other")), "source")
-                   .select("id", "source", "matches", "text", "other")
-                   .mapInArrow(align, f"id {kind}, start bigint, stop bigint, source_id {kind}, source_start bigint,"
-                                      " source_stop bigint, n_words bigint").withColumnRenamed("id", doc_id))
+                     *map(pa.array, ends[1]), *(pa.array(found[:, k]) for k in (4, 0, 1))],
+                    ["id", "start", "stop", "source_id", "source_start", "source_stop", "n_words", "first", "end"])
+
+    def compare(places: DataFrame, label: str) -> DataFrame:
+        """Passages of documents (id, place) and sources (source, other) that have the same at these places."""
+        matches = stored(places.groupBy("id", "source").agg(F.sort_array(F.collect_set(F.struct("place", "other"))).alias("matches")), label)
+        members = matches.select(F.explode(F.array("id", "source")).alias("id")).distinct()
+        own = stored(texts.join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
+        return stored(matches.join(own, "id")
+                             .join(own.select(F.col("id").alias("source"), F.col("text").alias("other")), "source")
+                             .select("id", "source", "matches", "text", "other")
+                             .mapInArrow(align, f"id {kind}, start bigint, stop bigint, source_id {kind}, source_start bigint,"
+                                                " source_stop bigint, n_words bigint, first bigint, end bigint"), "passages")
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                lists = [part.column(c) for c in (1, 2)]
+                rows = [np.repeat(np.arange(part.num_rows), np.diff(x.offsets.to_numpy())) for x in lists]
+                seen, covers = (x.flatten() for x in lists)
+                places = seen.field("place").to_numpy().astype(np.int64)
+                first, keys, new = seed_pairs(rows[0], places, seen.field("seed").to_numpy(), np.stack(
+                    [rows[1], *(covers.field(c).to_numpy() for c in ("first", "end"))], axis=1))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows[0][first])), pa.array(keys),
+                                                  pa.array(places[first].astype(np.int32)), pa.array(new)], ["id", "pair", "place", "new"])
+
+    led = compare(repeated.where("id != first.id").select("id", F.col("first.id").alias("source"), "place", F.col("first.place").alias("other")),
+                  "matches")
+    covers = led.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("covers"))
+    pairs = stored(repeated.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("place", "seed"))).alias("seeds"))
+                           .join(covers, "id", "left")
+                           .select("id", "seeds", F.coalesce("covers", F.expr("cast(array() as array<struct<first: bigint, end: bigint>>)")).alias("covers"))
+                           .mapInArrow(pair, f"id {kind}, pair bigint, place int, new boolean"), "pairs")
+    # Only pairs that come after their first document without being covered there lead on.
+    left = pairs.groupBy("pair").agg(F.min("id").alias("least"), F.max(F.when(F.col("new"), F.col("id"))).alias("last")).where("least < last")
+    pairs = stored(pairs.join(left.select("pair"), "pair"), "left")
+    others = pairs.select("pair", F.col("id").alias("source"), F.col("place").alias("other"))
+    more = compare(pairs.where("new").join(others, "pair").where("source < id").select("id", "source", "place", "other"), "more")
+    return led.unionByName(more).drop("first", "end").distinct().withColumnRenamed("id", doc_id)
 
 
 def _characters(texts: pa.Array, row: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

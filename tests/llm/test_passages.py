@@ -69,5 +69,19 @@ def test_single_pairs_of_edited_passages(spark):
     assert len({r["doc_id"] for r in got}) >= 198
 
 
+def test_earlier_partial_quotes(spark):
+    rnd = random.Random(12)
+    fresh = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for k in range(100):
+        passage = fresh(55)
+        quotes = [passage[:40], passage[:30] + fresh(30) + passage[20:]] if k % 2 else [passage[10:50], passage[20:28] + fresh(9) + passage[:20]]
+        for n, part in enumerate([*quotes, passage, passage]):
+            rows.append((4 * k + n, " ".join(fresh(60) + part + fresh(60))))
+    got = ps.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {r["doc_id"] for r in got if r["source_id"] == r["doc_id"] - 1 and r["n_words"] == 55}
+    assert found <= {4 * k + 3 for k in range(100)} and len(found) >= 98
+
+
 def test_empty_table(spark):
     assert ps.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
