@@ -3,9 +3,10 @@
 All pages of a host are merged into one tree: elements with the same labels from
 the root down are one node. A node whose children and words hardly differ from page
 to page (by entropy) is the site's furniture, and its branch is removed from every
-page. Elements that HTML or their own class declare as menus, adverts, forms and
-the like are branches without importance from the start; an article or main
-element is declared content, and then only what lies in it counts.
+page. Menus, asides and the like are branches without importance from the start. A
+form, header or class word is only a hint that a branch is: it does not count where
+it stands around most of the page's varying text. An article or main element is
+declared content, and then only what lies in it counts.
 """
 
 from __future__ import annotations
@@ -21,11 +22,17 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 
-# Elements that never hold main text, and words that declare so in a class, id or role.
-APART = frozenset("head title style script noscript template iframe object svg nav aside form button select textarea dialog footer".split())
+# Elements that never hold main text, and words that hint so in a class, id or role.
+APART = frozenset("head title style script noscript template iframe object svg nav aside button select textarea dialog footer".split())
 DECLARED = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     contentinfo footer header menu modal nav navbar navigation newsletter notice popup promo promotion related respond search share
     sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Hints that hold even for most of the text, as long as some is left elsewhere.
+OTHERS = frozenset("comment comments related respond".split())
+# Share of the varying text that a hint may stand around, and the same for ``OTHERS``.
+MOST, ALL = 0.5, 0.95
+# A header of one of these belongs to the text.
+TITLED = frozenset("article entry post story".split())
 CONTENT = frozenset(["article", "main"])
 # Elements that start and end a block of text; others are part of the line.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form
@@ -37,12 +44,14 @@ CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 
 
 class Page(HTMLParser):
-    """A page as lists of nodes (parent, label, path, whether declared apart) and texts in page order."""
+    """A page as lists of nodes (parent, label, path, whether apart, hints) and texts in page order."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.labels, self.paths = [-1], ["#"], [0]
         self.tags, self.apart = ["#"], [False]
+        # Per node the class names (or element) that hint, each with its words that do.
+        self.hints: dict[int, dict[str, frozenset[str]]] = {}
         self.texts: list[tuple[int, str | None]] = []
         self.open = [0]
         self.feed(html)
@@ -67,14 +76,31 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.labels.append(label)
         self.paths.append(xxhash.xxh64_intdigest(f"{self.paths[parent]}>{label}") >> 1)
-        words = set(re.split(r"[^a-z0-9]+", marks)) if marks else ()
-        in_content = any(self.tags[n] in CONTENT for n in self.open[-4:])
-        self.apart.append(tag in APART or tag == "header" and not in_content
-                          or tag not in CONTENT and tag not in ("body", "html") and not DECLARED.isdisjoint(words))
+        self.apart.append(tag in APART)
+        hints = {}
+        if tag == "form" or tag == "header" and not any(self.tags[n] in CONTENT for n in self.open[-4:]):
+            hints[f"<{tag}>"] = frozenset([tag])
+        for name in marks.split():
+            words = frozenset(re.split(r"[^a-z0-9]+", name))
+            found = words & DECLARED
+            if "header" in found and (any(self.tags[n] in CONTENT for n in self.open[-4:]) or words & TITLED):
+                found -= {"header"}
+            if tag in CONTENT:  # an article within another may be a comment on it
+                found = found & OTHERS if tag == "article" and self.within(parent, "article") else frozenset()
+            if found and tag not in ("body", "html"):
+                hints[name] = found
+        if hints:
+            self.hints[node] = hints
         self.open.append(node)
         if tag in BLOCKS:
             self.texts.append((node, None))
 
+    def within(self, node: int, tag: str) -> bool:
+        """Whether the node or one around it is such an element."""
+        while node > 0 and self.tags[node] != tag:
+            node = self.parents[node]
+        return node > 0
+
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[at]] == tag:
@@ -86,19 +112,46 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.texts.append((self.open[-1], data))
 
-    def removed(self, noise: frozenset[int] | set[int] = frozenset()) -> list[bool]:
-        """Which nodes go: declared or unimportant branches, unless they hold the declared content."""
-        holds = [False] * len(self.parents)
-        for node in range(len(self.parents) - 1, 0, -1):
-            if self.tags[node] in CONTENT and not self.apart[node] or holds[node]:
-                holds[self.parents[node]] = True
-        gone = [False] * len(self.parents)
-        inside = [False] * len(self.parents)
+    def hinted(self, noise: frozenset[int] | set[int] = frozenset()) -> dict[int, frozenset[str]]:
+        """Nodes whose hints hold, with the words: a name around most of the varying text says nothing."""
+        if not self.hints:
+            return {}
+        names: list[frozenset[str]] = [frozenset()]
+        out = [False]
         for node in range(1, len(self.parents)):
+            up = self.parents[node]
+            names.append(names[up] | self.hints[node].keys() if node in self.hints else names[up])
+            out.append(out[up] or self.apart[node] or self.paths[node] in noise)
+        total, around = 0, dict.fromkeys((name for hints in self.hints.values() for name in hints), 0)
+        for node, text in self.texts:
+            if text and not out[node]:
+                size = len(text.strip())
+                total += size
+                for name in names[node]:
+                    around[name] += size
+        held = {}
+        for node, hints in self.hints.items():
+            void = [words for name, words in hints.items() if around[name] > total * (MOST if OTHERS.isdisjoint(words) else ALL)]
+            if words := frozenset().union(*hints.values()).difference(*void):
+                held[node] = words
+        return held
+
+    def removed(self, noise: frozenset[int] | set[int] = frozenset(), hints: bool = True) -> list[bool]:
+        """Which nodes go: apart, hinted (with ``hints``) or unimportant branches, unless they hold the declared content."""
+        hinted = self.hinted(noise)
+        count = len(self.parents)
+        content = [tag in CONTENT for tag in self.tags]
+        holds = [False] * count
+        for node in range(count - 1, 0, -1):
+            if content[node] or holds[node]:
+                holds[self.parents[node]] = True
+        gone = [False] * count
+        inside = [False] * count
+        for node in range(1, count):
             parent = self.parents[node]
-            content = self.tags[node] in CONTENT
-            inside[node] = inside[parent] or content
-            gone[node] = gone[parent] or not content and not holds[node] and (self.apart[node] or self.paths[node] in noise)
+            inside[node] = inside[parent] or content[node]
+            gone[node] = gone[parent] or not content[node] and not holds[node] and (
+                self.apart[node] or hints and node in hinted or self.paths[node] in noise)
         if any(i and not g for i, g in zip(inside, gone)):
             gone = [g or not i for i, g in zip(inside, gone)]
         return gone
@@ -117,14 +170,19 @@ class Page(HTMLParser):
         return "\n".join(blocks)
 
     def nodes(self) -> dict[int, tuple[int, int]]:
-        """Per path that is not declared apart: hashes of its children's labels and of its words."""
-        gone = self.removed()
+        """Per path that is not apart: hashes of its children's labels and of its words.
+
+        Hinted branches have nodes too, but do not count for those around them.
+        """
+        gone = self.removed(hints=False)
         looks: dict[int, list[str]] = {}
         words: dict[int, list[str]] = {}
         for node in range(1, len(self.parents)):
             if not gone[node]:
                 looks.setdefault(self.paths[node], [])
-                looks.setdefault(self.paths[self.parents[node]], []).append(self.labels[node])
+                around = looks.setdefault(self.paths[self.parents[node]], [])
+                if node not in self.hints:
+                    around.append(self.labels[node])
         for node, text in self.texts:
             if text and not gone[node]:
                 words.setdefault(self.paths[node], []).append(text)
@@ -135,6 +193,8 @@ class Page(HTMLParser):
             path, up = self.paths[node], self.paths[self.parents[node]]
             if not gone[node] and path not in seen and up in below:
                 seen.add(path)
+                if node in self.hints:
+                    continue
                 below[up] = xxhash.xxh64_intdigest(f"{below[up]} {below[path]}")
         return {p: (xxhash.xxh64_intdigest(" ".join(looks[p])) >> 1, below[p] >> 1) for p in looks if p}
 

@@ -30,6 +30,23 @@ def test_article_without_declared_parts():
     assert Page(html).main_text() == "Head\nOne two, three\nFour\na\nb"
 
 
+def test_hints_around_the_text_do_not_count():
+    body = "<h1>Head</h1><p>A long enough story of the day"
+    want = "Head\nA long enough story of the day"
+    assert Page(f"<body><form id='f'><div class='menu'>m</div>{body}</form></body>").main_text() == want
+    assert Page(f"<div class='page has-sidebar'>{body}<div class='sidebar'>s</div></div>").main_text() == want
+    widgets = "".join(f"<div class='elementor-widget elementor-widget-{k}'>{t}</div>" for k, t in
+                      (("heading", "<h1>Head</h1>"), ("text", "<p>One story"), ("text", "<p>goes on"), ("nav-menu", "m")))
+    assert Page(f"<article>{widgets}</article>").main_text() == "Head\nOne story\ngoes on"
+    assert Page("<article><header class='entry-header'><h1>Head</h1></header><p>Story</article>").main_text() == "Head\nStory"
+
+
+def test_varying_text_in_a_form_stays_and_its_furniture_goes(spark):
+    rows = [(k, f"http://a.example/{k}", f"<form><div class='box'>{'We bake bread daily ' * 9}</div><p>Story {k} of {k * k}</form>") for k in range(20)]
+    got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {k: f"Story {k} of {k * k}" for k in range(20)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     html = "<body><nav>n</nav><article><p>same text</article></body>"
     df = spark.createDataFrame([(k, "http://a.example/", html) for k in range(30)], "page_id long, url string, html string")
