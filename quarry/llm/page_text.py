@@ -27,7 +27,7 @@ APART = frozenset("head title style script noscript template iframe object svg n
 DECLARED = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     contentinfo footer header menu modal nav navbar navigation newsletter notice popup promo promotion related respond search share
     sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
-# Hints that hold even for most of the text, as long as some is left elsewhere.
+# Hints that hold even for most of the text, as long as some is left elsewhere; articles in there are not the page's own.
 OTHERS = frozenset("comment comments related respond".split())
 # Share of the varying text that a hint may stand around, and the same for ``OTHERS``.
 MOST, ALL = 0.5, 0.95
@@ -140,7 +140,10 @@ class Page(HTMLParser):
         """Which nodes go: apart, hinted (with ``hints``) or unimportant branches, unless they hold the declared content."""
         hinted = self.hinted(noise)
         count = len(self.parents)
-        content = [tag in CONTENT for tag in self.tags]
+        others = [False] * count
+        for node in range(1, count):
+            others[node] = others[self.parents[node]] or self.apart[node] or not OTHERS.isdisjoint(hinted.get(node, ()))
+        content = [tag in CONTENT and not other for tag, other in zip(self.tags, others)]
         holds = [False] * count
         for node in range(count - 1, 0, -1):
             if content[node] or holds[node]:

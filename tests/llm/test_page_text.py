@@ -41,6 +41,13 @@ def test_hints_around_the_text_do_not_count():
     assert Page("<article><header class='entry-header'><h1>Head</h1></header><p>Story</article>").main_text() == "Head\nStory"
 
 
+def test_articles_of_others():
+    others = "<section class='comments'><article>me too</article></section><aside><article>teaser</article></aside>"
+    assert Page(f"<article><p>A story of the day</article>{others}").main_text() == "A story of the day"
+    assert Page(f"<main><article><p>A story of the day{others}</article></main>").main_text() == "A story of the day"
+    assert Page(f"<div><p>A story of the day</div>{others}").main_text() == "A story of the day"
+
+
 def test_varying_text_in_a_form_stays_and_its_furniture_goes(spark):
     rows = [(k, f"http://a.example/{k}", f"<form><div class='box'>{'We bake bread daily ' * 9}</div><p>Story {k} of {k * k}</form>") for k in range(20)]
     got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
