@@ -49,7 +49,7 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.labels, self.paths = [-1], ["#"], [0]
-        self.tags, self.apart = ["#"], [False]
+        self.tags, self.apart, self.inside = ["#"], [False], [False]
         # Per node the class names (or element) that hint, each with its words that do.
         self.hints: dict[int, dict[str, frozenset[str]]] = {}
         self.texts: list[tuple[int, str | None]] = []
@@ -77,13 +77,14 @@ class Page(HTMLParser):
         self.labels.append(label)
         self.paths.append(xxhash.xxh64_intdigest(f"{self.paths[parent]}>{label}") >> 1)
         self.apart.append(tag in APART)
+        self.inside.append(self.inside[parent] or tag in CONTENT)
         hints = {}
-        if tag == "form" or tag == "header" and not any(self.tags[n] in CONTENT for n in self.open[-4:]):
+        if tag == "form" or tag == "header" and not self.inside[parent]:
             hints[f"<{tag}>"] = frozenset([tag])
         for name in marks.split():
             words = frozenset(re.split(r"[^a-z0-9]+", name))
             found = words & DECLARED
-            if "header" in found and (any(self.tags[n] in CONTENT for n in self.open[-4:]) or words & TITLED):
+            if "header" in found and (self.inside[parent] or words & TITLED):
                 found -= {"header"}
             if tag in CONTENT:  # an article within another may be a comment on it
                 found = found & OTHERS if tag == "article" and self.within(parent, "article") else frozenset()

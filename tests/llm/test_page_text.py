@@ -48,6 +48,11 @@ def test_articles_of_others():
     assert Page(f"<div><p>A story of the day</div>{others}").main_text() == "A story of the day"
 
 
+def test_headline_below_wrappers():
+    html = "<article><div><div><div><div><div><header><h1>Head</h1></header></div></div></div></div></div><p>Story</article>"
+    assert Page(html).main_text() == "Head\nStory"
+
+
 def test_varying_text_in_a_form_stays_and_its_furniture_goes(spark):
     rows = [(k, f"http://a.example/{k}", f"<form><div class='box'>{'We bake bread daily ' * 9}</div><p>Story {k} of {k * k}</form>") for k in range(20)]
     got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
