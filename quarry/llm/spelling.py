@@ -35,7 +35,9 @@ def letter_runs(text: Column) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """Text with A to Z in lower case and all else as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # lower() is much faster, but lowers other letters too.
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def word_counts(docs: DataFrame, text: str = "text", least_length: int = 5, least_count: int = 3) -> DataFrame:
@@ -139,7 +141,7 @@ def near_words(words: DataFrame) -> DataFrame:
                            F.concat_ws(" ", size, F.lit("first"), F.substring(text, F.lit(1), middle)).alias("half")),
                   F.struct(size.alias("size"), F.lit(True).alias("turned"), F.reverse(text).alias("text"),
                            F.concat_ws(" ", size, F.lit("last"), F.substring(F.reverse(text), F.lit(1), size - middle)).alias("half"))]
-    entries = stored(words.select("n", F.explode(F.array(*lists)).alias("at")).select("n", "at.*"), "halves")
+    entries = words.select("n", F.explode(F.array(*lists)).alias("at")).select("n", "at.*")
     # Lists without a word that asks, or with one word only, have no pairs.
     counts = stored(entries.groupBy("half").agg(F.count(F.lit(1)).alias("count"), F.max(F.expr("char_length(text) = size")).alias("asked"))
                            .where("asked and count > 1").select("half", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"), "count"), "lists")
