@@ -21,7 +21,8 @@ from .shingles import BASE, mix, word_hashes
 
 WORDS = 4  # of 64 bits each
 BITS, DIGITS = 64 * WORDS, 16 * WORDS
-# Terms whose votes are counted at once, and fingerprints compared at once.
+# Texts whose words are held at once, terms whose votes are counted at once, and fingerprints compared at once.
+TEXTS = 200
 TERMS = 8192
 BLOCK = 20_000
 
@@ -48,7 +49,8 @@ def text_fingerprints(texts: pa.Array) -> np.ndarray:
 def fingerprint(texts: pa.Array) -> pa.Array:
     """A column's texts as fingerprints of four 64-bit numbers."""
     bounds = np.arange(len(texts) + 1, dtype=np.int32) * WORDS
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(text_fingerprints(texts).view(np.int64).ravel()))
+    prints = [np.zeros((0, WORDS), np.uint64), *(text_fingerprints(texts.slice(at, TEXTS)) for at in range(0, len(texts), TEXTS))]
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(prints).view(np.int64).ravel()))
 
 
 def digits(prints: Column) -> Column:
