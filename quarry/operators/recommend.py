@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,53 @@ def als_user_scores(model: ALSModel, user_rows: DataFrame) -> DataFrame:
     scored = model.transform(user_rows)
     return (rank_rows(scored, [F.col("prediction").desc(), F.col(item).asc()])
             .withColumn("rank", F.col("rank").cast("int")))
+
+
+# Books of one reader that are paired in one task.
+PART = 1_000
+
+
+def _pairs(rows: DataFrame, user: str, item: str) -> DataFrame:
+    """(left, right, x, y): every two items of a user with their deviations, the smaller item left.
+
+    A user's items are dealt out to parts of bounded size, and each two parts meet by a key of
+    their own, so that heavy users are spread over many tasks.
+    """
+    parts = rows.groupBy(user).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+    dealt = rows.join(parts, user).withColumn("part", F.pmod(F.xxhash64(item), F.col("parts")).cast("int"))
+    low = dealt.select(user, F.col(item).alias("a"), F.col("deviation").alias("da"), F.col("part").alias("low"),
+                       F.explode(F.sequence("part", F.col("parts") - 1)).alias("high"))
+    high = dealt.select(user, F.col(item).alias("b"), F.col("deviation").alias("db"), F.col("part").alias("high"),
+                        F.explode(F.sequence(F.lit(0), "part")).alias("low"))
+    met = low.join(high, [user, "low", "high"]).where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
+    first = F.col("a") < F.col("b")
+    return met.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"),
+                      F.when(first, F.col("da")).otherwise(F.col("db")).alias("x"),
+                      F.when(first, F.col("db")).otherwise(F.col("da")).alias("y"))
+
+
+def similar_items(ratings: DataFrame, user: str, item: str, rating: str, n: int = 10, least_common: int = 10) -> DataFrame:
+    """For every item, up to ``n`` others that the same users rate alike.
+
+    A user's value for an item is the mean of their different ratings of it, and its
+    deviation is taken from the mean of all their values. Similarity is the cosine of both items'
+    deviations over their common users, of whom there must be ``least_common``. Columns: ``item``,
+    rank, similar_``item``, similarity (above 0, 6 decimals), common_users.
+    """
+    values = ratings.select(user, item, rating).distinct().groupBy(user, item).agg(F.avg(rating).alias("value"))
+    means = values.groupBy(user).agg(F.avg("value").alias("mean"))
+    # An item with too few users can be no part of a pair.
+    known = values.groupBy(item).agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= least_common).select(item)
+    rows = values.join(known, item).join(means, user).select(user, item, (F.col("value") - F.col("mean")).alias("deviation"))
+    sums = _pairs(rows, user, item).groupBy("left", "right").agg(
+        F.sum(F.col("x") * F.col("y")).alias("xy"), F.sum(F.col("x") ** 2).alias("xx"), F.sum(F.col("y") ** 2).alias("yy"),
+        F.count(F.lit(1)).alias("common_users"))
+    alike = (sums.where((F.col("common_users") >= least_common) & (F.col("xx") >= 1e-9) & (F.col("yy") >= 1e-9))
+                 .withColumn("similarity", F.round(F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")), 6))
+                 .where(F.col("similarity") > 0))
+    sides = F.explode(F.array(F.struct(F.col("left").alias("item"), F.col("right").alias("other")),
+                              F.struct(F.col("right").alias("item"), F.col("left").alias("other"))))
+    order = Window.partitionBy("item").orderBy(F.desc("similarity"), F.desc("common_users"), "other")
+    return (alike.select(sides.alias("pair"), "similarity", "common_users").select("pair.*", "similarity", "common_users")
+                 .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+                 .select(F.col("item").alias(item), "rank", F.col("other").alias(f"similar_{item}"), "similarity", "common_users"))

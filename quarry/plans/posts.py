@@ -16,8 +16,9 @@ from ..operators import aggregates as agg
 from ..operators import joins
 from ..operators.relational import bin_records, distinct_periods, number_by, sorted_values_by
 from ..session import job_path
-from ..sources import COUNT_COLUMNS, parse_delimited, read_csv_back, read_table, write_csv, write_lines
+from ..sources import COUNT_COLUMNS, SCHEMAS, parse_delimited, read_csv_back, read_table, write_csv, write_lines
 from ..sources.files import write_partitioned
+from ..sources.records import mixed_rows
 
 CLEAN_COLUMNS = ["status_id", "feed", "status_type", "published", *COUNT_COLUMNS, "loaded_at"]
 
@@ -174,6 +175,22 @@ def feed_union_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_growth(records: DataFrame) -> DataFrame:
+    """How reactions grew from the first export (FB2) to the second (FB3), both mixed in one text.
+
+    ``records`` are CSV records, each led by its feed. Posts of the same id are compared where both have
+    a number of reactions; year and type are those of the first export.
+    """
+    columns = [c for c in SCHEMAS["posts"].names if c != "feed"]
+    good = good_posts(mixed_rows(records, columns).withColumn("loaded_at", F.col("loaded_at").try_cast("timestamp")))
+    known = good.where(F.col("num_reactions").isNotNull())
+    before = known.where(F.col("feed") == "FB2").select("status_id", _year(), "status_type", F.col("num_reactions").alias("before"))
+    after = known.where(F.col("feed") == "FB3").select("status_id", F.col("num_reactions").alias("after"))
+    return before.join(after, "status_id").groupBy("year", "status_type").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("before").alias("reactions_before"), F.sum("after").alias("reactions_after"),
+        F.count_if(F.col("after") > F.col("before")).alias("grown"))
+
+
 # ---------------------------------------------------------------- whole-table counts
 
 def distinct_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:

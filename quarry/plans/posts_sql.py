@@ -152,3 +152,29 @@ SELECT status_id, feed, status_type, status_published,
        try_cast(replace(trim(num_reactions), ',', '') AS BIGINT) AS num_reactions
 FROM posts WHERE try_cast(replace(trim(num_reactions), ',', '') AS BIGINT) > 3000
 """
+
+EXPORT_GROWTH_SQL = GOOD_POSTS_CTE + """
+SELECT CAST(year(a.published) AS INT) AS year, a.status_type, CAST(count(*) AS BIGINT) AS posts,
+       CAST(sum(a.num_reactions) AS BIGINT) AS reactions_before, CAST(sum(b.num_reactions) AS BIGINT) AS reactions_after,
+       CAST(count(*) FILTER (b.num_reactions > a.num_reactions) AS BIGINT) AS grown
+FROM good a JOIN good b ON a.status_id = b.status_id AND a.feed = 'FB2' AND b.feed = 'FB3'
+WHERE a.num_reactions IS NOT NULL AND b.num_reactions IS NOT NULL GROUP BY ALL
+"""
+
+CSV_COLUMN_TYPES_SQL = """
+WITH cells AS (
+""" + "  UNION ALL\n".join(f"  SELECT '{c}' AS column_name, nullif(trim({c}), '') AS value FROM posts\n"
+                          for c in ["status_id", "feed", "status_type", "status_published", *_COUNTS]) + """),
+counted AS (
+  SELECT column_name, count(value) AS filled, count(DISTINCT value) AS distinct_values,
+         count(*) FILTER (regexp_full_match(value, '-?[0-9]+') AND try_cast(value AS BIGINT) IS NOT NULL) AS whole,
+         count(*) FILTER (regexp_full_match(value, '-?[0-9]+([.][0-9]+)?')) AS number,
+         count(*) FILTER (try_strptime(value, '%m/%d/%Y %H:%M') IS NOT NULL) AS moment
+  FROM cells GROUP BY 1),
+typed AS (
+  SELECT *, CASE WHEN filled = 0 THEN 'string' WHEN whole >= 0.95 * filled THEN 'bigint' WHEN number >= 0.95 * filled THEN 'double'
+                 WHEN moment >= 0.95 * filled THEN 'timestamp' ELSE 'string' END AS type FROM counted)
+SELECT column_name, type, CAST(filled AS BIGINT) AS filled, CAST(distinct_values AS BIGINT) AS distinct_values,
+       CAST(filled - CASE type WHEN 'bigint' THEN whole WHEN 'double' THEN number WHEN 'timestamp' THEN moment ELSE filled END AS BIGINT) AS misfits
+FROM typed
+"""

@@ -141,3 +141,9 @@ def user_rated_books_scored(spark: SparkSession, data_dir: str,
         rows = ratings.where(F.col("user_id") == user_id)
     scored = recommend.als_user_scores(als_model(spark, data_dir), rows)
     return scored.select("rank", "book_id", "rating", "prediction")
+
+
+def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'Readers also liked': up to ten books per book that the same readers rate alike."""
+    valid = ratings_table(spark, data_dir).where(F.col("rating").between(1, 5))
+    return recommend.similar_items(valid, "user_id", "book_id", "rating").withColumnRenamed("common_users", "common_readers")

@@ -37,3 +37,16 @@ SELECT CAST(row_number() OVER (ORDER BY rating DESC, user_id, book_id) AS INT) A
 FROM ratings WHERE rating IS NOT NULL
 ORDER BY rating DESC, user_id, book_id LIMIT 20
 """
+
+SIMILAR_BOOKS_SQL = """
+WITH value AS (SELECT user_id, book_id, avg(rating) AS value
+               FROM (SELECT DISTINCT user_id, book_id, rating FROM ratings WHERE rating BETWEEN 1 AND 5) GROUP BY ALL),
+away AS (SELECT user_id, book_id, value - avg(value) OVER (PARTITION BY user_id) AS away FROM value),
+pairs AS (SELECT a.book_id AS book_id, b.book_id AS similar_book_id, count(*) AS common_readers,
+                 round(sum(a.away * b.away) / sqrt(sum(a.away * a.away) * sum(b.away * b.away)), 6) AS similarity
+          FROM away a JOIN away b ON a.user_id = b.user_id AND a.book_id <> b.book_id
+          GROUP BY ALL HAVING count(*) >= 10 AND sum(a.away * a.away) >= 1e-9 AND sum(b.away * b.away) >= 1e-9),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY book_id ORDER BY similarity DESC, common_readers DESC, similar_book_id) AS INT) AS rank
+           FROM pairs WHERE similarity > 0)
+SELECT book_id, rank, similar_book_id, similarity, CAST(common_readers AS BIGINT) AS common_readers FROM ranked WHERE rank <= 10
+"""

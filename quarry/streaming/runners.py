@@ -9,7 +9,7 @@ lists exactly the files of committed batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +66,17 @@ def run_per_batch(df: DataFrame, mode: str, out_dir: str, checkpoint: str,
     _finish(_trigger(writer, trigger).start(), trigger, timeout)
 
 
+def run_batches(df: DataFrame, save: Callable[[DataFrame, int], None], checkpoint: str,
+                trigger: str | None = None, timeout: float | None = None) -> None:
+    """Hand every micro-batch of new rows to ``save`` with its number.
+
+    After a failure the last batch comes again with the same rows and number, so
+    ``save`` must leave the same result when it is called twice.
+    """
+    writer = df.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
+    _finish(_trigger(writer, trigger).start(), trigger, timeout)
+
+
 def stream_to_files(df: DataFrame, out_dir: str, checkpoint: str, fmt: str = "parquet",
                  trigger: str | None = None, timeout: float | None = None,
                  name: str | None = None, **options) -> None:

@@ -67,3 +67,27 @@ def test_rank_rows_numbers_every_row_of_a_large_sort(spark):
     assert tuple(got) == (n, 1, n, n)
     after = ranked.alias("a").join(ranked.alias("b"), F.expr("a.rank + 1 = b.rank"))
     assert after.where("a.score < b.score or (a.score = b.score and a.id > b.id)").isEmpty()
+
+
+def test_similar_items_with_a_reader_of_a_third_of_all_rows(spark, monkeypatch):
+    import numpy as np
+
+    from quarry.operators import recommend
+    monkeypatch.setattr(recommend, "PART", 16)  # the heavy reader's books are dealt to several parts
+    draw = np.random.default_rng(3)
+    values = {(u, b): float(draw.integers(1, 6)) for u in range(60) for b in draw.choice(120, 4 if u else 120, replace=False)}
+    values |= {(u, b): float(1 + (u + b % 2) % 5) for u in range(60, 75) for b in range(6)}
+    rows = [(u, int(b), v) for (u, b), v in values.items()]
+    got = recommend.similar_items(spark.createDataFrame(rows + rows[:50], "user int, item int, rating double"), "user", "item", "rating")
+    users = sorted({u for u, _ in values})
+    mean = {u: np.mean([v for (w, _), v in values.items() if w == u]) for u in users}
+    want = {}
+    for a in range(120):
+        found = []
+        for b in range(120):
+            both = [u for u in users if a != b and (u, a) in values and (u, b) in values]
+            x, y = (np.array([values[u, k] - mean[u] for u in both]) for k in (a, b))
+            if len(both) >= 10 and min(x @ x, y @ y) >= 1e-9 and round(float(x @ y / np.sqrt((x @ x) * (y @ y))), 6) > 0:
+                found.append((-round(float(x @ y / np.sqrt((x @ x) * (y @ y))), 6), -len(both), b))
+        want |= {(a, i + 1): (b, -s, -n) for i, (s, n, b) in enumerate(sorted(found)[:10])}
+    assert {(r[0], r[1]): tuple(r)[2:] for r in got.collect()} == want and want
