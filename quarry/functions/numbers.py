@@ -26,7 +26,9 @@ def count_unreadable(col: Column | str) -> Column:
 
 def parse_whole_number(col: Column | str) -> Column:
     """Trimmed text read as a number and kept only if whole: '4.0' -> 4, 'five' -> NULL."""
-    d = F.trim(_col(col)).try_cast("double")
+    text = F.trim(_col(col))
+    # The cast alone would also take a type suffix, as in '5d'.
+    d = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
     return F.when(d.isNotNull() & ~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 2**31),
                   d.cast("int"))
 

@@ -82,11 +82,14 @@ def fold_column(key: str, folds: int = 5) -> Column:
     return F.pmod(F.xxhash64(F.col(key), F.lit("fold")), F.lit(folds)).cast("int")
 
 
+RATING_UNREADABLE = "rating unreadable"
+
+
 def labeled_text_reason(text: str, label: str) -> Column:
     """NULL when the trimmed text is non-empty and the label reads as a whole number, else why not."""
     trimmed = F.trim(F.col(text))
     return (F.when(trimmed.isNull() | (trimmed == ""), F.lit("text missing"))
-             .when(parse_whole_number(label).isNull(), F.lit("rating unreadable")))
+             .when(parse_whole_number(label).isNull(), F.lit(RATING_UNREADABLE)))
 
 
 def clean_labeled_text(df: DataFrame, text: str, label: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark aggregates the raw rows into one point per (key, period) first, so a
 series is at most one row per period whatever the input volume; the
-per-series numerical work (least squares, a small simplex search) then runs
+per-series numerical work (least squares) then runs
 in ``applyInPandas``, one group per key, spread across the cluster.
 """
 
@@ -23,18 +23,21 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
 
 # ---------------------------------------------------------------- Spark side
 
-def to_series(df: DataFrame, keys: str | Sequence[str], period: str, value: str) -> DataFrame:
+def to_series(df: DataFrame, keys: str | Sequence[str], period: str, value: str, grain: str = "month") -> DataFrame:
     """One row per key and period from its first to its last period, gaps included.
 
-    ``value`` is summed over repeated periods (NULL when no value), ``n_rows``
+    ``grain`` is the length of a period: year, quarter, month, week, day, or for times also hour or
+    minute. ``value`` is summed over repeated periods (NULL when no value), ``n_rows``
     counts the input rows, so a repeated period shows 2 and a gap 0.
     """
     ks = _keys(keys)
-    rows = df.where(F.col(period).isNotNull())
+    start = F.date_trunc(grain, period).cast(df.schema[period].dataType)
+    rows = df.where(F.col(period).isNotNull()).withColumn(period, start)
+    step = "INTERVAL 3 MONTH" if grain == "quarter" else f"INTERVAL 1 {grain}"
     per = rows.groupBy(*ks, period).agg(F.sum(value).alias(value),
                                         F.count(F.lit(1)).alias("n_rows"))
     spans = per.groupBy(*ks).agg(F.min(period).alias("__lo"), F.max(period).alias("__hi"))
-    grid = spans.select(*ks, F.explode(F.sequence("__lo", "__hi", F.expr("INTERVAL 1 MONTH")))
+    grid = spans.select(*ks, F.explode(F.sequence("__lo", "__hi", F.expr(step)))
                         .alias(period))
     return (grid.join(per, [*ks, period], "left")
                 .select(*ks, period, value, F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
@@ -57,14 +60,14 @@ def _grouped(series: DataFrame, keys: list[str], period: str, value: str, fn, sc
     return kept.groupBy(*keys).applyInPandas(fn, schema)
 
 
-def adf_test(series: DataFrame, keys: str | Sequence[str], period: str, value: str) -> DataFrame:
-    """Augmented Dickey-Fuller test (constant, AIC lag choice) per series."""
+def adf_test(series: DataFrame, keys: str | Sequence[str], period: str, value: str, lags: int | None = None) -> DataFrame:
+    """Augmented Dickey-Fuller test with a constant per series; without ``lags``, the AIC chooses them."""
     ks = _keys(keys)
     key_schema = series.select(*ks).schema.simpleString()[len("struct<"):-1]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(period)
-        res = adf(pdf[value].to_numpy(dtype=float))
+        res = adf(pdf[value].to_numpy(dtype=float), lags)
         head = {k: pdf[k].iloc[0] for k in ks}
         return pd.DataFrame([{**head, "n": len(pdf), **res}])
 
@@ -145,6 +148,37 @@ def forecast_backtest(split: DataFrame, keys: str | Sequence[str], period: str,
     return kept.groupBy(*ks).applyInPandas(run, schema)
 
 
+def forecast_scorecard(split: DataFrame, keys: str | Sequence[str], period: str, value: str) -> DataFrame:
+    """Whether ARIMA(1,1,1) forecasts beat repeating the last training value, per series.
+
+    Points count as successive whatever lies between them. Columns: keys, n_train, n_test, phi, theta,
+    arima_mae and naive_mae (mean absolute errors over the test points), best ('arima' or 'naive').
+    With fewer than four training points there is no fit; a series without any has no row.
+    """
+    ks = _keys(keys)
+    key_schema = split.select(*ks).schema.simpleString()[len("struct<"):-1]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(period)
+        train, test = (pdf.loc[pdf["side"] == side, value].to_numpy(dtype=float) for side in ("train", "test"))
+        if not len(train):
+            return pd.DataFrame()
+        row = {k: pdf[k].iloc[0] for k in ks} | {"n_train": len(train), "n_test": len(test), "phi": None, "theta": None,
+                                                 "arima_mae": None, "naive_mae": None, "best": "naive"}
+        if len(test):
+            row["naive_mae"] = float(np.abs(test - train[-1]).mean())
+        if len(train) >= 4:
+            row["phi"], row["theta"] = least_squares_111(np.diff(train))
+            if len(test):
+                row["arima_mae"] = float(np.abs(test - forecast111(train, row, len(test))).mean())
+                row["best"] = "arima" if row["arima_mae"] < row["naive_mae"] else "naive"
+        return pd.DataFrame([row])
+
+    kept = split.select(*ks, period, F.col(value).cast("double"), "side")
+    return kept.groupBy(*ks).applyInPandas(run, f"{key_schema}, n_train bigint, n_test bigint, phi double, theta double, "
+                                                "arima_mae double, naive_mae double, best string")
+
+
 # ---------------------------------------------------------------- numerics (per series)
 
 # MacKinnon (1994) approximate p-value surface for the constant-only ADF test:
@@ -184,18 +218,18 @@ def _adf_design(y: np.ndarray, lags: int, nobs: int | None = None):
     return dy[len(dy) - nobs:], x
 
 
-def adf(y: np.ndarray) -> dict:
-    """ADF statistic (t-value of the lagged level), AIC-chosen lags and p-value."""
+def adf(y: np.ndarray, lags: int | None = None) -> dict:
+    """ADF statistic (t-value of the lagged level), lags (chosen by AIC if not given) and p-value."""
     n = len(y)
     skipped = {"lags": None, "statistic": None, "pvalue": None, "status": "skipped"}
     if n < 4 or np.ptp(y) == 0:
         return skipped
-    maxlag = int(math.ceil(12.0 * (n / 100.0) ** 0.25))
+    maxlag = int(math.ceil(12.0 * (n / 100.0) ** 0.25)) if lags is None else lags
     nobs = len(y) - 1 - maxlag
     if nobs < 1:
         return skipped
     best = None
-    for p in range(maxlag + 1):
+    for p in range(maxlag + 1) if lags is None else [lags]:
         dy, x = _adf_design(y, p, nobs)
         if x.shape[0] <= x.shape[1]:
             continue
@@ -234,35 +268,29 @@ def _css(w: np.ndarray, phi: float, theta: float) -> tuple[float, np.ndarray]:
     return float(e[1:] @ e[1:]), e
 
 
-def _nelder_mead(f, x0: np.ndarray, steps: int = 400, tol: float = 1e-10) -> np.ndarray:
-    simplex = [x0] + [x0 + np.eye(len(x0))[i] * 0.5 for i in range(len(x0))]
-    values = [f(x) for x in simplex]
-    for _ in range(steps):
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) <= tol * (1 + abs(values[0])):
-            break
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        refl = centroid + (centroid - worst)
-        fr = f(refl)
-        if fr < values[0]:
-            exp = centroid + 2 * (centroid - worst)
-            fe = f(exp)
-            simplex[-1], values[-1] = (exp, fe) if fe < fr else (refl, fr)
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = refl, fr
-        else:
-            contr = centroid + 0.5 * (worst - centroid)
-            fc = f(contr)
-            if fc < values[-1]:
-                simplex[-1], values[-1] = contr, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (s - best) for s in simplex[1:]]
-                values = [values[0]] + [f(s) for s in simplex[1:]]
-    return simplex[int(np.argmin(values))]
+# Values of theta tried at first, dense near -1 and 1, where the fit changes fastest; then between the best's neighbours.
+_THETAS = np.sin(np.linspace(-np.pi / 2, np.pi / 2, 403))[1:-1]
+_NEAR_ONE = 1 - 1e-9
+
+
+def least_squares_111(w: np.ndarray) -> tuple[float, float]:
+    """The phi and theta, both between -1 and 1, with the least conditional sum of squares.
+
+    With theta fixed, the errors are a line in phi, so its best value is known. That leaves
+    one number to search for, over its whole range, so no start can lead to a poorer fit.
+    """
+    thetas = _THETAS
+    for _ in range(4):
+        a, b = np.zeros((2, len(w), len(thetas)))
+        for t in range(1, len(w)):
+            a[t] = w[t] - thetas * a[t - 1]
+            b[t] = w[t - 1] - thetas * b[t - 1]
+        weight = (b * b).sum(axis=0)
+        phis = np.clip((a * b).sum(axis=0) / np.where(weight > 0, weight, 1), -_NEAR_ONE, _NEAR_ONE)
+        best = int(np.argmin(((a - phis * b) ** 2).sum(axis=0)))
+        found = float(phis[best]), float(thetas[best])
+        thetas = np.linspace(thetas[max(best - 1, 0)], thetas[min(best + 1, len(thetas) - 1)], 41)
+    return found
 
 
 def arima111(y: np.ndarray) -> dict:
@@ -272,14 +300,7 @@ def arima111(y: np.ndarray) -> dict:
     if len(y) < 5 or np.ptp(y) == 0:
         return empty
     w = np.diff(y)
-    scale = float(np.std(w)) or 1.0
-    ws = w / scale
-
-    def objective(z: np.ndarray) -> float:
-        return _css(ws, math.tanh(z[0]), math.tanh(z[1]))[0]
-
-    z = _nelder_mead(objective, np.array([0.1, 0.1]))
-    phi, theta = math.tanh(z[0]), math.tanh(z[1])
+    phi, theta = least_squares_111(w)
     css, _ = _css(w, phi, theta)
     m = len(w) - 1
     sigma2 = css / m

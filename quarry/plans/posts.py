@@ -16,7 +16,7 @@ from ..operators import aggregates as agg
 from ..operators import joins
 from ..operators.relational import bin_records, distinct_periods, number_by, sorted_values_by
 from ..session import job_path
-from ..sources import COUNT_COLUMNS, SCHEMAS, parse_delimited, read_csv_back, read_table, write_csv, write_lines
+from ..sources import COUNT_COLUMNS, SCHEMAS, parse_delimited, read_csv_back, read_fields, read_table, write_csv, write_lines
 from ..sources.files import write_partitioned
 from ..sources.records import mixed_rows
 
@@ -252,10 +252,7 @@ def post_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per cleaned post type (NULL type included), saved as tab-separated lines."""
     counts = agg.count_by(posts_cleaned(spark, data_dir).select("status_type"), "status_type")
     path = write_lines(counts, job_path(spark, data_dir, "post_type_counts"), sep="\t")
-    parts = F.split(F.col("value"), "\t")
-    key = F.get(parts, 0)
-    return spark.read.text(path).select(
-        F.when(key != "", key).alias("status_type"), F.get(parts, 1).cast("bigint").alias("n"))
+    return read_fields(spark, path, counts.columns).withColumn("n", F.col("n").cast("bigint"))
 
 
 def mean_reactions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,14 @@ def review_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.transform(test))
 
 
+def fit_rating_model(reviews: DataFrame, path: str) -> str:
+    """Fit the classifier of :func:`review_text_classifier` to all rated reviews and save it at ``path``."""
+    rated = fe.clean_labeled_text(reviews, "review_text", "rating").where(F.col("reason").isNull())
+    model = models.text_classifier(rated.withColumn("label", F.col("rating").cast("double")), "review_text", num_features=HASH_WIDTH)
+    model.write().overwrite().save(path)
+    return path
+
+
 def review_tfidf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reviews rated from TF-IDF words with L2-regularised LR (200 iterations, 0.09)."""
     train, test = _split(spark, data_dir)

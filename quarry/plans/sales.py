@@ -50,3 +50,8 @@ def series_arima_forecast(spark: SparkSession, data_dir: str,
 def series_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on each shop's first 80% of months; forecast and actual for the rest, by month."""
     return ts.forecast_backtest(series_time_split(spark, data_dir), "shop", "month", "sales")
+
+
+def shop_forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop, whether ARIMA(1,1,1) forecasts of the held-out months beat repeating the last known sale."""
+    return ts.forecast_scorecard(series_time_split(spark, data_dir), "shop", "month", "sales")

@@ -79,13 +79,35 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> str:
-    """Save rows as text lines, fields joined by ``sep`` (key/value text output)."""
-    line: Column = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(""))
-                                      for c in df.columns])
-    df.select(line.alias("value")).write.mode(mode).text(path)
+    """Save rows as text lines, fields joined by ``sep`` (key/value text output).
+
+    NULL is written as empty text. Inside a field, ``sep`` is written as \\t, a line feed as
+    \\n, a carriage return as \\r and a backslash as two; :func:`read_fields` undoes it.
+    """
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        for sign, written in (("\\", "\\\\"), (sep, "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+            text = F.replace(text, F.lit(sign), F.lit(written))
+        return text
+
+    df.select(F.concat_ws(sep, *map(field, df.columns)).alias("value")).write.mode(mode).text(path)
     return path
 
 
+def read_fields(spark: SparkSession, path: str, columns: Sequence[str], sep: str = "\t") -> DataFrame:
+    """Lines written by :func:`write_lines` as string columns; empty text is NULL."""
+    def plain(field: Column) -> Column:
+        # Between doubled backslashes, a single one marks a replaced sign.
+        def signs(part: Column) -> Column:
+            for sign, written in ((sep, "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+                part = F.replace(part, F.lit(written), F.lit(sign))
+            return part
+        return F.array_join(F.transform(F.split(field, r"\\\\"), signs), "\\")
+
+    fields = [split_field("value", sep, i) for i in range(len(columns))]
+    return spark.read.text(path).select(*[F.when(f != "", plain(f)).alias(name) for f, name in zip(fields, columns)])
+
+
 def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite",
                       fmt: str = "parquet") -> str:
     """Write one sub-folder per value of ``by`` so readers can prune partitions."""

@@ -9,10 +9,12 @@ nor loses rows.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.features import RATING_UNREADABLE, clean_labeled_text
 from ..sources import SCHEMAS
 from ..sources.files import CSV_TEXT_OPTIONS
 from . import runners
@@ -99,6 +101,16 @@ def hourly_station_starts(spark: SparkSession, source_dir: str, work_dir: str) -
                   .select("window_start", "from_station_id", "n")
 
 
+def unrated_reviews(spark: SparkSession, source_dir: str, model_path: str, work_dir: str) -> DataFrame:
+    """Reviews with a text but no readable rating, each with the rating that a saved model predicts."""
+    model = PipelineModel.load(model_path)
+    reviews = clean_labeled_text(runners.stream_files(spark, source_dir, SCHEMAS["reviews"]), "review_text", "rating")
+    unrated = reviews.where(F.col("reason") == RATING_UNREADABLE).select("review_id", "review_text")
+    scored = model.transform(unrated).select("review_id", "review_text", F.col("prediction").cast("int").alias("prediction"))
+    runners.stream_to_files(scored, f"{work_dir}/out", f"{work_dir}/checkpoint")
+    return spark.read.schema(scored.schema).parquet(f"{work_dir}/out")
+
+
 def socket_word_count(spark: SparkSession, host: str, port: int = 9999) -> DataFrame:
     """Running word count over lines read from a socket (start it with a complete-mode sink)."""
     return tr.stream_word_count(runners.stream_socket(spark, host, port))

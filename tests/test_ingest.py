@@ -64,3 +64,25 @@ def test_restart_and_replay_repeat_and_lose_nothing(spark):
     raw = second.selectExpr("*", f"cast(null as string) as {ingest.UNREADABLE}")
     ingest.save_new_posts(raw, 1, work)
     assert _sorted(ingest.csv_post_ingest(spark, land, work)) == want
+
+
+def test_unrated_reviews_get_the_same_ratings_however_they_arrive(spark):
+    from quarry.plans.reviews import fit_rating_model
+    from quarry.streaming import jobs
+    schema = SCHEMAS["reviews"]
+
+    def review(number, text, rating):  # made up for the test
+        return (number, 1, 30, None, text, rating, 1, 0, "d", "d", "c")
+    rated = [review(i, f"{'lovely soft' if i % 2 else 'awful torn'} dress {i % 7}", "5" if i % 2 else " 1.0") for i in range(60)]
+    unrated = [review(100 + i, text, rating) for i, (text, rating) in enumerate(
+        [(" lovely soft dress ", "five"), ("awful torn dress", None), ("lovely soft dress", ""), (" ", "?"), (None, None), ("awful torn", "5d")])]
+    model = fit_rating_model(spark.createDataFrame(rated, schema), _folder())
+    results = []
+    for cuts in ([rated + unrated], [unrated[:1], rated + unrated[1:3], unrated[3:]]):
+        land, work = _folder(), _folder()
+        for i, rows in enumerate(cuts):  # the stream stops and starts again after every file
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(land)
+            found = jobs.unrated_reviews(spark, land, model, work)
+        results.append(_sorted(found))
+    assert results[0] == results[1] == [(100, "lovely soft dress", 5), (101, "awful torn dress", 1),
+                                        (102, "lovely soft dress", 5), (105, "awful torn", 1)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.column_types import column_types
 from quarry.plans import posts, posts_sql
-from quarry.sources import read_csv, read_table, write_csv
+from quarry.functions.numbers import parse_whole_number
+from quarry.sources import read_csv, read_fields, read_table, write_csv, write_lines
 from quarry.sources.records import fields, mixed_rows, read_records
 from tests.oracle import assert_same
 
@@ -87,3 +88,17 @@ def test_growth_between_mixed_exports_matches_sql(spark, odd_dir):
     rows = [[r["feed"], *[r[c] for c in names]] for r in table.collect()]
     text = _as_csv([[feed, *names] for feed in ("FB2", "FB3")] + rows + [["FB3", *names]])
     assert_same(posts.export_growth(read_records(spark, _write(text))), posts_sql.EXPORT_GROWTH_SQL, odd_dir)
+
+
+def test_lines_give_back_every_sign(spark, scratch):
+    rows = [("a\tb", "1"), ("\\t", "\\"), ("x\\\n\r\n", None), ("\\\\n\t\t", "|")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    for sep in ("\t", "|"):
+        back = read_fields(spark, write_lines(df, scratch, sep), ["k", "v"], sep)
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_whole_numbers_take_no_type_suffix(spark):
+    texts = ["5", " 4.0 ", "-3", "1e1", "5d", "5f", "0x10", "5.5", "", "NaN", None, "3\n", "Infinity"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(parse_whole_number("t")).collect()] == [5, 4, -3, 10] + [None] * 9

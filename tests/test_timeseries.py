@@ -106,3 +106,49 @@ def test_forecast_continues_a_trend_and_backtest_aligns_months(spark):
     bt = ts.forecast_backtest(split, "shop", "month", "sales").collect()
     assert len(bt) == 24 - math.floor(0.8 * 24)
     assert all(abs(r["actual"] - r["forecast"]) < 2 for r in bt)
+
+
+def _squares(w, phi, theta):
+    e, total = np.zeros(np.broadcast(phi, theta).shape), 0.0
+    for t in range(1, len(w)):
+        e = w[t] - phi * w[t - 1] - theta * e
+        total = total + e * e
+    return total
+
+
+@pytest.mark.parametrize("kind", ["noise", "trend", "waves", "jumps", "short", "flat"])
+def test_least_squares_stay_close_to_the_best_of_a_fine_grid(kind):
+    rng = np.random.default_rng(5)
+    y = {"noise": rng.normal(0, 50, 90), "trend": 7.0 * np.arange(80) + rng.normal(0, 1, 80),
+         "waves": 100 * np.sin(np.arange(100) / 2) + rng.normal(0, 5, 100), "jumps": np.repeat(rng.normal(0, 90, 9), 9),
+         "short": np.array([3.0, 9.0, 4.0, 4.0]), "flat": np.full(20, 5.0)}[kind]
+    w = np.diff(y)
+    phi, theta = ts.least_squares_111(w)
+    assert -1 < phi < 1 and -1 < theta < 1
+    grid = np.sin(np.linspace(-np.pi / 2, np.pi / 2, 1500))[1:-1]
+    assert _squares(w, phi, theta) <= _squares(w, grid[:, None], grid).min() + 0.001 * (w @ w)
+
+
+def test_scorecard_compares_forecasts_with_the_last_training_value(spark):
+    rows = (_series_rows("line", [100 + 5 * i for i in range(30)]) + _series_rows("few", [9, 1, 5, 7]) + _series_rows("one", [4])
+            + _series_rows("gaps", [1, None, 3, 4, None, 9, 2, 8]))
+    df = spark.createDataFrame(rows, "shop string, month date, sales bigint")
+    got = {r["shop"]: r for r in ts.forecast_scorecard(ts.time_split(df, "shop", "month", "sales"), "shop", "month", "sales").collect()}
+    assert set(got) == {"line", "few", "gaps"}
+    assert got["line"]["best"] == "arima" and got["line"]["arima_mae"] < 1
+    assert got["line"]["naive_mae"] == np.mean([5 * i for i in range(1, 7)])
+    assert tuple(got["few"])[1:] == (3, 1, None, None, None, 2.0, "naive")
+    phi, theta = got["gaps"]["phi"], got["gaps"]["theta"]
+    d, e = [2, 1, 5], 0.0  # training values 1, 3, 4, 9
+    for t in (1, 2):
+        e = d[t] - phi * d[t - 1] - theta * e
+    step = phi * d[-1] + theta * e
+    want = (abs(9 + step - 2) + abs(9 + step + phi * step - 8)) / 2
+    assert got["gaps"]["arima_mae"] == pytest.approx(want) and got["gaps"]["naive_mae"] == 4
+
+
+def test_series_by_day_and_fixed_lags(spark):
+    rows = [("a", dt.datetime(2024, 1, 30, 7), 1), ("a", dt.datetime(2024, 1, 30, 9), 2), ("a", dt.datetime(2024, 2, 1, 0), 4)]
+    got = ts.to_series(spark.createDataFrame(rows, "k string, at timestamp, v bigint"), "k", "at", "v", grain="day").collect()
+    assert sorted((r["at"].day, r["v"], r["n_rows"]) for r in got) == [(1, 4, 1), (30, 3, 2), (31, None, 0)]
+    assert ts.adf(np.random.default_rng(1).normal(size=60), lags=2)["lags"] == 2
