@@ -33,15 +33,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def every(round_no: int, interval: int, df: DataFrame) -> DataFrame:
+def every(round_no: int, interval: int, df: DataFrame, held: list[DataFrame]) -> DataFrame:
     """Checkpoint every ``interval`` rounds and cache in between.
 
     A lost executor then recomputes at most ``interval`` rounds from the last
-    checkpoint, while short runs do not pay a write per round.
+    checkpoint, while short runs do not pay a write per round. ``held`` lists the
+    cached rounds, which are released at the next checkpoint.
     """
     if interval <= 1 or (round_no + 1) % interval == 0:
-        return checkpointed(df)
-    return df.persist()
+        kept = checkpointed(df)
+        while held:
+            held.pop().unpersist()
+        return kept
+    held.append(df.persist())
+    return held[-1]
 
 
 def build_graph(df: DataFrame, src: str | Column, dst: str | Column,
@@ -157,13 +162,13 @@ def pagerank(g: Graph, reset: float = 0.15, max_iter: int = 10,
     # the edge shares are not shuffled again.
     share = checkpointed(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     vertices = checkpointed(g.vertices.select("id"))
-    ranks = vertices.withColumn("pagerank", F.lit(1.0))
+    ranks, held = vertices.withColumn("pagerank", F.lit(1.0)), []
     for i in range(max_iter):
         contrib = (share.join(ranks.withColumnRenamed("id", "src"), "src")
                         .groupBy(F.col("dst").alias("id"))
                         .agg(F.sum(F.col("pagerank") * F.col("p")).alias("c")))
         ranks = every(i, checkpoint_interval, vertices.join(contrib, "id", "left").select(
-            "id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("c", F.lit(0.0))).alias("pagerank")))
+            "id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("c", F.lit(0.0))).alias("pagerank")), held)
     totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("pagerank").alias("s")).first()
     if not totals["n"]:
         return ranks
@@ -223,20 +228,63 @@ def _spread(marks: DataFrame, edges: DataFrame) -> DataFrame:
         marks = new
 
 
+def _contract_chains(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """Replace every chain of vertices with one edge in and one out by an edge; None if there is none.
+
+    Returns the edges left, (id, u, w) for the vertices of chains that led from u to w, and (id, root) for
+    those of loops that nothing enters or leaves. Every round doubles the steps that a vertex has looked ahead.
+    """
+    ends = edges.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+                                          F.struct(F.col("dst").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("in")))).alias("e"))
+    inner = stored(ends.groupBy("e.id").agg(F.sum("e.out").alias("out"), F.sum("e.in").alias("in"))
+                       .where("out = 1 and in = 1").select("id"), "inner")
+    count = inner.count()
+    if not count:
+        return None
+    from_inner = edges.join(inner.withColumnRenamed("id", "src"), "src")
+    onward = from_inner.join(inner.select(F.col("id").alias("dst"), F.lit(True).alias("more")), "dst", "left")
+    # The farthest vertex seen ahead in the chain, whether the chain ends there, and the smallest id on the way.
+    ahead = stored(onward.select(F.col("src").alias("id"), F.when(F.col("more"), F.col("dst")).otherwise(F.col("src")).alias("last"),
+                                 F.col("more").isNull().alias("ends"), F.col("src").alias("least")), "ahead")
+    steps = 1
+    while steps < count and not ahead.where("not ends").isEmpty():
+        jump = ahead.select(F.col("id").alias("last"), F.col("last").alias("next"), F.col("ends").alias("over"), F.col("least").alias("low"))
+        moved = ahead.where("not ends").join(jump, "last").select("id", F.col("next").alias("last"), F.col("over").alias("ends"),
+                                                                  F.least("least", "low").alias("least"))
+        ahead = stored(ahead.where("ends").unionByName(moved), "ahead")
+        steps *= 2
+    chains = ahead.where("ends").select("id", "last")
+    heads = (edges.join(inner.withColumnRenamed("id", "src"), "src", "left_anti")
+                  .join(chains.withColumnRenamed("id", "dst"), "dst").select("last", F.col("src").alias("u")))
+    tails = edges.select(F.col("src").alias("last"), F.col("dst").alias("w"))
+    bridges = stored(heads.join(tails, "last"), "bridges")
+    rest = (edges.join(inner.withColumnRenamed("id", "src"), "src", "left_anti")
+                 .join(inner.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst"))
+    new = bridges.where("u != w").select(F.col("u").alias("src"), F.col("w").alias("dst"))
+    return (stored(rest.unionByName(new).distinct(), "edges"), chains.join(bridges, "last").select("id", "u", "w"),
+            ahead.where("not ends").select("id", F.col("least").alias("root")))
+
+
 def strong_components(g: Graph) -> DataFrame:
     """Strongly connected components, each labelled by its smallest vertex id.
 
-    Vertices without an in- or out-edge are components of their own; they are
-    trimmed until none is left. Then every vertex is coloured with the first one,
-    in hashed order, that reaches it. Those that reach their colour's vertex
+    Chains are first replaced by single edges, and vertices without an in- or out-edge, which are
+    components of their own, are trimmed, until neither is left. Then every vertex is coloured with the
+    first one, in hashed order, that reaches it. Those that reach their colour's vertex
     within the colour are its component; they leave the graph, and only edges
-    inside a colour are carried into the next pass.
+    inside a colour are carried into the next pass. At last the vertices of a chain join the
+    component of its two ends if both have the same.
     """
     edges = stored(g.edges.where("src != dst").select("src", "dst").distinct(), "edges")
-    parts = []
+    parts, contracted = [], []
     while True:
         size, before = edges.count(), -1
         while size != before:
+            found = _contract_chains(edges)
+            if found:
+                edges, chains, loops = found
+                contracted.append(chains)
+                parts.append(loops)
             both = edges.select(F.col("src").alias("id")).intersect(edges.select(F.col("dst").alias("id")))
             edges = stored(edges.join(both.withColumnRenamed("id", "src"), "src", "left_semi")
                                 .join(both.withColumnRenamed("id", "dst"), "dst", "left_semi")
@@ -261,6 +309,14 @@ def strong_components(g: Graph) -> DataFrame:
     for part in parts[1:]:
         found = found.unionByName(part)
     found = stored(found, "found")
+    # Ends of a chain may lie in chains that were replaced later, so those are settled first.
+    for chains in reversed(contracted):
+        ends = [found.select(F.col("id").alias(end), F.col("root").alias(f"{end}_root")) for end in ("u", "w")]
+        roots = [F.coalesce(f"{end}_root", end) for end in ("u", "w")]
+        joined = chains.join(ends[0], "u", "left").join(ends[1], "w", "left").where(roots[0] == roots[1])
+        found = stored(found.unionByName(joined.select("id", roots[0].alias("root"))), "found")
+    # A vertex may lead its own component only through chains, and is then not listed itself.
+    found = found.unionByName(found.select(F.col("root").alias("id"), "root")).distinct()
     named = found.join(found.groupBy("root").agg(F.min("id").alias("component")), "root").select("id", "component")
     return g.vertices.select("id").join(named, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"))
@@ -275,7 +331,7 @@ def label_propagation(g: Graph, max_iter: int = 5, checkpoint_interval: int = 5)
     without neighbours keep their own label.
     """
     w = checkpointed(_weighted(g).select("src", "dst", F.col("w").cast("bigint").alias("w")))
-    labels = checkpointed(g.vertices.select("id", F.col("id").alias("label")))
+    labels, held = checkpointed(g.vertices.select("id", F.col("id").alias("label"))), []
     for i in range(max_iter):
         to_dst = w.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label", "w")
@@ -285,31 +341,40 @@ def label_propagation(g: Graph, max_iter: int = 5, checkpoint_interval: int = 5)
         best = votes.groupBy("id").agg(
             F.min(F.struct((-F.col("votes")).alias("nv"), F.col("label"))).alias("b"))
         labels = every(i, checkpoint_interval, labels.join(best, "id", "left").select(
-            "id", F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
+            "id", F.coalesce(F.col("b.label"), F.col("label")).alias("label")), held)
     return labels
 
 
-def bfs(g: Graph, source: str, target: str, max_length: int = 2) -> DataFrame:
-    """All shortest directed paths from ``source`` to ``target`` of at most ``max_length`` legs.
+def shortest_paths(g: Graph, start: Column | str, goal: Column | str, max_length: int = 2) -> DataFrame:
+    """All shortest directed paths from any vertex that fits ``start`` to any that fits ``goal``.
 
-    Expands layer by layer from the source, only into vertices not reached
-    at an earlier depth (every vertex on a shortest path sits at its own
-    distance), and stops at the first depth that reaches the target.
+    ``start`` and ``goal`` are conditions on the columns of the vertices. Only paths of the least number of
+    legs, up to ``max_length``, are returned: path (ids in order) and length. Each layer keeps its vertices
+    and the edges that first reached them; paths are put together at the end, from the goals back.
     """
-    spark = g.edges.sparkSession
-    if source == target:
-        return spark.createDataFrame([([source], 0)], "path array<string>, length int")
-    links = g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    paths = spark.createDataFrame([([source], source)], "path array<string>, last string")
-    seen = spark.createDataFrame([(source,)], "id string")
-    for depth in range(1, max_length + 1):
-        step = (paths.join(links.withColumnRenamed("src", "last"), "last")
-                     .join(seen.withColumnRenamed("id", "dst"), "dst", "left_anti")
-                     .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("last")))
-        step = checkpointed(step)
-        hits = step.where(F.col("last") == target)
-        if hits.limit(1).count() > 0:
-            return hits.select("path", F.lit(depth).cast("int").alias("length")).distinct()
-        seen = checkpointed(seen.unionByName(step.select(F.col("last").alias("id"))).distinct())
-        paths = step
-    return spark.createDataFrame([], "path array<string>, length int")
+    ids = g.vertices.schema["id"].dataType.simpleString()
+    goals = stored(g.vertices.where(goal).select("id").distinct(), "goals")
+    reached = stored(g.vertices.where(start).select("id").distinct(), "layer")
+    links = g.edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    seen, steps = reached, []
+    while True:
+        hits = stored(reached.join(goals, "id", "left_semi"), "hits")
+        if not hits.isEmpty():
+            break
+        if len(steps) == max_length or reached.isEmpty():
+            return g.edges.sparkSession.createDataFrame([], f"path array<{ids}>, length int")
+        step = stored(links.join(reached.withColumnRenamed("id", "src"), "src", "left_semi")
+                           .join(seen.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst").distinct(), "step")
+        steps.append(step)
+        reached = step.select(F.col("dst").alias("id")).distinct()
+        seen = seen.unionByName(reached)
+    paths = hits.select(F.array("id").alias("path"), F.col("id").alias("first"))
+    for step in reversed(steps):
+        back = step.withColumnRenamed("dst", "first")
+        paths = paths.join(back, "first").select(F.concat(F.array("src"), "path").alias("path"), F.col("src").alias("first"))
+    return paths.select("path", F.lit(len(steps)).alias("length"))
+
+
+def bfs(g: Graph, source: str, target: str, max_length: int = 2) -> DataFrame:
+    """All shortest directed paths from ``source`` to ``target`` of at most ``max_length`` legs."""
+    return shortest_paths(g, F.col("id") == source, F.col("id") == target, max_length)

@@ -7,9 +7,11 @@ predictions alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 
 def regression_metrics(df: DataFrame, label: str = "label",
                        prediction: str = "prediction") -> DataFrame:
@@ -93,43 +95,43 @@ def scatter_grid(df: DataFrame, x: str, y: str, group: str | None = None,
                 .groupBy(*keys, "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n")))
 
 
+# Clusters whose summaries are joined to a row at once.
+CLUSTERS = 500
+
+
 def silhouette(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
     """Mean silhouette under squared Euclidean distance, exactly.
 
     The mean squared distance from a point p to the rows of cluster C is
-    |p|² - 2 p·mean(C) + mean(|q|² over C), so one aggregation per cluster
-    (count, mean vector, mean squared norm) is all each row needs; the
-    per-cluster summary (one row per cluster) is folded into the expression.
+    |p|² - 2 p·mean(C) + mean(|q|² over C), so one summary per cluster
+    (count, mean vector, mean squared norm) is all each row needs. The summaries are
+    joined in blocks, so there may be any number of clusters.
     Own cluster excludes the row itself; a row alone in its cluster scores 0.
     """
-    norm2 = sum(F.col(f) * F.col(f) for f in features)
-    rows = df.where(F.col(cluster).isNotNull()).select(cluster, *features, norm2.alias("__n2"))
-    stats = rows.groupBy(cluster).agg(
-        F.count(F.lit(1)).alias("cnt"), F.avg("__n2").alias("q2"),
-        *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(features)]).collect()
-    if not stats:
+    point = F.array(*[F.col(f).cast("double") for f in features])
+    rows = df.where(F.col(cluster).isNotNull()).select(F.col(cluster).alias("cluster"), point.alias("p")).withColumn(
+        "p2", F.aggregate("p", F.lit(0.0), lambda n, x: n + x * x))
+    stats = stored(rows.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("p2").alias("q2"),
+        F.array(*[F.avg(F.get("p", F.lit(i))) for i in range(len(features))]).alias("mean")), "clusters")
+    clusters = stats.count()
+    if not clusters:
         return rows.sparkSession.createDataFrame([], "n bigint, clusters bigint, silhouette double")
 
-    def mean_dist(s) -> F.Column:
-        dot = sum(F.col(f) * F.lit(float(s[f"m_{i}"])) for i, f in enumerate(features))
-        return F.col("__n2") - 2 * dot + F.lit(float(s["q2"]))
-
-    own = None
-    other = None
-    for s in stats:
-        is_own = F.col(cluster) == F.lit(s[cluster])
-        d = mean_dist(s)
-        cnt = s["cnt"]
-        a = d * F.lit(cnt / (cnt - 1)) if cnt > 1 else F.lit(None).cast("double")
-        own = F.when(is_own, a) if own is None else own.when(is_own, a)
-        o = F.when(~is_own, d)
-        other = o if other is None else F.least(other, o)
-    alone = F.when(F.col(cluster) == F.lit(stats[0][cluster]), F.lit(stats[0]["cnt"] == 1))
-    for s in stats[1:]:
-        alone = alone.when(F.col(cluster) == F.lit(s[cluster]), F.lit(s["cnt"] == 1))
-    a, b = own, other
-    score = F.when(alone | b.isNull(), F.lit(0.0)).otherwise(
-        F.when(F.greatest(a, b) > 0, (b - a) / F.greatest(a, b)).otherwise(F.lit(0.0)))
-    return rows.agg(F.count(F.lit(1)).alias("n"),
-                    F.lit(len(stats)).cast("bigint").alias("clusters"),
-                    F.avg(score).alias("silhouette"))
+    def distance(q2: Column, mean: Column) -> Column:
+        return F.col("p2") - 2 * F.aggregate(F.zip_with("p", mean, lambda x, y: x * y), F.lit(0.0), lambda n, x: n + x) + q2
+
+    count = -(-clusters // CLUSTERS)
+    blocks = stats.groupBy(F.pmod(F.xxhash64("cluster"), F.lit(count)).alias("block")).agg(
+        F.collect_list(F.struct("cluster", "q2", "mean")).alias("others"))
+    own = distance(F.col("q2"), F.col("mean")) * F.col("count") / F.nullif(F.col("count") - 1, F.lit(0))
+    placed = rows.join(stats, "cluster").select("cluster", "p", "p2", own.alias("a"), F.monotonically_increasing_id().alias("row"))
+    placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint"))))
+    others = F.filter("others", lambda c: c["cluster"] != F.col("cluster"))
+    near = F.array_min(F.transform(others, lambda c: distance(c["q2"], c["mean"])))
+    found = placed.join(blocks, "block", "left").select("row", "a", near.alias("b"))
+    if count > 1:
+        found = found.groupBy("row").agg(F.first("a").alias("a"), F.min("b").alias("b"))
+    most = F.greatest("a", "b")
+    score = F.when(F.col("a").isNotNull() & F.col("b").isNotNull() & (most > 0), (F.col("b") - F.col("a")) / most).otherwise(F.lit(0.0))
+    return found.agg(F.count(F.lit(1)).alias("n"), F.lit(clusters).cast("bigint").alias("clusters"), F.avg(score).alias("silhouette"))

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import graph as gr
 
@@ -218,3 +219,36 @@ def test_strong_components_of_a_chain_with_loops(spark):
     df = spark.createDataFrame(edges, "src int, dst int")
     got = {r["id"]: r["component"] for r in gr.strong_components(gr.build_graph(df, "src", "dst")).collect()}
     assert got == {v: (v // 2 * 2 if v < 12 else v) for v in {v for e in edges for v in e}}
+
+
+def test_strong_components_of_long_loops_and_chains(spark):
+    # A loop of 100,000 vertices, and one whose vertex 200,000 also leads into a chain back and a chain out.
+    n = 100_000
+    ring = spark.range(n).selectExpr("id as src", f"(id + 1) % {n} as dst")
+    odd = spark.range(200_000, 200_900).selectExpr("id as src", "id + 1 as dst")
+    more = spark.createDataFrame([(200_500, 200_000), (200_700, 200_600), (200_300, 200_301)], "src long, dst long")
+    g = gr.build_graph(ring.union(odd).union(more), "src", "dst")
+    got = gr.strong_components(g).groupBy("component").count().collect()
+    sizes = {r["component"]: r["count"] for r in got}
+    assert sizes == {0: n, 200_000: 501, 200_600: 101} | {200_000 + i: 1 for i in [*range(501, 600), *range(701, 901)]}
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_strong_components_of_sparse_graphs(spark, seed):
+    rnd = random.Random(seed)
+    edges = [(f"v{rnd.randrange(40):02d}", f"v{rnd.randrange(40):02d}") for _ in range(48)]
+    got = {r["id"]: r["component"] for r in gr.strong_components(_graph(spark, edges)).collect()}
+    assert got == brute_scc(edges)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_shortest_paths_between_sets_match_brute_force(spark, seed):
+    edges = _random_edges(seed)
+    vs, rnd = _vertices(edges), random.Random(seed)
+    for size in (1, 3):
+        starts, goals = rnd.sample(vs, size), rnd.sample(vs, size)
+        found = {p for s in starts for t in goals for p in brute_bfs(edges, s, t, 4)}
+        want = {p for p in found if len(p) == min(map(len, found))}
+        got = gr.shortest_paths(_graph(spark, edges), F.col("id").isin(starts), "id in ('%s')" % "','".join(goals), 4).collect()
+        assert {tuple(r["path"]) for r in got} == want and len(got) == len(want)
+        assert all(r["length"] == len(r["path"]) - 1 for r in got)

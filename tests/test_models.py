@@ -4,6 +4,7 @@ import itertools
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -287,3 +288,28 @@ def test_frequent_itemsets_from_baskets_table(spark):
                                     "member int, items array<string>")
     got = {tuple(r["items"]): r["freq"] for r in bk.frequent_itemsets(baskets, 0.5).collect()}
     assert got == {("a",): 2, ("b",): 2}
+
+
+@pytest.mark.parametrize("block", [500, 7])  # the second joins the clusters' summaries in many blocks
+def test_silhouette_of_many_clusters(spark, monkeypatch, block):
+    monkeypatch.setattr(metrics, "CLUSTERS", block)
+    draw = np.random.default_rng(2)
+    points, cluster = draw.normal(size=(300, 2)), draw.integers(0, 60, 300)
+    square = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    scores = []
+    for i in range(300):
+        own = (cluster == cluster[i]).sum() - 1
+        means = {c: square[i, cluster == c].mean() for c in set(cluster.tolist())}
+        a = means.pop(int(cluster[i])) * (own + 1) / max(own, 1)
+        b = min(means.values())
+        scores.append((b - a) / max(a, b) if own else 0)
+    df = spark.createDataFrame([(float(x), float(y), int(c)) for (x, y), c in zip(points, cluster)], "x double, y double, c int")
+    got = metrics.silhouette(df, ["x", "y"], "c").first()
+    assert (got["n"], got["clusters"]) == (300, len(set(cluster.tolist())))
+    assert got["silhouette"] == pytest.approx(np.mean(scores))
+
+
+def test_silhouette_of_ten_thousand_clusters(spark):
+    df = spark.range(20_000).selectExpr("cast(id div 2 as double) * 10 + id % 2 as x", "id div 2 as c")
+    got = metrics.silhouette(df, ["x"], "c").first()
+    assert got["clusters"] == 10_000 and got["silhouette"] == pytest.approx(0.99, abs=0.01)
