@@ -2,8 +2,7 @@
 
 FP-Growth is Spark's parallel implementation: item counts are aggregated
 across the cluster, then conditional trees are grown per item group on
-executors. The fitted rules are few (bounded by the frequent item sets), so
-Spark ships them to every task when completing baskets.
+executors. Baskets find their rules by the item that the fewest rules ask for.
 """
 
 from __future__ import annotations
@@ -56,8 +55,24 @@ def association_rules(model: FPGrowthModel, above: float = 0.4) -> DataFrame:
         "confidence", "lift", "support")
 
 
+def suggest_items(rules: DataFrame, baskets: DataFrame, key: str, items: str = "items") -> DataFrame:
+    """Per basket, the consequents of all rules whose antecedent it holds, minus its own items.
+
+    ``rules`` has antecedent (items) and consequent (one item). Each rule waits at its rarest item, the one in the
+    fewest antecedents, so a basket meets only rules that it may well hold. Columns: ``key``, suggestions
+    (sorted, empty if there are none). ``key`` tells the baskets apart.
+    """
+    asked = rules.select("antecedent", "consequent", F.explode("antecedent").alias("item"))
+    often = asked.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    waiting = asked.join(often, "item").groupBy("antecedent", "consequent").agg(F.min_by("item", F.struct("n", "item")).alias("item"))
+    met = baskets.select(key, F.col(items).alias("held"), F.explode(items).alias("item")).join(waiting, "item").where(
+        (F.size(F.array_except("antecedent", "held")) == 0) & ~F.array_contains("held", F.col("consequent")))
+    found = met.groupBy(key).agg(F.array_sort(F.collect_set("consequent")).alias("suggestions"))
+    return baskets.select(key).join(found, key, "left").select(
+        key, F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions"))
+
+
 def complete_baskets(model: FPGrowthModel, baskets: DataFrame, key: str,
                      items: str = "items") -> DataFrame:
     """Per basket, consequents of every rule whose antecedent it holds, minus its items."""
-    return model.transform(baskets).select(
-        key, F.array_sort(F.array_distinct("prediction")).alias("suggestions"))
+    return suggest_items(association_rules(model, above=0.0), baskets, key, items)

@@ -158,6 +158,26 @@ def number_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
         *df.columns, (F.col("__rank") - F.col("__first") + 1).alias(name))
 
 
+def with_next(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str = "next") -> DataFrame:
+    """Every row with the one after it of the same key as the struct ``name``; NULL for a key's last row.
+
+    Rows follow each other by ``order_by``, then by their other columns. The whole table is sorted into
+    ranges and stored; only the first row of each range is passed on to the range before, so a key may have any
+    number of rows. NULL is a key of its own.
+    """
+    order = [*keys, *order_by, *[c for c in df.columns if c not in keys and c not in order_by]]
+    ranges = stored(df.orderBy(*order).withColumn("__range", F.spark_partition_id()), "sorted")
+    row = F.struct(*order)
+    firsts = ranges.groupBy("__range").agg(F.min(row).alias("__first"))
+    after = firsts.select("__range", F.lead("__first").over(Window.orderBy("__range")).alias("__after"))
+    inside = F.lead(row).over(Window.partitionBy("__range").orderBy(*order))
+    joined = ranges.withColumn("__inside", inside).join(after, "__range").withColumn(name, F.coalesce("__inside", "__after"))
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"{name}.{k}"))
+    return joined.select(*df.columns, F.when(same, F.col(name)).alias(name))
+
+
 def top_k(df: DataFrame, by: str, k: int = 10, largest: bool = True,
           tiebreak: Sequence[str] = ()) -> DataFrame:
     """Largest (or smallest) ``k`` rows of ``by``, NULLs skipped, ranked."""

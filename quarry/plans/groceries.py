@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.fpm import FPGrowthModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from ..operators import aggregates as agg
 from ..operators import baskets as bk
 from ..operators.relational import number_by
 from ..session import exists, job_path
-from ..sources import read_table
+from ..sources import from_rows, read_table
 
 MIN_SUPPORT = 0.1
 MIN_CONFIDENCE = 0.2
@@ -68,3 +70,36 @@ def basket_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member, consequents of every rule (confidence >= 0.2) the basket lacks."""
     return bk.complete_baskets(basket_model(spark, data_dir), member_baskets(spark, data_dir),
                                "member_number")
+
+
+# What a shop assistant types in when nothing else is given.
+EXAMPLE_BASKETS = (("vegetable juice", "frozen fruits", "packaged fruit"), ("mayonnaise", "butter", "buns"))
+
+
+def new_basket_suggestions(spark: SparkSession, data_dir: str,
+                           baskets: Sequence[Sequence[str]] = EXAMPLE_BASKETS) -> DataFrame:
+    """Further items for baskets that are typed in, by the rules of all members; one row per basket, numbered from 1."""
+    numbered = from_rows(spark, [(i, list(items)) for i, items in enumerate(baskets, 1)], "basket int, typed array<string>")
+    held = bk.build_baskets(numbered.select("basket", F.explode("typed").alias("item")), "basket", "item")
+    held = numbered.join(held, "basket", "left").select("basket", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    return held.join(bk.complete_baskets(basket_model(spark, data_dir), held, "basket"), "basket")
+
+
+def later_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items members buy on a later day than a given one, to time offers.
+
+    A member counts for a pair if their first day with item lies before their last with later_item.
+    """
+    pieces = F.explode(F.split("item_description", "/", -1))
+    bought = (_purchases(spark, data_dir).where("visit is not null").select("member_number", "visit", pieces.alias("piece"))
+              .select("member_number", "visit", F.lower(F.trim("piece")).alias("item")).where("item != ''")
+              .groupBy("member_number", "item").agg(F.min("visit").alias("first"), F.max("visit").alias("last")))
+    members = bought.agg(F.count_distinct("member_number")).first()[0]
+    buyers = bought.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
+    later = bought.select("member_number", F.col("item").alias("later_item"), F.col("last").alias("later"))
+    pairs = (bought.join(later, "member_number").where(F.col("first") < F.col("later"))
+                   .groupBy("item", "later_item").agg(F.count(F.lit(1)).alias("members")))
+    confidence = F.col("members") / F.col("buyers")
+    return (pairs.join(buyers, "item").join(buyers.select(F.col("item").alias("later_item"), F.col("buyers").alias("later_buyers")), "later_item")
+                 .select("item", "later_item", "members", confidence.alias("confidence"),
+                         (confidence / (F.col("later_buyers") / F.lit(members))).alias("lift")))

@@ -40,3 +40,17 @@ pairs AS (
 SELECT items, CAST(freq AS BIGINT) AS freq FROM (SELECT * FROM singles UNION ALL SELECT * FROM pairs)
 WHERE freq >= ceil(0.1 * (SELECT n FROM n))
 """
+
+LATER_PURCHASES_SQL = """
+WITH bought AS (
+  SELECT DISTINCT member_number, day, item FROM (
+    SELECT member_number, try_strptime(visit_date, '%d-%m-%Y') AS day, lower(trim(unnest(string_split(item_description, '/')))) AS item
+    FROM groceries WHERE item_description IS NOT NULL)
+  WHERE item <> '' AND day IS NOT NULL),
+buyers AS (SELECT item, count(DISTINCT member_number) AS n FROM bought GROUP BY 1),
+pairs AS (SELECT a.item, b.item AS later_item, count(DISTINCT a.member_number) AS members
+          FROM bought a JOIN bought b ON a.member_number = b.member_number AND a.day < b.day GROUP BY ALL)
+SELECT p.item, later_item, CAST(members AS BIGINT) AS members, members / x.n AS confidence,
+       members / x.n / (y.n / (SELECT count(DISTINCT member_number) FROM bought)) AS lift
+FROM pairs p JOIN buyers x ON x.item = p.item JOIN buyers y ON y.item = later_item
+"""

@@ -191,6 +191,22 @@ def export_growth(records: DataFrame) -> DataFrame:
         F.count_if(F.col("after") > F.col("before")).alias("grown"))
 
 
+def page_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page and month: posts, engagement, change of reactions on the month before, and the best post."""
+    counts = ["num_reactions", "num_comments", "num_shares"]
+    good = posts_good(spark, data_dir)
+    latest = F.max_by(F.struct("published", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]), F.struct("loaded_at", "feed"))
+    current = good.groupBy("status_id").agg(latest.alias("post")).select(
+        "status_id", F.substring_index("status_id", "_", 1).alias("page_id"), F.trunc("post.published", "month").alias("month"), "post.*")
+    months = current.groupBy("page_id", "month").agg(
+        F.count(F.lit(1)).alias("posts"), *[F.sum(c).alias(c[4:]) for c in counts],
+        F.min(F.struct((-F.col("num_reactions")).alias("less"), "status_id"))["status_id"].alias("top_post"))
+    before = months.select("page_id", F.add_months("month", 1).alias("month"), F.col("reactions").alias("previous_reactions"))
+    change = F.col("reactions") / F.nullif(F.col("previous_reactions"), F.lit(0)) - 1
+    return months.join(before, ["page_id", "month"], "left").select(
+        "page_id", "month", "posts", "reactions", "comments", "shares", "previous_reactions", change.alias("change"), "top_post")
+
+
 # ---------------------------------------------------------------- whole-table counts
 
 def distinct_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,16 @@ SELECT column_name, type, CAST(filled AS BIGINT) AS filled, CAST(distinct_values
        CAST(filled - CASE type WHEN 'bigint' THEN whole WHEN 'double' THEN number WHEN 'timestamp' THEN moment ELSE filled END AS BIGINT) AS misfits
 FROM typed
 """
+
+PAGE_MONTHLY_REPORT_SQL = GOOD_POSTS_CTE + """,
+latest AS (SELECT *, row_number() OVER (PARTITION BY status_id ORDER BY loaded_at DESC, feed DESC) AS r FROM good),
+current AS (SELECT status_id, split_part(status_id, '_', 1) AS page_id, CAST(date_trunc('month', published) AS DATE) AS month,
+                   coalesce(num_reactions, 0) AS reactions, coalesce(num_comments, 0) AS comments, coalesce(num_shares, 0) AS shares
+            FROM latest WHERE r = 1),
+months AS (SELECT page_id, month, count(*) AS posts, sum(reactions) AS reactions, sum(comments) AS comments, sum(shares) AS shares,
+                  first(status_id ORDER BY reactions DESC, status_id) AS top_post FROM current GROUP BY ALL)
+SELECT m.page_id, m.month, CAST(m.posts AS BIGINT) AS posts, CAST(m.reactions AS BIGINT) AS reactions, CAST(m.comments AS BIGINT) AS comments,
+       CAST(m.shares AS BIGINT) AS shares, CAST(b.reactions AS BIGINT) AS previous_reactions,
+       m.reactions / nullif(b.reactions, 0) - 1 AS change, m.top_post
+FROM months m LEFT JOIN months b ON b.page_id = m.page_id AND b.month + INTERVAL 1 MONTH = m.month
+"""

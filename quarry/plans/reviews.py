@@ -84,6 +84,26 @@ def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))).alias("tfidf"))
 
 
+def review_objections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and word, how much likelier reviews against a garment hold it than those in favour.
+
+    ratio above 1 speaks against. Shares are smoothed by one review of either kind.
+    """
+    text = F.trim("review_text")
+    reviews = reviews_table(spark, data_dir).where((text != "") & F.col("recommended").isin(0, 1)).select(
+        "department_name", (F.col("recommended") == 0).alias("against"), text.alias("review_text"))
+    words = _words(reviews).select("department_name", "against", F.explode(F.array_distinct("words")).alias("word")).where("word != ''")
+
+    def sides(rows: DataFrame, keys: list[str], against: str, in_favour: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count_if("against").alias(against), F.count_if(~F.col("against")).alias(in_favour))
+
+    totals = sides(reviews, ["department_name"], "all_against", "all_in_favour").withColumnRenamed("department_name", "department")
+    found = sides(words, ["department_name", "word"], "against", "in_favour").join(
+        totals, F.col("department_name").eqNullSafe(F.col("department")))
+    share = [(F.col(c) + 1) / (F.col(f"all_{c}") + 2) for c in ("against", "in_favour")]
+    return found.select("department_name", "word", "against", "in_favour", (share[0] / share[1]).alias("ratio"))
+
+
 # ---------------------------------------------------------------- classifiers
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

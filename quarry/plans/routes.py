@@ -138,3 +138,18 @@ def airport_pagerank_top(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     ranks = gr.pagerank(route_graph(spark, data_dir))
     return top_k(ranks, "pagerank", n, largest=True, tiebreak=["id"]) \
         .select("rank", "id", "pagerank")
+
+
+def airport_network_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, degrees, PageRank, community and component of every airport with a route, as CSV for the route dashboard."""
+    g = route_graph(spark, data_dir)
+    g = gr.Graph(gr.checkpointed(g.vertices), gr.checkpointed(g.edges))
+    labels = gr.label_propagation(g, 5).withColumnRenamed("label", "community")
+    sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
+    place = ["name", "city", "country", "latitude", "longitude"]
+    places = (read_table(spark, data_dir, "airports").groupBy(F.coalesce("iata", "icao").alias("id"))
+              .agg(F.min_by(F.struct(*place), "airport_id").alias("place")).select("id", "place.*"))
+    table = (gr.degree_centrality(g).join(places, "id", "left").join(gr.pagerank(g), "id")
+               .join(labels.join(sizes, "community"), "id").join(gr.connected_components(g), "id"))
+    return _export(spark, data_dir, table.select("id", *place, "in_degree", "out_degree", "pagerank", "community", "community_size",
+                                                 "component"), "airport_dashboard_csv")

@@ -7,14 +7,14 @@ lower-cased, so case and padding do not split a station in two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import node_color
 from ..operators import aggregates as agg
 from ..operators import graph as gr
 from ..operators import joins
-from ..operators.relational import top_k
+from ..operators.relational import top_k, with_next
 from ..session import job_path
 from ..sources import read_csv_back, read_table, write_csv
 
@@ -126,3 +126,37 @@ def station_pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
     """PageRank of every station in the trip graph (ranks sum to the station count)."""
     return gr.pagerank(station_graph(spark, data_dir), reset=reset, max_iter=rounds) \
              .select(F.col("id").alias("station"), "pagerank")
+
+
+def bike_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes moved between trips, off (taken) and onto (brought) each station, to plan the vans that do it.
+
+    A bike was moved if its next trip starts at another station than the last one ended at.
+    """
+    trips = trips_table(spark, data_dir).select("bike_id", "start_time", "trip_id", "from_station_id", "to_station_id").distinct()
+    moves = with_next(trips, ["bike_id"], ["start_time", "trip_id"]).where(
+        F.col("to_station_id") != F.col("next.from_station_id"))
+    ends = F.array(F.struct(F.col("to_station_id").alias("station_id"), F.lit(1).alias("taken"), F.lit(0).alias("brought")),
+                   F.struct(F.col("next.from_station_id").alias("station_id"), F.lit(0).alias("taken"), F.lit(1).alias("brought")))
+    return moves.select(F.explode(ends).alias("end")).groupBy("end.station_id").agg(
+        F.sum("end.taken").alias("taken"), F.sum("end.brought").alias("brought")).withColumn("net", F.col("brought") - F.col("taken"))
+
+
+def fleet_peak_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most trips under way at once and the first moment of that, to size the fleet.
+
+    Starts and ends are counted per moment and added up within each hour; an hour begins
+    with the sum of all before it (one row per hour), so days of any size are split.
+    """
+    trips = trips_table(spark, data_dir).where(F.col("stop_time") > F.col("start_time")).select("trip_id", "start_time", "stop_time").distinct()
+    starts = trips.groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    changes = trips.select(F.explode(F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+                                             F.struct(F.col("stop_time").alias("at"), F.lit(-1).alias("change")))).alias("e")).select("e.*")
+    midnights = starts.select(F.col("day").cast("timestamp").alias("at"), F.lit(0).alias("change"))
+    moments = changes.unionByName(midnights).groupBy("at").agg(F.sum("change").alias("change")).withColumn("hour", F.date_trunc("hour", "at"))
+    hours = moments.groupBy("hour").agg(F.sum("change").alias("sum"))
+    before = hours.select("hour", (F.sum("sum").over(Window.orderBy("hour")) - F.col("sum")).alias("before"))
+    under_way = F.col("before") + F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peaks = (moments.join(before, "hour").select(F.to_date("at").alias("day"), "at", under_way.alias("peak"))
+                    .groupBy("day").agg(F.min(F.struct((-F.col("peak")).alias("less"), "at")).alias("most")))
+    return starts.join(peaks, "day").select("day", "trips", (-F.col("most.less")).alias("peak"), F.col("most.at").alias("peak_at"))

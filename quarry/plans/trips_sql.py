@@ -98,3 +98,25 @@ FROM r{rounds}
 
 
 STATION_PAGERANK_SQL = _station_pagerank_sql()
+
+BIKE_REBALANCING_SQL = """
+WITH moves AS (
+  SELECT to_station_id AS off, lead(from_station_id) OVER (PARTITION BY bike_id ORDER BY start_time, trip_id) AS onto
+  FROM (SELECT DISTINCT trip_id, bike_id, start_time, from_station_id, to_station_id FROM trips)),
+ends AS (SELECT off AS station_id, 1 AS taken, 0 AS brought FROM moves WHERE off <> onto
+         UNION ALL SELECT onto, 0, 1 FROM moves WHERE off <> onto)
+SELECT station_id, CAST(sum(taken) AS BIGINT) AS taken, CAST(sum(brought) AS BIGINT) AS brought,
+       CAST(sum(brought) - sum(taken) AS BIGINT) AS net
+FROM ends GROUP BY 1
+"""
+
+FLEET_PEAK_USE_SQL = """
+WITH counted AS (SELECT DISTINCT trip_id, start_time, stop_time FROM trips WHERE stop_time > start_time),
+days AS (SELECT CAST(start_time AS DATE) AS day, count(*) AS trips FROM counted GROUP BY 1),
+changes AS (SELECT start_time AS moment, 1 AS n FROM counted UNION ALL SELECT stop_time, -1 FROM counted
+            UNION ALL SELECT CAST(day AS TIMESTAMP), 0 FROM days),
+moments AS (SELECT moment, sum(sum(n)) OVER (ORDER BY moment) AS peak FROM changes GROUP BY moment),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY peak DESC, moment) AS r FROM moments)
+SELECT day, CAST(trips AS BIGINT) AS trips, CAST(peak AS BIGINT) AS peak, moment AS peak_at
+FROM days JOIN ranked ON CAST(moment AS DATE) = day AND r = 1
+"""

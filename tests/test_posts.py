@@ -11,7 +11,7 @@ ORACLE_JOBS = [
     "feed_union_summary", "distinct_post_rows", "post_counts_summary", "posts_csv_export",
     "clean_post_export", "post_snapshot_merge", "top_post_types_per_year",
     "commonest_post_type_per_year", "post_type_counts", "mean_reactions_by_type",
-    "bin_posts_2018", "active_months_2018", "reactions_above_threshold_by_year",
+    "page_monthly_report", "bin_posts_2018", "active_months_2018", "reactions_above_threshold_by_year",
     "reactions_index_by_type", "popular_posts", "ranked_reactions_by_year", "reaction_postings_by_type",
 ]
 

@@ -91,3 +91,14 @@ def test_similar_items_with_a_reader_of_a_third_of_all_rows(spark, monkeypatch):
                 found.append((-round(float(x @ y / np.sqrt((x @ x) * (y @ y))), 6), -len(both), b))
         want |= {(a, i + 1): (b, -s, -n) for i, (s, n, b) in enumerate(sorted(found)[:10])}
     assert {(r[0], r[1]): tuple(r)[2:] for r in got.collect()} == want and want
+
+
+def test_next_row_of_a_key_with_most_rows(spark):
+    from quarry.operators.relational import with_next
+    rows = [(1 if i % 3 else i, i // 2, f"v{i}") for i in range(600)] + [(None, 5, "x"), (None, 4, "y")]
+    df = spark.createDataFrame(rows, "k int, at int, v string").repartition(5)
+    got = {(r["k"], r["at"], r["v"]): r["next"] and (r["next"]["k"], r["next"]["at"], r["next"]["v"]) for r in with_next(df, ["k"], ["at"]).collect()}
+    want, order = {}, sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2]))
+    for row, after in zip(order, [*order[1:], None]):
+        want[row] = after if after and after[0] == row[0] else None
+    assert got == want
