@@ -10,6 +10,9 @@ document by the estimated cost of its candidates.
 Large groups of near copies are not paired out. Each document is first
 compared with the most typical member of every list that it is in, the one whose
 shingles are the commonest; what that links is one group, and later only documents of different groups are paired.
+
+Before a text moves, a pair must pass an exact bound: every document has a row of bits that each
+of its shingles turns over, and where two rows differ, some shingle is not shared.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from .shingles import mix, shingle_sets
 # Counters of the frequency sketch; each is 8 bytes in every Python worker.
 SKETCH = 1 << 18
 SLICES = 16
+# Bits that a document's shingles turn over.
+FLIPS = 2048
 # Most shared shingles asked for, and what one comparison costs in list entries.
 DEPTH = 4
 COMPARISON = 20
@@ -77,8 +82,18 @@ def matches_needed(others: np.ndarray, shortest: int, most: int) -> int:
     return int(np.argmin(read + m + COMPARISON * read / m)) + 1
 
 
+def flips(shingles: np.ndarray) -> np.ndarray:
+    """``FLIPS`` bits, each telling whether an odd number of the shingles falls on it, as 64-bit numbers."""
+    places = (mix(shingles) % np.uint64(FLIPS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=FLIPS).astype(np.uint8) & 1).view(np.int64)
+
+
+# Two sets share no more than half of what remains of their sizes when the bits that differ are taken off.
+MOST_SHARED = "(a.size + b.size - aggregate(zip_with(a.flips, b.flips, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)) / 2"
+
+
 def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per document: set size, set fingerprint, how common its shingles are, matches to ask for, first shingles."""
+    """Per document: set size, fingerprint and flips, how common its shingles are, matches to ask for, first shingles."""
     sketch = _sketch(docs, text, words)
     usual = int(np.median(sketch))
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
@@ -86,7 +101,7 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in batches:
-            sizes, keys, usuals, asked, firsts = [], [], [], [], []
+            sizes, keys, usuals, asked, firsts, bits = [], [], [], [], [], [np.zeros(0, np.int64)]
             for found in shingle_sets(batch.column(1), words):
                 n = len(found)
                 common = counts[(found % np.uint64(SKETCH)).astype(np.int64)]
@@ -101,17 +116,28 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
                             + mix(found ^ np.uint64(words)).sum(dtype=np.uint64).tobytes())
                 asked.append(need)
                 firsts.append(found[order[:keep]].view(np.int64))
+                bits.append(flips(found))
             lengths = np.cumsum([0, *map(len, firsts)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()),
                  pa.array(usuals, pa.float64()), pa.array(asked, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()),
-                                          pa.array(np.concatenate([np.zeros(0, np.int64), *firsts])))],
-                ["id", "size", "key", "common", "asked", "first"])
+                                          pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * (FLIPS // 64)), pa.array(np.concatenate(bits)))],
+                ["id", "size", "key", "common", "asked", "first", "flips"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return stored(docs.select(F.col(doc_id).alias("id"), text).mapInArrow(
-        profile, f"id {kind}, size int, key binary, common double, asked int, first array<bigint>"), "prefixes")
+        profile, f"id {kind}, size int, key binary, common double, asked int, first array<bigint>, flips array<bigint>"), "prefixes")
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, needed: str) -> DataFrame:
+    """The pairs (a, b) whose sets may share as many shingles as a link needs."""
+    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    bits = stored(sets.join(members, "id", "left_semi").select("id", "size", "flips").dropDuplicates(["id"]), "bits")
+    return (pairs.select(F.col("a").alias("x"), F.col("b").alias("y")).join(bits.alias("a"), F.expr("x = a.id"))
+                 .join(bits.alias("b"), F.expr("y = b.id")).where(f"{MOST_SHARED} >= {needed}")
+                 .select(F.col("x").alias("a"), F.col("y").alias("b")))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -166,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     first = (met.select(F.struct("id", "size", "at").alias("a"), F.col("typical").alias("b"))
                 .where("a.id != b.id").where(room)
                 .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
-    first = stored(first, "typical-pairs")
+    first = stored(_possible(stored(first, "met-pairs"), distinct, needed), "typical-pairs")
     links = stored(_similar(first, texts, words, percent), "typical-links")
     groups = stored(component_labels(links), "groups")
 
@@ -180,11 +206,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         f"a.token = b.token and a.component != b.component and {longer} and {room}"))
         .select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), "early-pairs")
     heads = stored(distinct.join(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "id", "left_semi")
-                           .select("id", "size", "asked", "first").dropDuplicates(["id"]), "heads")
+                           .select("id", "size", "asked", "first", "flips").dropDuplicates(["id"]), "heads")
     shared = (f"size(array_intersect(slice(a.first, 1, int(a.size - {needed} + a.asked)),"
               f" slice(b.first, 1, int(b.size - {needed} + a.asked))))")
     rest = (pairs.join(heads.alias("a"), F.expr("x = a.id")).join(heads.alias("b"), F.expr("y = b.id"))
-                 .where(f"{shared} >= a.asked")
+                 .where(f"{MOST_SHARED} >= {needed} and {shared} >= a.asked")
                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
                  .join(first, ["a", "b"], "left_anti"))
     more = stored(_similar(stored(rest, "other-pairs"), texts, words, percent), "other-links")

@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+
+from quarry.llm import near_duplicates as nd
 from quarry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -57,3 +60,14 @@ def test_one_document_of_each_group_stays(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).count() == 0 and drop_near_duplicates(empty).count() == 0
+
+
+def test_flipped_bits_never_rule_out_a_shared_shingle():
+    random = np.random.default_rng(2)
+    for size in (1, 50, 3000):
+        x = np.unique(random.integers(0, 2**63, size)).astype(np.uint64)
+        for shared in (0, size // 2, size):
+            y = np.unique(np.concatenate([x[:shared], random.integers(0, 2**63, size - shared).astype(np.uint64)]))
+            differing = int(np.bitwise_count(nd.flips(x) ^ nd.flips(y)).sum())
+            assert (len(x) + len(y) - differing) / 2 >= len(np.intersect1d(x, y))
+            assert shared or size < 3000 or differing > nd.FLIPS / 3
