@@ -111,7 +111,8 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
                                       min(DEPTH, least)) if n else 1
                 keep = max(n - least + need, n - overlap(n, n, percent) + DEPTH)
                 sizes.append(n)
-                usuals.append(float(np.log1p(common).mean()) if n else 0.0)
+                # In hundredths, as small whole numbers take little room in every list.
+                usuals.append(round(100 * np.log1p(common).mean()) if n else 0)
                 keys.append(mix(found).sum(dtype=np.uint64).tobytes()
                             + mix(found ^ np.uint64(words)).sum(dtype=np.uint64).tobytes())
                 asked.append(need)
@@ -120,7 +121,7 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
             lengths = np.cumsum([0, *map(len, firsts)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()),
-                 pa.array(usuals, pa.float64()), pa.array(asked, pa.int32()),
+                 pa.array(usuals, pa.int32()), pa.array(asked, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()),
                                           pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * (FLIPS // 64)), pa.array(np.concatenate(bits)))],
@@ -128,7 +129,7 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return stored(docs.select(F.col(doc_id).alias("id"), text).mapInArrow(
-        profile, f"id {kind}, size int, key binary, common double, asked int, first array<bigint>, flips array<bigint>"), "prefixes")
+        profile, f"id {kind}, size int, key binary, common int, asked int, first array<bigint>, flips array<bigint>"), "prefixes")
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, needed: str) -> DataFrame:

@@ -68,6 +68,6 @@ def test_flipped_bits_never_rule_out_a_shared_shingle():
         x = np.unique(random.integers(0, 2**63, size)).astype(np.uint64)
         for shared in (0, size // 2, size):
             y = np.unique(np.concatenate([x[:shared], random.integers(0, 2**63, size - shared).astype(np.uint64)]))
-            differing = int(np.bitwise_count(nd.flips(x) ^ nd.flips(y)).sum())
+            differing = int(np.bitwise_count((nd.flips(x) ^ nd.flips(y)).view(np.uint64)).sum())
             assert (len(x) + len(y) - differing) / 2 >= len(np.intersect1d(x, y))
             assert shared or size < 3000 or differing > nd.FLIPS / 3
