@@ -33,6 +33,7 @@ SKETCH = 1 << 18
 SLICES = 16
 # Bits that a document's shingles turn over.
 FLIPS = 2048
+BRIEF = 8
 # Most shared shingles asked for, and what one comparison costs in list entries.
 DEPTH = 4
 COMPARISON = 20
@@ -88,6 +89,11 @@ def flips(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(places, minlength=FLIPS).astype(np.uint8) & 1).view(np.int64)
 
 
+def _most_shared(numbers: int) -> str:
+    """As below, from flips laid over each other in so many 64-bit numbers (column ``brief``)."""
+    return "(a.size + b.size - " + " - ".join(f"bit_count(a.brief[{i}] ^ b.brief[{i}])" for i in range(numbers)) + ") / 2"
+
+
 # Two sets share no more than half of what remains of their sizes when the bits that differ are taken off.
 MOST_SHARED = "(a.size + b.size - aggregate(zip_with(a.flips, b.flips, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)) / 2"
 
@@ -201,10 +207,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     now = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (now.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                 .where("low < high").select("token"))
-    now = stored(now.join(mixed, "token", "left_semi").drop("typical"), "apart")
+    # Flips laid over each other tell less, but are short enough to go with every list entry.
+    brief = F.transform(F.sequence(F.lit(1), F.lit(BRIEF)), lambda i: F.aggregate(
+        F.sequence(i, F.lit(FLIPS // 64), F.lit(BRIEF)), F.lit(0).cast("bigint"), lambda x, k: x.bitwiseXOR(F.element_at("flips", k))))
+    briefs = distinct.select("id", brief.alias("brief")).dropDuplicates(["id"])
+    now = stored(now.join(mixed, "token", "left_semi").drop("typical").join(briefs, "id"), "apart")
     longer = "(a.size > b.size or a.size = b.size and a.id > b.id)"
     pairs = stored(now.alias("a").join(now.alias("b"), F.expr(
-        f"a.token = b.token and a.component != b.component and {longer} and {room}"))
+        f"a.token = b.token and a.component != b.component and {longer} and {room}"
+        f" and {_most_shared(BRIEF)} >= {needed}"))
         .select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), "early-pairs")
     heads = stored(distinct.join(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "id", "left_semi")
                            .select("id", "size", "asked", "first", "flips").dropDuplicates(["id"]), "heads")
