@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 # below it, so a job only ever overwrites what the same run created.
 RUN_ID = uuid.uuid4().hex[:12]
 RUN_SETTING = "spark.quarry.run"
+# Whether a query's shuffle files go as soon as it ends, not when the driver's memory is cleaned.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -90,11 +92,18 @@ def stored(df: DataFrame, label: str = "step") -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Later steps then see one fixed result, however often tasks are repeated,
-    and a lost executor costs nothing that came before the write.
+    and a lost executor costs nothing that came before the write. The shuffle
+    files that led to the table are freed once it is written.
     """
-    path = work_path(df.sparkSession, "steps", f"{label}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, "steps", f"{label}-{uuid.uuid4().hex[:12]}")
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before or "false")
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
