@@ -39,6 +39,8 @@ GAP = 0.05
 SKIP = 6
 # Words that must agree again after a difference.
 AGAIN = 3
+# Up to how many matches two documents are first compared around these alone.
+FEW = 8
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -179,6 +181,17 @@ def shared_passages(a: np.ndarray, b: np.ndarray, here: list[int], there: list[i
     return sorted(found)
 
 
+def word_codes(texts: pa.Array) -> pa.Array:
+    """Two bytes for every word of each text, of its hash."""
+    words, bounds = word_hashes(texts)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((2 * bounds).astype(np.int32)),
+                                                           pa.py_buffer(words.astype("<u2"))])
+
+
+def _codes(column: pa.Array, row: int) -> np.ndarray:
+    return np.frombuffer(column[row].as_buffer(), "<u2")
+
+
 def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of at least ``least`` words that an earlier document (by id) has too.
 
@@ -186,59 +199,91 @@ def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id",
     source_id (the document that has it already), source_start, source_stop, n_words
     (words that agree). Words are runs of non-blanks, A to Z lower-cased. Null and
     short texts have none; documents without repeats do not appear; a passage is
-    reported for each source that leads to it. Other columns are ignored, and rows that
-    repeat an id count as one document.
+    reported for each source that leads to it. Other columns are ignored. Rows that
+    repeat an id count as one document, with the same one of their texts in every run.
     """
+    kind = docs.schema[doc_id].dataType.simpleString()
+    texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text")).where("id is not null")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), word_codes(part.column(2))], ["id", "print", "codes"])
+
+    coded = texts.mapInArrow(encode, f"id {kind}, print bigint, codes binary")
+    coded = stored(coded.groupBy("id").agg(F.max(F.struct("print", "codes")).alias("text")).select("id", "text.*")
+                        .where(F.octet_length("codes") >= 2 * least), "codes")
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                words, bounds = word_hashes(part.column(1))
                 rows, values, places = [], [], []
-                for row, (x, y) in enumerate(zip(bounds, bounds[1:])):
-                    at = seeds(words[x:y]) if y - x >= least else np.zeros(0, np.int64)
+                for row in range(part.num_rows):
+                    words = _codes(part.column(1), row).astype(np.uint64)
+                    at = seeds(words)
                     rows.append(np.full(len(at), row))
                     places.append(at)
-                    values.append(_fold(words[x:y], SEED)[at] if len(at) else words[:0])
+                    values.append(_fold(words, SEED)[at])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(values).view(np.int64)),
                      pa.array(np.concatenate(places).astype(np.int32))], ["id", "seed", "place"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    found = texts.mapInArrow(find, f"id {kind}, seed bigint, place int").where("id is not null")
-    firsts = found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-    repeated = stored(found.join(firsts.where("first.id < last").select("seed", "first"), "seed"), "repeated")
+    found = coded.select("id", "codes").mapInArrow(find, f"id {kind}, seed bigint, place int")
+    firsts = stored(found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
+                         .where("first.id < last").select("seed", "first"), "firsts")
+    repeated = stored(found.join(firsts, "seed"), "repeated")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                (a, a_bounds), (b, b_bounds) = word_hashes(part.column(3)), word_hashes(part.column(4))
-                rows, passages = [], []
-                for row, pairs in enumerate(part.column(2).to_pylist()):
-                    x, y = a[a_bounds[row]:a_bounds[row + 1]], b[b_bounds[row]:b_bounds[row + 1]]
-                    got = shared_passages(x, y, [p["place"] for p in pairs], [p["other"] for p in pairs], least)
-                    rows += [row] * len(got)
-                    passages += got
-                found = np.array(passages, np.int64).reshape(-1, 5)
-                row = np.array(rows, np.int64)
-                ends = [_characters(part.column(c), row, found[:, k], found[:, k + 1]) for c, k in ((3, 0), (4, 2))]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), *map(pa.array, ends[0]), part.column(1).take(pa.array(row)),
-                     *map(pa.array, ends[1]), *(pa.array(found[:, k]) for k in (4, 0, 1))],
-                    ["id", "start", "stop", "source_id", "source_start", "source_stop", "n_words", "first", "end"])
-
-    def compare(places: DataFrame, label: str) -> DataFrame:
-        """Passages of documents (id, place) and sources (source, other) that have the same at these places."""
-        matches = stored(places.groupBy("id", "source").agg(F.sort_array(F.collect_set(F.struct("place", "other"))).alias("matches")), label)
-        members = matches.select(F.explode(F.array("id", "source")).alias("id")).distinct()
-        own = stored(texts.join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
-        return stored(matches.join(own, "id")
-                             .join(own.select(F.col("id").alias("source"), F.col("text").alias("other")), "source")
-                             .select("id", "source", "matches", "text", "other")
-                             .mapInArrow(align, f"id {kind}, start bigint, stop bigint, source_id {kind}, source_start bigint,"
-                                                " source_stop bigint, n_words bigint, first bigint, end bigint"), "passages")
+            rows, passages = [], []
+            for row in range(batch.num_rows):
+                pairs = batch.column(2)[row].values
+                got = shared_passages(_codes(batch.column(3), row), _codes(batch.column(4), row),
+                                      pairs.field("place").to_pylist(), pairs.field("other").to_pylist(), least)
+                rows += [row] * len(got)
+                passages += got
+            row, table = pa.array(rows, pa.int64()), np.array(passages, np.int64).reshape(-1, 5)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), *map(pa.array, table.T.copy())],
+                                             ["id", "source", "first", "end", "other_first", "other_end", "n_words"])
+
+    # A passage has half its words on one side of some match. An alignment takes AGAIN words of SKIP + AGAIN at least,
+    # so that half shows within these many words of the match.
+    half = (least + 1) // 2
+    around = (SKIP + AGAIN) * (half // AGAIN + 2)
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in range(batch.num_rows):
+                pairs, start = batch.column(2)[row].values, batch.column(3)[row].as_py()
+                here = [place - start for place in pairs.field("place").to_pylist()]
+                if shared_passages(_codes(batch.column(4), row), _codes(batch.column(5), row), here, pairs.field("other").to_pylist(), half):
+                    rows.append(row)
+            yield batch.select([0, 1, 2]).take(pa.array(rows, pa.int64()))
+
+    def compare(places: DataFrame) -> DataFrame:
+        """Passages of documents (id, place) and sources (source, other) that have the same at these places.
+
+        Most documents with few matches share no more than a phrase. Of these only the words around the matches
+        move at first, and the rest where half a passage shows there.
+        """
+        matches = stored(places.groupBy("id", "source").agg(F.sort_array(F.collect_set(F.struct("place", "other"))).alias("matches")), "matches")
+        codes = coded.select("id", "codes")
+        sources = codes.toDF("source", "other")
+        few = F.size("matches") <= FEW
+        start = F.greatest(F.lit(0), F.get("matches", F.lit(0))["place"] - around)
+        length = F.element_at("matches", -1)["place"] + around - start
+        near = (matches.where(few).join(codes, "id")
+                .select("id", "source", "matches", start.alias("start"), F.substring("codes", 2 * start + 1, 2 * length).alias("codes"))
+                .join(sources, "source").select("id", "source", "matches", "start", "codes", "other")
+                .mapInArrow(promising, matches.schema))
+        pairs = stored(near, "promising").unionByName(matches.where(~few))
+        return stored(pairs.join(codes, "id").join(sources, "source")
+                           .select("id", "source", "matches", "codes", "other")
+                           .mapInArrow(align, f"id {kind}, source {kind}, first bigint, end bigint, other_first bigint,"
+                                              " other_end bigint, n_words bigint"), "passages")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,19 +298,51 @@ def repeated_passages(docs: DataFrame, least: int = 50, doc_id: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows[0][first])), pa.array(keys),
                                                   pa.array(places[first].astype(np.int32)), pa.array(new)], ["id", "pair", "place", "new"])
 
-    led = compare(repeated.where("id != first.id").select("id", F.col("first.id").alias("source"), "place", F.col("first.place").alias("other")),
-                  "matches")
-    covers = led.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("covers"))
-    pairs = stored(repeated.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("place", "seed"))).alias("seeds"))
-                           .join(covers, "id", "left")
-                           .select("id", "seeds", F.coalesce("covers", F.expr("cast(array() as array<struct<first: bigint, end: bigint>>)")).alias("covers"))
-                           .mapInArrow(pair, f"id {kind}, pair bigint, place int, new boolean"), "pairs")
-    # Only pairs that come after their first document without being covered there lead on.
-    left = pairs.groupBy("pair").agg(F.min("id").alias("least"), F.max(F.when(F.col("new"), F.col("id"))).alias("last")).where("least < last")
-    pairs = stored(pairs.join(left.select("pair"), "pair"), "left")
-    others = pairs.select("pair", F.col("id").alias("source"), F.col("place").alias("other"))
-    more = compare(pairs.where("new").join(others, "pair").where("source < id").select("id", "source", "place", "other"), "more")
-    return led.unionByName(more).drop("first", "end").distinct().withColumnRenamed("id", doc_id)
+    def keys_left(passages: DataFrame) -> DataFrame:
+        """Pairs of seeds with their first place, where a later document has them and no passage covers them there."""
+        covers = passages.groupBy("id").agg(F.collect_set(F.struct("first", "end")).alias("covers"))
+        none = F.expr("cast(array() as array<struct<first: bigint, end: bigint>>)")
+        pairs = (repeated.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("place", "seed"))).alias("seeds"))
+                 .join(covers, "id", "left").select("id", "seeds", F.coalesce("covers", none).alias("covers"))
+                 .mapInArrow(pair, f"id {kind}, pair bigint, place int, new boolean"))
+        left = stored(pairs.groupBy("pair").agg(F.min(F.struct("id", "place")).alias("least"), F.max(F.when(F.col("new"), F.col("id"))).alias("last"))
+                           .where("least.id < last").select("pair", "least"), "keys")
+        return stored(pairs.join(left, "pair"), "left")
+
+    led = compare(repeated.where("id != first.id").select("id", F.col("first.id").alias("source"), "place", F.col("first.place").alias("other")))
+    left = keys_left(led)
+    led = led.unionByName(compare(left.where("new and id != least.id").select(
+        "id", F.col("least.id").alias("source"), "place", F.col("least.place").alias("other"))))
+    left = keys_left(led)
+    others = left.where("id != least.id").select("pair", F.col("id").alias("source"), F.col("place").alias("other"))
+    led = led.unionByName(compare(left.where("new").join(others, "pair").where("source < id").select("id", "source", "place", "other")))
+    return _in_characters(stored(led.distinct(), "all"), texts.join(coded.select("id", "print"), ["id", "print"], "left_semi"), kind).withColumnRenamed("id", doc_id)
+
+
+def _in_characters(passages: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
+    """Passages with code points for the places of their words. Each text is read once, for all of its passages."""
+    names = {"start": ("id", "first"), "stop": ("id", "end"), "source_start": ("source", "other_first"), "source_stop": ("source", "other_end")}
+    ends = F.array(*(F.struct(F.lit(name).alias("name"), F.col(doc).alias("doc"), (F.col(at) - int(at.endswith("end"))).alias("word"))
+                     for name, (doc, at) in names.items()))
+    ends = passages.select(F.struct(*passages.columns).alias("passage"), F.explode(ends).alias("at")).select("passage", "at.*")
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                words = part.column(1)
+                row, word = np.repeat(np.arange(part.num_rows), np.diff(words.offsets.to_numpy())), words.flatten().to_numpy()
+                first, stop = _characters(part.column(2), row, word, word + 1)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), *map(pa.array, (word, first, stop))],
+                                                 ["doc", "word", "from", "to"])
+
+    # A text has no more places than words, so these lists are bounded by it.
+    wanted = ends.groupBy(F.col("doc").alias("id")).agg(F.collect_set("word").alias("words"))
+    found = texts.join(wanted, "id").select("id", "words", "text").mapInArrow(locate, f"doc {kind}, word bigint, from bigint, to bigint")
+    places = ends.join(found, ["doc", "word"])
+    value = [F.max(F.when(F.col("name") == name, F.col("to" if name.endswith("stop") else "from"))).alias(name) for name in names]
+    return places.groupBy("passage").agg(*value).select(
+        "passage.id", "start", "stop", F.col("passage.source").alias("source_id"), "source_start", "source_stop", "passage.n_words")
 
 
 def _characters(texts: pa.Array, row: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
