@@ -8,12 +8,14 @@ names a checkpoint folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .relational import rank_rows
+
 
 def als_fit(ratings: DataFrame, user: str = "user_id", item: str = "book_id",
             rating: str = "rating", rank: int = 10, reg: float = 0.1, max_iter: int = 10,
@@ -57,7 +59,6 @@ def als_user_scores(model: ALSModel, user_rows: DataFrame) -> DataFrame:
     Ranking is a distributed sort, so even a user holding a large share of all
     rows is not numbered in a single task.
     """
-    from .relational import rank_rows
     item = model.getItemCol()
     scored = model.transform(user_rows)
     return (rank_rows(scored, [F.col("prediction").desc(), F.col(item).asc()])
@@ -112,3 +113,63 @@ def similar_items(ratings: DataFrame, user: str, item: str, rating: str, n: int
     return (alike.select(sides.alias("pair"), "similarity", "common_users").select("pair.*", "similarity", "common_users")
                  .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
                  .select(F.col("item").alias(item), "rank", F.col("other").alias(f"similar_{item}"), "similarity", "common_users"))
+
+
+def hold_back_liked(values: DataFrame, user: str = "user_id", item: str = "book_id", rating: str = "rating",
+                    liked: float = 4.0) -> tuple[DataFrame, DataFrame]:
+    """One liked item held back per user with two items or more: (the other values, (user, held_out)).
+
+    It is the one whose MD5 of ``user:item`` is smallest, so reruns agree. ``values`` has one row per user and item.
+    """
+    digest = F.md5(F.concat_ws(":", F.col(user).cast("string"), F.col(item).cast("string")).cast("binary"))
+    held = (values.groupBy(user).agg(F.count(F.lit(1)).alias("n"),
+                                     F.min(F.when(F.col(rating) >= liked, F.struct(digest.alias("digest"), F.col(item).alias("item")))).alias("least"))
+                  .where("n >= 2 and least is not null").select(user, F.col("least.item").alias("held_out")))
+    return values.join(held.withColumnRenamed("held_out", item), [user, item], "left_anti"), held
+
+
+def suggest_unseen(model: ALSModel, train: DataFrame, users: DataFrame, n: int) -> DataFrame:
+    """(user, model_items): up to ``n`` best-scored items per user that are not among their own in ``train``.
+
+    A user with m items of their own needs the best n + m at most. Users are served in classes of like m,
+    each twice as large as the one before, so a heavy reader doesn't lengthen everybody's list.
+    """
+    user, item = model.getUserCol(), model.getItemCol()
+    own = train.join(users.select(user), user, "left_semi").groupBy(user).agg(F.collect_set(item).alias("own"))
+    own = own.withColumn("class", F.ceil(F.log2(F.size("own"))).cast("int"))
+    parts = []
+    for row in own.select("class").distinct().orderBy("class").collect():  # as many as the log of the number of items
+        members = own.where(F.col("class") == row["class"])
+        best = model.recommendForUserSubset(members.select(user), n + 2 ** row["class"])
+        ranked = F.transform("recommendations", lambda r: r[item])
+        parts.append(best.join(members, user).select(user, F.slice(F.array_except(ranked, "own"), 1, n).alias("model_items")))
+    empty = users.select(user, F.array().cast("array<int>").alias("model_items")).where("false")
+    return reduce(DataFrame.unionByName, parts, empty)
+
+
+def suggestion_hits(model: ALSModel, train: DataFrame, held: DataFrame, n: int = 5) -> DataFrame:
+    """Per user of ``held`` (user, held_out): popular_hit, model_hit and model_items, the model's suggestions.
+
+    The popular suggestions are the ``n`` items with most users in ``train`` that the user does not have there. So the
+    held item is one if fewer than ``n`` others that the user lacks are more popular (ties: the smaller item first).
+    """
+    user, item = model.getUserCol(), model.getItemCol()
+    # One row per item; the places come from a distributed sort.
+    places = rank_rows(train.groupBy(item).agg(F.count(F.lit(1)).alias("users")), [F.desc("users"), F.asc(item)], "place")
+    places = places.select(item, "place")
+    wanted = held.join(places.toDF("held_out", "held_place"), "held_out")
+    before = (train.select(user, item).join(wanted, user).join(places, item).where("place < held_place")
+                   .groupBy(user).agg(F.count(F.lit(1)).alias("own_before")))
+    popular = (wanted.join(before, user, "left")
+                     .select(user, (F.col("held_place") - 1 - F.coalesce("own_before", F.lit(0)) < n).alias("popular_hit")))
+    none = F.array().cast("array<int>")
+    return (held.join(popular, user, "left").join(suggest_unseen(model, train, held, n), user, "left")
+                .withColumn("model_items", F.coalesce("model_items", none))
+                .select(user, "held_out", F.coalesce("popular_hit", F.lit(False)).alias("popular_hit"),
+                        F.array_contains("model_items", F.col("held_out")).alias("model_hit"), "model_items"))
+
+
+def hit_shares(hits: DataFrame) -> DataFrame:
+    """One row: the number of users, and the share of them that each kind of suggestion hits."""
+    share = lambda name: F.avg(F.col(name).cast("int")).alias(name.replace("hit", "share"))
+    return hits.agg(F.count(F.lit(1)).alias("users"), share("popular_hit"), share("model_hit"))

@@ -10,7 +10,7 @@ from ..operators import aggregates as agg
 from ..operators import features as fe
 from ..operators import recommend
 from ..operators.relational import head
-from ..session import exists, job_path
+from ..session import exists, job_path, stored
 from ..sources import read_table
 
 ALS_SEED = 42
@@ -147,3 +147,18 @@ def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """'Readers also liked': up to ten books per book that the same readers rate alike."""
     valid = ratings_table(spark, data_dir).where(F.col("rating").between(1, 5))
     return recommend.similar_items(valid, "user_id", "book_id", "rating").withColumnRenamed("common_users", "common_readers")
+
+
+def book_suggestion_check(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Whether the model's book suggestions hit a liked book held back per reader, and whether popular books do.
+
+    Ratings from 1 to 5 count; a reader's value for a book is the mean of their different ratings of it.
+    ``recommend.hit_shares`` of the result reports both kinds over all readers.
+    """
+    valid = ratings_table(spark, data_dir).where(F.col("rating").between(1, 5)).distinct()
+    values = stored(valid.groupBy("user_id", "book_id").agg(F.avg("rating").alias("rating")), "values")
+    train, held = recommend.hold_back_liked(values)
+    train, held = stored(train, "train"), stored(held, "held")
+    model = recommend.als_fit(train, seed=ALS_SEED)
+    return recommend.suggestion_hits(model, train, held, n).select(
+        "user_id", "held_out", "popular_hit", "model_hit", F.col("model_items").alias("model_books"))
