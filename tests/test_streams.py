@@ -53,6 +53,20 @@ def test_word_counts_stream_equals_batch_and_restarts(spark):
     assert want["hello"] == 4
 
 
+def test_state_has_few_partitions_however_many_the_session_shuffles_into(spark):
+    land, work, name = _landing(), _landing(), "spark.sql.shuffle.partitions"
+    _drop(spark, CHAT_A, SCHEMAS["chat_lines"], land, 0)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+    try:
+        assert jobs.word_counts(spark, land, work).count() == 4
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    parts = [n for n in os.listdir(f"{work}/checkpoint/state/0") if n.isdigit()]
+    assert 0 < len(parts) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def _window_bounds(lines):
     """Per (window start, word): counts over surely-counted lines and over all lines."""
     lo, hi = {}, {}
