@@ -38,14 +38,15 @@ def save_new_posts(batch: DataFrame, batch_id: int, work_dir: str) -> None:
         (_with_reason(raw).where(F.col("reason").isNotNull())
             .write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}"))
         readable = raw.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
-        good = (clean_posts(readable).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).distinct()
-                .withColumn(LOADED, F.coalesce(F.unix_micros("loaded_at"), F.lit(0))))
+        good = cleaned = (clean_posts(readable).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).distinct()
+                          .withColumn(LOADED, F.coalesce(F.unix_micros("loaded_at"), F.lit(0))).persist())
         if exists(spark, table):
             first, last = good.agg(F.min(LOADED), F.max(LOADED)).first()
             earlier = (spark.read.schema(T.StructType([*good.schema, T.StructField("batch", T.LongType())])).parquet(table)
                        .where((F.col("batch") < batch_id) & F.col(LOADED).between(first, last)))
             good = good.join(earlier, [good[c].eqNullSafe(earlier[c]) for c in CLEAN_COLUMNS], "left_anti")
         good.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        cleaned.unpersist()
     finally:
         raw.unpersist()
 

@@ -38,6 +38,26 @@ def test_equals_the_batch_however_the_rows_are_cut(spark, odd_dir, files):
     assert _sorted(ingest.csv_post_ingest(spark, land, work)) == _sorted(good_posts(posts))
 
 
+def test_each_batch_is_cleaned_once(spark, odd_dir, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    posts = read_table(spark, odd_dir, "posts")
+    work = _folder()
+    ingest.save_new_posts(posts.selectExpr("*", f"cast(null as string) as {ingest.UNREADABLE}"), 0, work)
+    assert [ingest.LOADED in columns for columns in kept] == [False, True]
+    assert spark.read.parquet(f"{work}/posts").count() == good_posts(posts).count()
+
+
+def test_files_taken_several_at_a_time_give_the_same_table(spark, odd_dir):
+    posts = read_table(spark, odd_dir, "posts")
+    land = _folder()
+    for i, part in enumerate(posts.union(posts.limit(50)).randomSplit([1.0] * 5, seed=3)):
+        _drop(part, land, i)
+    assert _sorted(ingest.csv_post_ingest(spark, land, _folder(), files_per_trigger=2)) == _sorted(good_posts(posts))
+
+
 def _post(spark, number, kind="photo", published="1/2/2018 7:05", reactions="1"):
     row = spark.sql("select timestamp'2024-03-04 00:00:00.000123' as t").first()["t"]
     return (number, "FB2", kind, published, reactions, "0", None, "1", "0", "0", "0", "0", "0", row)
