@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from quarry.llm import passages as ps
 
@@ -33,6 +34,42 @@ def test_circles_have_seeds_once():
     assert len(ps.seeds(np.tile(text[:2], 50_000))) <= 2
 
 
+def test_alignments_of_many_places_at_once_equal_single_ones():
+    rnd = np.random.default_rng(5)
+    texts = [rnd.integers(0, 4, rnd.integers(1, 60)).astype("<u2") for _ in range(400)]
+    for k in range(0, 400, 2):  # half of the pairs share most words
+        if k % 4:
+            texts[k + 1] = np.delete(texts[k], rnd.integers(0, len(texts[k]), 2)) if len(texts[k]) > 4 else texts[k]
+    ours, theirs = texts[::2], texts[1::2]
+    at, other = (np.array([rnd.integers(0, len(t) + 1) for t in side]) for side in (ours, theirs))
+    first, other_first = (np.concatenate([[0], np.cumsum([len(t) for t in side])]) for side in (ours, theirs))
+    a, b = np.concatenate(ours), np.concatenate(theirs)
+    after = ps.words_reached(a, first[:-1] + at, first[1:], b, other_first[:-1] + other, other_first[1:], 1, 1000)
+    before = ps.words_reached(a, first[:-1] + at - 1, first[:-1] - 1, b, other_first[:-1] + other - 1, other_first[:-1] - 1, -1, 1000)
+    assert after.tolist() == [ps.extend(s, t, i, j)[2] for s, t, i, j in zip(ours, theirs, at, other)]
+    assert before.tolist() == [ps.extend(s[:i][::-1], t[:j][::-1], 0, 0)[2] for s, t, i, j in zip(ours, theirs, at, other)]
+    assert max(after) > 20 < max(before)
+
+
+def test_no_pair_with_a_passage_is_left_out():
+    rnd = np.random.default_rng(6)
+    rows = []
+    for _ in range(600):
+        a = rnd.integers(0, 2**16, 90).astype("<u2")
+        b = rnd.integers(0, 2**16, 90).astype("<u2")
+        for _ in range(rnd.integers(1, 5)):  # runs that the two share, some apart
+            n, i, j = rnd.integers(8, 30), *rnd.integers(0, 60, 2)
+            b[j:j + n] = a[i:i + n]
+        found = [(i, j) for i in range(85) for j in range(85) if (a[i:i + 6] == b[j:j + 6]).all()]
+        keep = sorted(rnd.permutation(len(found))[:ps.FEW])
+        rows.append((a, b, [found[k] for k in keep]))
+    matches = pa.array([[{"place": i, "other": j} for i, j in m] for _, _, m in rows])
+    codes, others = (pa.array([row[k].tobytes() for row in rows]) for k in (0, 1))
+    may = ps.may_share(codes, others, matches, np.zeros(len(rows), np.int64), 30)
+    does = np.array([bool(m and ps.shared_passages(a, b, *map(list, zip(*m)), 30)) for a, b, m in rows])
+    assert may[does].all() and 0 < does.sum() <= may.sum() < len(rows)
+
+
 def test_planted_passages(spark):
     rnd = random.Random(7)
     fresh = lambda n: [f"w{rnd.randrange(10**9)}é" for _ in range(n)]
