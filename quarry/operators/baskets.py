@@ -3,6 +3,7 @@
 FP-Growth is Spark's parallel implementation: item counts are aggregated
 across the cluster, then conditional trees are grown per item group on
 executors. Baskets find their rules by the item that the fewest rules ask for.
+Lists are gathered in parts of bounded size, so the memory of a task does not follow the input.
 """
 
 from __future__ import annotations
@@ -11,17 +12,22 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .relational import parts_by_key
+
+# Baskets whose suggestions are gathered in one task.
+BASKETS = 50_000
+
 
 def build_baskets(df: DataFrame, key: str, item: str, split_on: str = "/",
                   name: str = "items") -> DataFrame:
     """One set of distinct, trimmed, lower-cased items per ``key``, sorted.
 
     Combined items (``a/b``) become separate items; empty pieces are dropped.
-    Repeats collapse map-side before the shuffle.
     """
     import re
     pieces = F.split(F.col(item), re.escape(split_on), -1)
-    exploded = (df.where(F.col(item).isNotNull())
+    lines = df.where(F.col(item).isNotNull()).select(key, item)
+    exploded = (parts_by_key(lines, key)
                   .select(key, F.explode(pieces).alias("__piece"))
                   .select(key, F.lower(F.trim("__piece")).alias("__piece"))
                   .where(F.col("__piece") != ""))
@@ -67,6 +73,7 @@ def suggest_items(rules: DataFrame, baskets: DataFrame, key: str, items: str = "
     waiting = asked.join(often, "item").groupBy("antecedent", "consequent").agg(F.min_by("item", F.struct("n", "item")).alias("item"))
     met = baskets.select(key, F.col(items).alias("held"), F.explode(items).alias("item")).join(waiting, "item").where(
         (F.size(F.array_except("antecedent", "held")) == 0) & ~F.array_contains("held", F.col("consequent")))
+    met = parts_by_key(met.select(key, "consequent"), key, rows=baskets.count(), most=BASKETS)
     found = met.groupBy(key).agg(F.array_sort(F.collect_set("consequent")).alias("suggestions"))
     return baskets.select(key).join(found, key, "left").select(
         key, F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions"))

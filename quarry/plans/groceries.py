@@ -12,7 +12,7 @@ from ..functions import parse_day
 from ..operators import aggregates as agg
 from ..operators import baskets as bk
 from ..operators.relational import number_by
-from ..session import exists, job_path
+from ..session import exists, job_path, stored
 from ..sources import from_rows, read_table
 
 MIN_SUPPORT = 0.1
@@ -68,8 +68,8 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member, consequents of every rule (confidence >= 0.2) the basket lacks."""
-    return bk.complete_baskets(basket_model(spark, data_dir), member_baskets(spark, data_dir),
-                               "member_number")
+    baskets = stored(member_baskets(spark, data_dir), "baskets")
+    return bk.complete_baskets(basket_model(spark, data_dir), baskets, "member_number")
 
 
 # What a shop assistant types in when nothing else is given.

@@ -4,7 +4,9 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
-from quarry.operators import recommend
+from pyspark.sql import functions as F
+
+from quarry.operators import baskets, recommend, relational
 from quarry.plans import ratings
 
 
@@ -40,3 +42,14 @@ def test_no_ratings_give_no_held_back_books(spark):
     values = spark.createDataFrame([], "user_id int, book_id int, rating double")
     train, held = recommend.hold_back_liked(values)
     assert train.count() == held.count() == 0
+
+
+def test_lists_are_gathered_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(relational, "TASK_ROWS", 100)
+    monkeypatch.setattr(baskets, "BASKETS", 20)
+    lines = spark.range(1_000).select((F.col("id") % 200).alias("member"), F.concat(F.lit("item "), F.col("id") % 7).alias("item"))
+    held = baskets.build_baskets(lines, "member", "item")
+    rules = spark.createDataFrame([(["item 1"], "new")], "antecedent array<string>, consequent string")
+    for df, least in ((held, 8), (baskets.suggest_items(rules, held, "member"), 8)):
+        assert df.count() == 200
+        assert df.groupBy(F.spark_partition_id()).count().count() >= least
