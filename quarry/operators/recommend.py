@@ -8,13 +8,15 @@ names a checkpoint folder.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .relational import rank_rows
+from .relational import parts_by_key, rank_rows
 
 
 def als_fit(ratings: DataFrame, user: str = "user_id", item: str = "book_id",
@@ -128,23 +130,50 @@ def hold_back_liked(values: DataFrame, user: str = "user_id", item: str = "book_
     return values.join(held.withColumnRenamed("held_out", item), [user, item], "left_anti"), held
 
 
+# Users and items that are scored together in one group, and the users of one score matrix in it.
+USERS, ITEMS, ROWS = 4_096, 50_000, 256
+
+
+def _best_unseen(n: int, user: str) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """For a group of users (id, features, own) and one of items (id, features): each user's ``n`` best items not in own."""
+    def best(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({user: [], "item": [], "score": []})]
+        items = items.sort_values("id")
+        ids = pd.Index(items["id"])
+        factors = np.stack(items["features"]).astype("float64").T if len(items) else None
+        for at in range(0, len(users) if len(items) else 0, ROWS):
+            some = users.iloc[at:at + ROWS]
+            scores = (np.stack(some["features"]).astype("float64") @ factors).astype("float32")
+            place = ids.get_indexer(np.concatenate(some["own"].to_list()))
+            row = np.repeat(np.arange(len(some)), some["own"].map(len))
+            scores[row[place >= 0], place[place >= 0]] = -np.inf
+            least = np.partition(scores, -min(n, len(ids)), axis=1)[:, -min(n, len(ids))]
+            row, place = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            top = pd.DataFrame({user: some["id"].to_numpy()[row], "item": ids.to_numpy()[place], "score": scores[row, place]})
+            found.append(top.sort_values([user, "score", "item"], ascending=[True, False, True]).groupby(user).head(n))
+        return pd.concat(found)
+    return best
+
+
 def suggest_unseen(model: ALSModel, train: DataFrame, users: DataFrame, n: int) -> DataFrame:
     """(user, model_items): up to ``n`` best-scored items per user that are not among their own in ``train``.
 
-    A user with m items of their own needs the best n + m at most. Users are served in classes of like m,
-    each twice as large as the one before, so a heavy reader doesn't lengthen everybody's list.
+    Groups of users meet groups of items, and only a user's ``n`` best of a group go on. Ties: the smaller item first.
     """
     user, item = model.getUserCol(), model.getItemCol()
-    own = train.join(users.select(user), user, "left_semi").groupBy(user).agg(F.collect_set(item).alias("own"))
-    own = own.withColumn("class", F.ceil(F.log2(F.size("own"))).cast("int"))
-    parts = []
-    for row in own.select("class").distinct().orderBy("class").collect():  # as many as the log of the number of items
-        members = own.where(F.col("class") == row["class"])
-        best = model.recommendForUserSubset(members.select(user), n + 2 ** row["class"])
-        ranked = F.transform("recommendations", lambda r: r[item])
-        parts.append(best.join(members, user).select(user, F.slice(F.array_except(ranked, "own"), 1, n).alias("model_items")))
-    empty = users.select(user, F.array().cast("array<int>").alias("model_items")).where("false")
-    return reduce(DataFrame.unionByName, parts, empty)
+    spark = train.sparkSession
+    groups, shelves = -(-users.count() // USERS) or 1, -(-model.itemFactors.count() // ITEMS) or 1
+    own = parts_by_key(train.select(user, item).join(users.select(user), user, "left_semi"), user, rows=train.count())
+    own = own.groupBy(F.col(user).alias("id")).agg(F.collect_set(item).alias("own"))
+    readers = (model.userFactors.join(own, "id").withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
+                    .crossJoin(spark.range(shelves).toDF("shelf")))
+    stock = (model.itemFactors.withColumn("shelf", F.pmod(F.xxhash64("id"), F.lit(shelves)))
+                  .crossJoin(spark.range(groups).toDF("group")))
+    best = (readers.groupBy("group", "shelf").cogroup(stock.groupBy("group", "shelf"))
+                   .applyInPandas(_best_unseen(n, user), f"{user} int, item int, score float"))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("below"), "item")))
+    return (parts_by_key(best, user, rows=n * shelves * groups * USERS).groupBy(user).agg(ranked.alias("ranked"))
+            .select(user, F.slice(F.col("ranked.item"), 1, n).alias("model_items")))
 
 
 def suggestion_hits(model: ALSModel, train: DataFrame, held: DataFrame, n: int = 5) -> DataFrame:
@@ -154,6 +183,7 @@ def suggestion_hits(model: ALSModel, train: DataFrame, held: DataFrame, n: int =
     held item is one if fewer than ``n`` others that the user lacks are more popular (ties: the smaller item first).
     """
     user, item = model.getUserCol(), model.getItemCol()
+    held = parts_by_key(held, user, most=USERS * 16)
     # One row per item; the places come from a distributed sort.
     places = rank_rows(train.groupBy(item).agg(F.count(F.lit(1)).alias("users")), [F.desc("users"), F.asc(item)], "place")
     places = places.select(item, "place")

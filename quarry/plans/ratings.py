@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregates as agg
 from ..operators import features as fe
 from ..operators import recommend
-from ..operators.relational import head
+from ..operators.relational import head, parts_by_key
 from ..session import exists, job_path, stored
 from ..sources import read_table
 
@@ -155,7 +155,7 @@ def book_suggestion_check(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     Ratings from 1 to 5 count; a reader's value for a book is the mean of their different ratings of it.
     ``recommend.hit_shares`` of the result reports both kinds over all readers.
     """
-    valid = ratings_table(spark, data_dir).where(F.col("rating").between(1, 5)).distinct()
+    valid = parts_by_key(ratings_table(spark, data_dir).where(F.col("rating").between(1, 5)), "user_id", "book_id").distinct()
     values = stored(valid.groupBy("user_id", "book_id").agg(F.avg("rating").alias("rating")), "values")
     train, held = recommend.hold_back_liked(values)
     train, held = stored(train, "train"), stored(held, "held")

@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators import baskets, recommend, relational
@@ -44,6 +45,25 @@ def test_no_ratings_give_no_held_back_books(spark):
     assert train.count() == held.count() == 0
 
 
+def test_best_unseen_books_over_many_groups_with_ties(spark, monkeypatch):
+    for name, size in (("USERS", 7), ("ITEMS", 4), ("ROWS", 2)):
+        monkeypatch.setattr(recommend, name, size)
+    rows = [(u, b, float(1 + (u * b) % 5)) for u in range(1, 31) for b in range(1, 13) if (u + b) % 3]
+    rows += [(1, b, 5.0) for b in range(20, 28)]  # one reader alone rates these alike, so their scores tie
+    train = spark.createDataFrame(rows, "user_id int, book_id int, rating double")
+    model = recommend.als_fit(train, max_iter=3)
+    users = train.select("user_id").distinct()
+    got = {r["user_id"]: r["model_items"] for r in recommend.suggest_unseen(model, train, users, 5).collect()}
+    books = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    for r in model.userFactors.collect():
+        own = {b for u, b, _ in rows if u == r["id"]}
+        score = {b: np.float32(np.array(r["features"]) @ f) for b, f in books.items() if b not in own}
+        assert len(got[r["id"]]) == len(set(got[r["id"]])) == min(5, len(score)) and not own & set(got[r["id"]])
+        best = sorted(score.values(), reverse=True)[:5]
+        assert np.allclose([score[b] for b in got[r["id"]]], best, atol=1e-5)
+    assert len(got) == 30
+
+
 def test_lists_are_gathered_in_parts_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(relational, "TASK_ROWS", 100)
     monkeypatch.setattr(baskets, "BASKETS", 20)
