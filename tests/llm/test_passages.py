@@ -120,5 +120,20 @@ def test_earlier_partial_quotes(spark):
     assert found <= {4 * k + 3 for k in range(100)} and len(found) >= 98
 
 
+def test_only_seeds_that_no_passage_explains_are_paired(spark, monkeypatch):
+    rnd = random.Random(13)
+    fresh = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    copied, passage = " ".join(fresh(300)), fresh(55)
+    rows = [(i, copied) for i in range(20)]
+    quotes = [passage[:40], passage, passage]  # the first has too little of it to be the source
+    rows += [(20 + n, " ".join(fresh(60) + part + fresh(60))) for n, part in enumerate(quotes)]
+    tables, stored = {}, ps.stored
+    monkeypatch.setattr(ps, "stored", lambda df, label: tables.setdefault(label, []).append(stored(df, label)) or tables[label][-1])
+    got = ps.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got} == {*range(1, 20), 22}
+    first, _ = tables["sought"]
+    assert {r["id"] for r in first.select("id").distinct().collect()} <= {20, 21, 22} and first.count() > 0
+
+
 def test_empty_table(spark):
     assert ps.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
