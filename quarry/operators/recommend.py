similar_books: compare books part by part, so that a task holds few pairs

Symptom: Tasks that sum up pairs of books kept millions of different pairs at once and spilled to disk.
Evidence: Over 12 million ratings (39 MB), 7 tasks compared 248 million pairs, held up to 822 MB each and spilled 2,353 MB.
Fix: Books are dealt out to parts of about 1,500; a task compares two parts for many readers and meets the same pairs again. The number of tasks follows the rows. Readers' mean ratings are computed once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 835 s, shuffle 4.29 -> 3.69 GB, spill 2.25 -> 0.00 GB, read 0.15 -> 0.25 GB, longest task 64 -> 13 s, peak JVM execution memory of a task 1079 -> 403 MB; at 6 GB of input CPU 5048 -> 3825 s, shuffle 19.91 -> 21.37 GB, spill 14.19 -> 6.82 GB, read 0.87 -> 1.49 GB, longest task 162 -> 46 s, peak JVM execution memory of a task 2407 -> 1879 MB; with hot keys, at 1 GB of input CPU 908 -> 864 s, shuffle 3.40 -> 3.00 GB, spill 0.99 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 1046 -> 554 MB.

@@ -8,6 +8,7 @@ names a checkpoint folder.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .relational import parts_by_key, rank_rows
 
 
@@ -67,23 +69,36 @@ def als_user_scores(model: ALSModel, user_rows: DataFrame) -> DataFrame:
             .withColumn("rank", F.col("rank").cast("int")))
 
 
-# Books of one reader that are paired in one task.
-PART = 1_000
+# Items of one part, and the rows that one task compares.
+PART, COMPARED = 1_500, 2_000_000
 
 
 def _pairs(rows: DataFrame, user: str, item: str) -> DataFrame:
     """(left, right, x, y): every two items of a user with their deviations, the smaller item left.
 
-    A user's items are dealt out to parts of bounded size, and each two parts meet by a key of
-    their own, so that heavy users are spread over many tasks.
+    Items are dealt out to parts of bounded size. A task compares two parts for many users, so it meets
+    the same few pairs again and again, and sums by pair stay small in it. Where two parts have many
+    rows, several tasks compare them, each for a share of the users.
     """
-    parts = rows.groupBy(user).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
-    dealt = rows.join(parts, user).withColumn("part", F.pmod(F.xxhash64(item), F.col("parts")).cast("int"))
+    parts = -(-rows.select(item).distinct().count() // PART) or 1
+    meetings = parts * (parts + 1) // 2
+    n = F.col("n")
+    copies, pairs = rows.groupBy(user).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.sum(n * (F.least(n, F.lit(parts)) + 1)), F.sum(n * n / 2)).first()
+    tasks = math.ceil(max((copies or 1) / COMPARED, min((pairs or 1) / COMPARED, meetings)))
+
+    # A row goes only to parts in which its user has items.
+    dealt = (rows.withColumn("part", F.pmod(F.xxhash64(item), F.lit(parts)).cast("int"))
+                 .withColumn("parts", F.collect_set("part").over(Window.partitionBy(user))))
     low = dealt.select(user, F.col(item).alias("a"), F.col("deviation").alias("da"), F.col("part").alias("low"),
-                       F.explode(F.sequence("part", F.col("parts") - 1)).alias("high"))
+                       F.explode(F.filter("parts", lambda p: p >= F.col("part"))).alias("high"))
     high = dealt.select(user, F.col(item).alias("b"), F.col("deviation").alias("db"), F.col("part").alias("high"),
-                        F.explode(F.sequence(F.lit(0), "part")).alias("low"))
-    met = low.join(high, [user, "low", "high"]).where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
+                        F.explode(F.filter("parts", lambda p: p <= F.col("part"))).alias("low"))
+    meeting = F.col("high").cast("bigint") * (F.col("high") + 1) / 2 + F.col("low")
+    share = F.pmod(F.xxhash64(user), F.lit(1_000_000)) / 1_000_000
+    task = F.floor((meeting + share) * tasks / meetings).cast("int")
+    low, high = (side.withColumn("task", task).repartitionById(tasks, F.col("task")) for side in (low, high))
+    met = low.join(high, ["task", user, "low", "high"]).where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
     first = F.col("a") < F.col("b")
     return met.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"),
                       F.when(first, F.col("da")).otherwise(F.col("db")).alias("x"),
@@ -98,12 +113,12 @@ def similar_items(ratings: DataFrame, user: str, item: str, rating: str, n: int
     deviations over their common users, of whom there must be ``least_common``. Columns: ``item``,
     rank, similar_``item``, similarity (above 0, 6 decimals), common_users.
     """
-    values = ratings.select(user, item, rating).distinct().groupBy(user, item).agg(F.avg(rating).alias("value"))
+    values = stored(ratings.select(user, item, rating).distinct().groupBy(user, item).agg(F.avg(rating).alias("value")), "values")
     means = values.groupBy(user).agg(F.avg("value").alias("mean"))
     # An item with too few users can be no part of a pair.
     known = values.groupBy(item).agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= least_common).select(item)
     rows = values.join(known, item).join(means, user).select(user, item, (F.col("value") - F.col("mean")).alias("deviation"))
-    sums = _pairs(rows, user, item).groupBy("left", "right").agg(
+    sums = _pairs(stored(rows, "deviations"), user, item).groupBy("left", "right").agg(
         F.sum(F.col("x") * F.col("y")).alias("xy"), F.sum(F.col("x") ** 2).alias("xx"), F.sum(F.col("y") ** 2).alias("yy"),
         F.count(F.lit(1)).alias("common_users"))
     alike = (sums.where((F.col("common_users") >= least_common) & (F.col("xx") >= 1e-9) & (F.col("yy") >= 1e-9))

@@ -1,6 +1,7 @@
 """Results stay whole and right when one key holds a third of all rows."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -102,3 +103,25 @@ def test_next_row_of_a_key_with_most_rows(spark):
     for row, after in zip(order, [*order[1:], None]):
         want[row] = after if after and after[0] == row[0] else None
     assert got == want
+
+
+def test_pairs_of_items_meet_in_few_tasks_each(spark, monkeypatch):
+    from quarry.operators import recommend
+    rnd = random.Random(8)
+    monkeypatch.setattr(recommend, "PART", 10)
+    monkeypatch.setattr(recommend, "COMPARED", 5_000)
+    own = {u: rnd.sample(range(40), 40 if u == 0 else rnd.randrange(1, 25)) for u in range(500)}
+    rows = [(u, i, rnd.uniform(-2, 2)) for u, items in own.items() for i in items]
+    df = spark.createDataFrame(rows, "u int, i int, deviation double").repartition(8)
+    met = recommend._pairs(df, "u", "i").withColumn("task", F.spark_partition_id()).collect()
+    value = {(u, i): d for u, i, d in rows}
+    want = sorted((a, b, value[u, a], value[u, b]) for u, items in own.items() for a in items for b in items if a < b)
+    assert sorted((r["left"], r["right"], r["x"], r["y"]) for r in met) == want
+    pairs = {(r["task"], r["left"], r["right"]) for r in met}
+    most = max(Counter(task for task, _, _ in pairs).values())
+    assert most < 400 and len(pairs) < 3 * 780
+
+
+def test_pairs_of_no_rows(spark):
+    from quarry.operators import recommend
+    assert recommend._pairs(spark.createDataFrame([], "u int, i int, deviation double"), "u", "i").count() == 0
