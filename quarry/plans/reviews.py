review_tf_idf: count the words of reviews once, and shuffle them once

Symptom: Shuffled data grew faster than the reviews, and every text was split into words twice.
Evidence: From 60,000 to 600,000 reviews shuffle written rose from 36 to 487 MB, as the join moved all term counts by word before the word list proved short. Splitting texts twice took 199 of 286 CPU seconds.
Fix: Term counts and the word list are stored, so texts are split once and the join knows the list's size. It is sent to all tasks only if it is below Spark's own limit.
Effect: at 1 GB of input CPU 396 -> 327 s, shuffle 0.48 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1428 -> 928 s, shuffle 2.91 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.28 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 410 -> 334 s, shuffle 0.48 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import features as fe
 from ..operators import models
-from ..session import job_path
+from ..session import job_path, stored
 from ..sources import read_table
 
 SPLIT_SEED = 42
@@ -75,10 +75,14 @@ def review_hashed_tf(spark: SparkSession, data_dir: str,
 
 
 def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """tf x ln((N + 1) / (df + 1)) for every (review, distinct word)."""
-    tf = _term_counts(spark, data_dir)
+    """tf x ln((N + 1) / (df + 1)) for every (review, distinct word).
+
+    Both counts are kept on storage: texts are split into words once, and the join knows how long
+    the word list is before it decides whether the term counts have to be shuffled by word.
+    """
+    tf = stored(_term_counts(spark, data_dir), "term_counts")
     n_docs = labeled_reviews(spark, data_dir).count()
-    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    df = stored(tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "document_counts")
     return tf.join(df, "word").select(
         "review_id", "word", "tf",
         (F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))).alias("tfidf"))

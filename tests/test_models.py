@@ -230,6 +230,22 @@ def test_tf_idf_matches_formula(spark, sf001):
         assert r["tfidf"] == pytest.approx(r["tf"] * math.log((n + 1) / (df[r["word"]] + 1)))
 
 
+def test_tf_idf_of_repeated_ids_and_odd_texts_splits_texts_once(spark, scratch):
+    # Reviews made up for the test.
+    texts = [(1, "Red dress  red", "5"), (1, "the dress", "4"), (2, " ", "5"), (3, None, "5"), (4, "Red", "good"), (5, "the and", "3"),
+             (None, "blue dress", "2"), (6, "blue", "1")]
+    rows = spark.createDataFrame(texts, "review_id bigint, review_text string, rating string")
+    rows.write.parquet(f"{scratch}/reviews.parquet")
+    found = reviews.review_tf_idf(spark, scratch)
+    counts = {(1, "red"): 2, (1, "dress"): 2, (1, ""): 1, (None, "blue"): 1, (None, "dress"): 1, (6, "blue"): 1}
+    df = Counter(word for _, word in counts)
+    got = {(r["review_id"], r["word"]): (r["tf"], round(r["tfidf"], 9)) for r in found.collect()}
+    assert got == {k: (n, round(n * math.log(6 / (df[k[1]] + 1)), 9)) for k, n in counts.items()}
+    # The join reads finished counts: no text is split and no term count shuffled in it.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_compact_hashing_gives_same_predictions_as_hashing_tf(spark, sf001):
     train, test = reviews._split(spark, sf001)
     base = [fe.tokenizer("review_text", "tokens"), fe.stop_words("tokens", "words")]
