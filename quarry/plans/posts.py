page_monthly_report: clean and group the posts once, by their id alone

Symptom: The report shuffled several times as much as it read.
Evidence: Over 2.9 million posts (84 MB), 553 MB were shuffled. Posts were read, cleaned and grouped twice, the second time for the month before, and whole rows of 14 columns were shuffled to drop repeats.
Fix: The month before comes from the page's own list of months instead of a second report joined to the first. The latest row of a post is found as a maximum, which repeats cannot change, so Spark leaves out their removal and the columns it needed.
Effect: at 1 GB of input CPU 447 -> 268 s, shuffle 0.55 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 84 -> 75 MB; at 6 GB of input CPU 1302 -> 536 s, shuffle 3.29 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.46 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 481 -> 265 s, shuffle 0.55 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 84 -> 75 MB.

@@ -7,7 +7,7 @@ job shares; each job then states which rows it keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,15 +195,17 @@ def page_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page and month: posts, engagement, change of reactions on the month before, and the best post."""
     counts = ["num_reactions", "num_comments", "num_shares"]
     good = posts_good(spark, data_dir)
-    latest = F.max_by(F.struct("published", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]), F.struct("loaded_at", "feed"))
+    # Repeated rows cannot change a maximum, so Spark skips the search for them over whole rows.
+    latest = F.max(F.struct("loaded_at", "feed", "published", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]))
     current = good.groupBy("status_id").agg(latest.alias("post")).select(
         "status_id", F.substring_index("status_id", "_", 1).alias("page_id"), F.trunc("post.published", "month").alias("month"), "post.*")
     months = current.groupBy("page_id", "month").agg(
         F.count(F.lit(1)).alias("posts"), *[F.sum(c).alias(c[4:]) for c in counts],
         F.min(F.struct((-F.col("num_reactions")).alias("less"), "status_id"))["status_id"].alias("top_post"))
-    before = months.select("page_id", F.add_months("month", 1).alias("month"), F.col("reactions").alias("previous_reactions"))
+    in_order = Window.partitionBy("page_id").orderBy("month")
+    previous = F.when(F.lag("month").over(in_order) == F.add_months("month", -1), F.lag("reactions").over(in_order))
     change = F.col("reactions") / F.nullif(F.col("previous_reactions"), F.lit(0)) - 1
-    return months.join(before, ["page_id", "month"], "left").select(
+    return months.withColumn("previous_reactions", previous).select(
         "page_id", "month", "posts", "reactions", "comments", "shares", "previous_reactions", change.alias("change"), "top_post")
 
 

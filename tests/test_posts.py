@@ -72,3 +72,26 @@ def test_late_rows_and_repeated_batches_in_a_snapshot(spark, scratch):
     for _ in range(2):  # a restarted process goes on with the same folder, and may repeat a batch
         table().merge(late)
         assert {(r["k"], r["v"]) for r in table().current().collect()} == {("a", 2), ("b", 1), ("c", 1)}
+
+
+def test_monthly_report_of_gaps_repeats_and_later_loads(spark, scratch):
+    from quarry.sources import SCHEMAS
+    # Posts made up for the test: id, date, reactions, day of loading.
+    seen = [("p_1", "1/5/2018 1:00", "10", 1), ("p_1", "1/5/2018 1:00", "10", 1), ("p_1", "1/5/2018 1:00", "20", 2),
+            ("p_2", "2/1/2018 0:00", None, 1), ("p_3", "3/31/2018 23:59", "1,000", 1), ("p_4", "3/1/2018 0:00", "1000", 1),
+            ("p_5", "5/1/2018 0:00", "7", 1), ("p_6", "12/1/2018 0:00", "4", 1), ("p_7", "1/1/2019 0:00", "6", 1),
+            ("q", "2/1/2018 0:00", "3", 1), ("q_9", "unknown", "5", 1), ("p_8", "4/1/2018 0:00", "many", 1)]
+    rows = [dict(status_id=k, feed="FB2", status_type="photo", status_published=at, num_reactions=n,
+                 loaded_at=datetime.datetime(2020, 1, day)) for k, at, n, day in seen]
+    spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS["posts"].names) for r in rows], SCHEMAS["posts"]).write.parquet(f"{scratch}/posts.parquet")
+    report = posts.page_monthly_report(spark, scratch)
+    got = {(r["page_id"], f"{r['month']:%Y-%m}"): (r["posts"], r["reactions"], r["previous_reactions"], r["change"], r["top_post"])
+           for r in report.collect()}
+    assert got == {
+        ("p", "2018-01"): (1, 20, None, None, "p_1"), ("p", "2018-02"): (1, 0, 20, -1.0, "p_2"),
+        ("p", "2018-03"): (2, 2000, 0, None, "p_3"), ("p", "2018-05"): (1, 7, None, None, "p_5"),
+        ("p", "2018-12"): (1, 4, None, None, "p_6"), ("p", "2019-01"): (1, 6, 4, 0.5, "p_7"),
+        ("q", "2018-02"): (1, 3, None, None, "q")}
+    # Posts are read once, and grouped by their id and then by month, never by whole rows.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and plan.count("Aggregate [") == 2
