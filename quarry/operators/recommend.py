similar_books: spread a very popular book's comparisons over more tasks

Symptom: With one book in a fifth of all ratings, the largest task held more than before books were compared part by part.
Evidence: Over 6.2 million such ratings it held 470 MB, against 327 MB then. Comparisons with that book's part lay next to each other and went to the same tasks.
Fix: Neighbouring comparisons are now of different parts, a part compared with itself counts twice, and a task compares about 1.2 million rows instead of 2 million.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 835 s, shuffle 4.29 -> 3.69 GB, spill 2.25 -> 0.00 GB, read 0.15 -> 0.25 GB, longest task 64 -> 13 s, peak JVM execution memory of a task 1079 -> 403 MB; at 6 GB of input CPU 5048 -> 3825 s, shuffle 19.91 -> 21.37 GB, spill 14.19 -> 6.82 GB, read 0.87 -> 1.49 GB, longest task 162 -> 46 s, peak JVM execution memory of a task 2407 -> 1879 MB; with hot keys, at 1 GB of input CPU 908 -> 864 s, shuffle 3.40 -> 3.00 GB, spill 0.99 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 1046 -> 554 MB.

@@ -70,7 +70,7 @@ def als_user_scores(model: ALSModel, user_rows: DataFrame) -> DataFrame:
 
 
 # Items of one part, and the rows that one task compares.
-PART, COMPARED = 1_500, 2_000_000
+PART, COMPARED = 1_500, 1_200_000
 
 
 def _pairs(rows: DataFrame, user: str, item: str) -> DataFrame:
@@ -94,9 +94,12 @@ def _pairs(rows: DataFrame, user: str, item: str) -> DataFrame:
                        F.explode(F.filter("parts", lambda p: p >= F.col("part"))).alias("high"))
     high = dealt.select(user, F.col(item).alias("b"), F.col("deviation").alias("db"), F.col("part").alias("high"),
                         F.explode(F.filter("parts", lambda p: p <= F.col("part"))).alias("low"))
-    meeting = F.col("high").cast("bigint") * (F.col("high") + 1) / 2 + F.col("low")
+    # Tasks are dealt out along a line of meetings. Neighbours on it are of different parts, so that those of a popular
+    # item's part go to different tasks. A part that meets itself brings its rows twice and has two places.
+    apart = (F.col("high") - F.col("low")).cast("bigint")
     share = F.pmod(F.xxhash64(user), F.lit(1_000_000)) / 1_000_000
-    task = F.floor((meeting + share) * tasks / meetings).cast("int")
+    place = F.when(apart == 0, 2 * (F.col("low") + share)).otherwise(parts + apart * parts - apart * (apart - 1) / 2 + F.col("low") + share)
+    task = F.floor(place * tasks / (meetings + parts)).cast("int")
     low, high = (side.withColumn("task", task).repartitionById(tasks, F.col("task")) for side in (low, high))
     met = low.join(high, ["task", user, "low", "high"]).where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
     first = F.col("a") < F.col("b")
